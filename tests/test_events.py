@@ -100,3 +100,17 @@ def test_messages_round_trip(spark, small_root):
     sample = json.loads(emsg[0]["value"])
     assert set(sample) == set(events.columns)
     assert "\\u" not in "".join(r["value"] for r in emsg)
+
+
+def test_csv_round_trip(spark, odd_root):
+    from platewise.plans.io import ratings_csv_roundtrip
+    back = ratings_csv_roundtrip(spark, odd_root)
+    src = jobs.raw_ratings(spark, odd_root)
+    cols = src.columns
+
+    def canon(df):
+        out = df.select([F.when(F.col(c).cast("string") == "", None).otherwise(F.col(c).cast("string")).alias(c)
+                         for c in cols])
+        return sorted((tuple(r) for r in out.collect()), key=repr)
+    assert back.columns == cols
+    assert canon(back) == canon(src)
