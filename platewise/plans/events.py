@@ -73,6 +73,8 @@ _REASON_SQL = """CASE WHEN NOT parsed THEN 'malformed_json'
   WHEN rating IS NULL THEN 'bad_rating'
   WHEN NOT (rating BETWEEN 1 AND 5 AND NOT isnan(rating)) THEN 'rating_out_of_range' END"""
 
+NORMALIZED_REVIEW_EVENTS_SQL_COLUMNS = f"SELECT {_NORMALIZED_COLS} FROM ({NORMALIZED_REVIEW_EVENTS_SQL})"
+
 STREAM_REVIEW_REJECTS_SQL = f"""
 SELECT log_partition, log_offset, reason, value FROM (
   SELECT *, {_REASON_SQL} AS reason FROM ({NORMALIZED_REVIEW_EVENTS_SQL})) WHERE reason IS NOT NULL

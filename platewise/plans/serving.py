@@ -19,6 +19,7 @@ from platewise.operators.windows import latest_window_per_meal, window_stats
 from platewise.plans import models as mj
 from platewise.plans.common import clean, load, output_dir, raw_ratings
 from platewise.plans.events import NOW_EPOCH, normalized_events
+from platewise.plans.ratings import CLEAN_RATINGS_SQL
 from platewise.sources.jdbc import export_tables
 from platewise.streaming.consumer import ARRIVAL, HISTORY_VALUES, REVIEW_VALUES, _last_arrivals
 from platewise.streaming.store import merge_keyed
@@ -95,6 +96,8 @@ SELECT m.user_id, username, register_date,
 FROM members m LEFT JOIN s ON s.user_id = m.user_id
 """
 
+MEMBER_PROFILES_SQL_FULL = MEMBER_PROFILES_SQL.replace("{clean}", CLEAN_RATINGS_SQL)
+
 SEARCH_MEALS_SQL = """
 WITH q AS (SELECT query, regexp_replace(query, '^\\s+|\\s+$', '', 'g') AS qs FROM (VALUES {values}) t(query)),
 s AS (SELECT meal_id, count(*) AS rating_count, avg(CASE WHEN NOT isnan(rating) THEN rating END) AS avg_rating

@@ -21,7 +21,7 @@ CASES = [
     ("latest_reviews_feed", jobs.latest_reviews_feed, jobs.LATEST_REVIEWS_FEED_SQL),
     ("live_review_count", jobs.live_review_count, jobs.LIVE_REVIEW_COUNT_SQL),
     ("user_history", jobs.user_history, jobs.USER_HISTORY_SQL),
-    ("member_profiles", jobs.member_profiles, jobs.MEMBER_PROFILES_SQL.replace("{clean}", rjobs.CLEAN_RATINGS_SQL)),
+    ("member_profiles", jobs.member_profiles, jobs.MEMBER_PROFILES_SQL_FULL),
     ("search_meals", jobs.search_meals, jobs.SEARCH_MEALS_SQL),
 ]
 
