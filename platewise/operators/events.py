@@ -35,25 +35,12 @@ def _text(v: Column, field: str) -> Column:
     return F.try_variant_get(v, f"$.{field}", "string")
 
 
-def _is_numeric_zero(v: Column, field: str) -> Column:
-    kind = F.schema_of_variant(F.variant_get(v, f"$.{field}", "variant"))
-    is_number = kind.startswith("BIGINT") | kind.startswith("DECIMAL") | kind.startswith("DOUBLE") \
-        | kind.startswith("INT") | kind.startswith("FLOAT")
-    return F.coalesce(is_number & (F.try_variant_get(v, f"$.{field}", "double") == 0), F.lit(False))
-
-
-def _present(v: Column, field: str) -> Column:
-    """Not missing: absent, JSON null, empty text and numeric 0 all count as missing."""
-    t = _text(v, field)
-    return t.isNotNull() & (t != "") & ~_is_numeric_zero(v, field)
-
-
 def decode_rating_messages(messages: DataFrame) -> DataFrame:
     """Topic rows to the seven rating fields as text; a non-object value gives all nulls."""
-    v = _variant("value")
-    ok = _is_object(v)
-    fields = [F.when(ok, _text(v, c)).alias(c) for c in RATING_COLUMNS]
-    return messages.select("log_partition", "log_offset", *fields)
+    parsed = messages.select("log_partition", "log_offset", _variant("value").alias("_v"))
+    ok = _is_object(F.col("_v"))
+    return parsed.select("log_partition", "log_offset",
+                         *[F.when(ok, _text(F.col("_v"), c)).alias(c) for c in RATING_COLUMNS])
 
 
 def typed_rating_messages(messages: DataFrame) -> DataFrame:
@@ -67,6 +54,29 @@ def typed_rating_messages(messages: DataFrame) -> DataFrame:
         parse_int("review_length").alias("review_length"))
 
 
+_EVENT_FIELDS = ("event_id", "source", "user_id", "meal_id", "rating", "review", "review_date", "review_time",
+                 "event_time")
+
+
+def _staged_fields(messages: DataFrame, fields) -> DataFrame:
+    """Parse each value once, then extract each field once (text and missing flag).
+
+    Kept as separate projections so the optimiser does not inline the parse into every
+    field expression.
+    """
+    parsed = messages.withColumn("_v", _variant("value"))
+    extracted = parsed.select(
+        "*", _is_object(F.col("_v")).alias("_ok"),
+        *[_text(F.col("_v"), f).alias(f"_s_{f}") for f in fields],
+        *[F.variant_get(F.col("_v"), f"$.{f}", "variant").alias(f"_j_{f}") for f in fields])
+    flagged = extracted.select(
+        "*", *[(F.col(f"_s_{f}").isNotNull() & (F.col(f"_s_{f}") != "")
+                & ~F.coalesce(~F.to_json(F.col(f"_j_{f}")).startswith('"')
+                              & (F.try_variant_get(F.col(f"_j_{f}"), "$", "double") == 0), F.lit(False)))
+               .alias(f"_p_{f}") for f in fields])
+    return flagged.drop("_v", *[f"_j_{f}" for f in fields])
+
+
 def normalize_events(messages: DataFrame, now_epoch: int) -> DataFrame:
     """Every review message as the consumer reads it, plus the fields windows need.
 
@@ -75,35 +85,37 @@ def normalize_events(messages: DataFrame, now_epoch: int) -> DataFrame:
     event_time, review_time, ``now_epoch``. review_date: missing gives now's date. source:
     stripped, missing or blank giving 'replay'. Non-objects have ``parsed`` false and null
     fields. Also returns ``event_epoch`` (event_time, else the sent review_time, else null).
+    "Missing" is absent, JSON null, empty text or a numeric 0.
     """
-    v = _variant("value")
-    ok = _is_object(v)
+    staged = _staged_fields(messages, _EVENT_FIELDS)
     today = F.date_format(F.timestamp_seconds(F.lit(now_epoch)), "yyyy-MM-dd")
 
+    def s(field):
+        return F.col(f"_s_{field}")
+
+    def present(field):
+        return F.col(f"_p_{field}")
+
     def text_or_empty(field):
-        return F.when(_present(v, field), strip_or_empty(_text(v, field))).otherwise(F.lit(""))
-
-    rating_text = _text(v, "rating")
-    rating = (F.when(~_present(v, "rating"), F.lit(0.0))
-              .otherwise(parse_double(rating_text)))
-    event_time = F.when(_present(v, "event_time"), parse_long(_text(v, "event_time")))
-    sent_review_time = F.when(_present(v, "review_time"), parse_long(_text(v, "review_time")))
-    source = strip_text(_text(v, "source"))
+        return F.when(present(field), strip_or_empty(s(field))).otherwise(F.lit(""))
+
+    event_time = F.when(present("event_time"), parse_long(s("event_time")))
+    sent_review_time = F.when(present("review_time"), parse_long(s("review_time")))
+    source = strip_text(s("source"))
     cols = {
-        "parsed": ok,
-        "event_id": _text(v, "event_id"),
+        "event_id": s("event_id"),
         "user_id": text_or_empty("user_id"),
         "meal_id": text_or_empty("meal_id"),
-        "rating": rating,
+        "rating": F.when(~present("rating"), F.lit(0.0)).otherwise(parse_double(s("rating"))),
         "review": text_or_empty("review"),
-        "review_date": F.when(_present(v, "review_date"), _text(v, "review_date")).otherwise(today),
+        "review_date": F.when(present("review_date"), s("review_date")).otherwise(today),
         "review_time": F.coalesce(event_time, sent_review_time, F.lit(now_epoch).cast("bigint")),
         "source": F.when(F.coalesce(source, F.lit("")) == "", F.lit(DEFAULT_SOURCE)).otherwise(source),
         "event_epoch": F.coalesce(event_time, sent_review_time),
     }
-    derived = [F.when(ok, expr).alias(name) if name != "parsed" else expr.alias(name)
-               for name, expr in cols.items()]
-    return messages.select("log_partition", "log_offset", "log_time", "value", *derived)
+    ok = F.col("_ok")
+    return staged.select("log_partition", "log_offset", "log_time", "value", ok.alias("parsed"),
+                         *[F.when(ok, expr).alias(name) for name, expr in cols.items()])
 
 
 NORMALIZED_COLUMNS = ["log_partition", "log_offset", "log_time", "parsed", "event_id", "user_id", "meal_id",
