@@ -35,8 +35,11 @@ def co_ratings(train: DataFrame) -> DataFrame:
             .groupBy("i", "j")
             .agg(F.count(F.lit(1)).alias("common_users"),
                  F.sum(F.col("ri") * F.col("rj")).alias("rating_dot")))
-    mirror = half.select(F.col("j").alias("i"), F.col("i").alias("j"), "common_users", "rating_dot")
-    return half.unionByName(mirror)
+    # Both directions from the one reduction: no second join.
+    both = F.array(F.struct(F.col("i").alias("i"), F.col("j").alias("j")),
+                   F.struct(F.col("j").alias("i"), F.col("i").alias("j")))
+    return (half.select(F.explode(both).alias("p"), "common_users", "rating_dot")
+            .select("p.i", "p.j", "common_users", "rating_dot"))
 
 
 def item_norms(train: DataFrame) -> DataFrame:
@@ -48,8 +51,10 @@ def item_norms(train: DataFrame) -> DataFrame:
 
 def pair_similarities(pairs: DataFrame, norms: DataFrame, min_common: int = MIN_COMMON_USERS) -> DataFrame:
     """Uncentred cosine per ordered pair with enough support and positive norms."""
-    n_i = norms.select(F.col("meal_index").alias("i"), F.col("norm").alias("norm_i"))
-    n_j = norms.select(F.col("meal_index").alias("j"), F.col("norm").alias("norm_j"))
+    # One row per meal: broadcast after a size check, so the pair table is not reshuffled.
+    small = broadcast_if_small(norms.select("meal_index", "norm"))
+    n_i = small.select(F.col("meal_index").alias("i"), F.col("norm").alias("norm_i"))
+    n_j = small.select(F.col("meal_index").alias("j"), F.col("norm").alias("norm_j"))
     supported = pairs.filter(F.col("common_users") >= min_common)
     return (supported.join(n_i, "i").join(n_j, "j")
             .filter((F.col("norm_i") > 0) & (F.col("norm_j") > 0))
@@ -64,12 +69,13 @@ def itemcf_similarities(train: DataFrame, meal_ids: DataFrame, n: int = TOP_SIMI
     ``meal_ids`` maps meal_index to meal_id (one row per meal).
     """
     sims = pair_similarities(co_ratings(train), item_norms(train), min_common)
-    ids_i = meal_ids.select(F.col("meal_index").alias("i"), "meal_id")
-    ids_j = meal_ids.select(F.col("meal_index").alias("j"), F.col("meal_id").alias("similar_meal_id"))
+    ids = broadcast_if_small(meal_ids.select("meal_index", "meal_id"))
+    ids_i = ids.select(F.col("meal_index").alias("i"), "meal_id")
+    ids_j = ids.select(F.col("meal_index").alias("j"), F.col("meal_id").alias("similar_meal_id"))
     named = sims.join(ids_i, "i").join(ids_j, "j")
     order = [F.round("similarity", RANK_DECIMALS).desc(), F.col("common_users").desc(),
              F.col("similar_meal_id").asc()]
-    return (top_n_per_group(named, ["meal_id"], order, n)
+    return (top_n_per_group(named, ["i"], order, n)
             .select("meal_id", "rank_no", "similar_meal_id", "similarity", "common_users",
                     F.col("i").alias("meal_index"), F.col("j").alias("similar_meal_index")))
 

@@ -162,11 +162,13 @@ class ModelInputs:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root
-        self.prepared = materialize(prepared(spark, root))
+        # Only the model columns are kept, so the checkpoint does not carry review text.
+        self.prepared = materialize(prepared(spark, root).select(
+            "user_id", "meal_id", "rating", "user_index", "meal_index"))
         tagged = split_ratings(self.prepared)
         self.train = tagged.filter(F.col("split") == "train").drop("split")
         self.test = tagged.filter(F.col("split") == "test").drop("split")
-        self.meal_ids = self.prepared.select("meal_index", "meal_id").distinct()
+        self.meal_ids = materialize(self.prepared.select("meal_index", "meal_id").distinct())
         self.user_ids = self.prepared.select("user_index", "user_id").distinct()
 
 

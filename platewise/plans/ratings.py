@@ -198,6 +198,19 @@ def most_rated_meals_raw(spark: SparkSession, root: str) -> DataFrame:
     return stats.most_frequent(raw_ratings(spark, root), "meal_id", 10)
 
 
+MOST_ACTIVE_USERS_RAW_SQL = """
+SELECT * FROM (
+  SELECT CAST(row_number() OVER (ORDER BY count(*) DESC, user_id ASC NULLS LAST) AS INTEGER) AS rank_no,
+    user_id, count(*) AS row_count
+  FROM meal_ratings GROUP BY user_id) WHERE rank_no <= 10
+"""
+
+
+def most_active_users_raw(spark: SparkSession, root: str) -> DataFrame:
+    """The ten users with most raw rating rows (repeats and invalid rows included)."""
+    return data_check_report(raw_ratings(spark, root))["top_users"]
+
+
 def active_member_cohort(spark: SparkSession, root: str, size: int = 300) -> DataFrame:
     """The users with most raw rating rows (non-empty ids), the seeded member cohort."""
     raw = raw_ratings(spark, root).filter(F.col("user_id").isNotNull() & (F.col("user_id") != ""))

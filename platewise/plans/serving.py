@@ -265,8 +265,18 @@ VISUALIZATION_SECTIONS = ("summary", "rating_share", "popular_meals", "hot_meals
 
 def dashboard_bundle(spark: SparkSession, root: str) -> DataFrame:
     """Every dashboard section in long form: (section, item_no, payload JSON)."""
+    return _long_form(dashboard_sections(spark, root))
+
+
+def visualization_bundle(spark: SparkSession, root: str) -> DataFrame:
+    """The visualisation page: the dashboard sections without the live feed and counter."""
+    sections = dashboard_sections(spark, root)
+    return _long_form({k: sections[k] for k in VISUALIZATION_SECTIONS})
+
+
+def _long_form(sections: dict[str, DataFrame]) -> DataFrame:
     parts = []
-    for name, df in dashboard_sections(spark, root).items():
+    for name, df in sections.items():
         order = [F.col(c) for c in df.columns]
         numbered = df.select(F.to_json(F.struct(*df.columns), {"ignoreNullFields": "false"}).alias("payload"),
                              *order)

@@ -22,6 +22,7 @@ CASES = [
     ("most_rated_meals_raw", jobs.most_rated_meals_raw, jobs.MOST_RATED_MEALS_RAW_SQL),
     ("active_member_cohort", jobs.active_member_cohort, jobs.ACTIVE_MEMBER_COHORT_SQL),
     ("table_row_counts", jobs.table_row_counts, jobs.TABLE_ROW_COUNTS_SQL),
+    ("most_active_users_raw", jobs.most_active_users_raw, jobs.MOST_ACTIVE_USERS_RAW_SQL),
 ]
 
 
