@@ -91,10 +91,13 @@ def itemcf_scores(train: DataFrame, neighbours: DataFrame) -> DataFrame:
     # Neighbour lists are n rows per meal; broadcast them when their size is checked small.
     edges = broadcast_if_small(neighbours.select(
         F.col("meal_index"), F.col("similar_meal_index"), F.col("similar_meal_id"), "similarity"))
+    # Grouped on the index pair only (the ids follow from it), so the anti join below reuses
+    # the aggregate's partitioning and only the rated pairs are shuffled for it.
     spread = (train.select("user_id", "user_index", "meal_index", F.col("rating").cast("double").alias("r"))
               .join(edges, "meal_index")
-              .groupBy("user_id", "user_index", "similar_meal_index", "similar_meal_id")
-              .agg(F.sum(F.col("r") * F.col("similarity")).alias("_num"),
+              .groupBy("user_index", "similar_meal_index")
+              .agg(F.any_value("user_id").alias("user_id"), F.any_value("similar_meal_id").alias("similar_meal_id"),
+                   F.sum(F.col("r") * F.col("similarity")).alias("_num"),
                    F.sum("similarity").alias("_den"),
                    F.count(F.lit(1)).alias("evidence_count"))
               .filter(F.col("_den") > 0))

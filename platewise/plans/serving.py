@@ -20,6 +20,7 @@ from platewise.plans import models as mj
 from platewise.plans.common import clean, load, output_dir, raw_ratings
 from platewise.plans.events import NOW_EPOCH, normalized_events
 from platewise.plans.ratings import CLEAN_RATINGS_SQL
+from platewise.session import materialize
 from platewise.sources.jdbc import export_tables
 from platewise.streaming.consumer import ARRIVAL, HISTORY_VALUES, REVIEW_VALUES, _last_arrivals
 from platewise.streaming.store import merge_keyed
@@ -214,8 +215,9 @@ def _popular10(spark: SparkSession, root: str) -> DataFrame:
 
 def _model_lists(spark: SparkSession, root: str):
     tuned = mj.TunedModel(spark, root)
-    als = mj.als_user_recommendation_table(tuned)
-    itemcf = mj.itemcf_user_recommendation_table(tuned.inputs)
+    # Each list feeds presence flags and list rows: computed once, then reused.
+    als = materialize(mj.als_user_recommendation_table(tuned))
+    itemcf = materialize(mj.itemcf_user_recommendation_table(tuned.inputs))
     return tuned, als, itemcf
 
 
