@@ -59,6 +59,25 @@ SELECT user_index, meal_index, CAST(rating AS FLOAT) AS rating FROM p
 WHERE rating IS NOT NULL AND NOT isnan(rating)
 """
 
+STAGE_AUDIT_COUNTS_SQL = f"""
+WITH p AS ({PREPARED_SQL}), s AS ({TRAIN_TEST_SPLIT_SQL}),
+l AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY user_id, meal_id ORDER BY review_time DESC NULLS LAST,
+      rating DESC NULLS LAST, review_date DESC NULLS LAST, review DESC NULLS LAST, review_length DESC NULLS LAST) AS rn
+      FROM meal_ratings) WHERE rn = 1)
+SELECT 'raw' AS stage, count(*) AS rating_count, count(DISTINCT user_id) AS user_count,
+  count(DISTINCT meal_id) AS meal_count FROM meal_ratings
+UNION ALL SELECT 'latest', count(*), count(DISTINCT user_id), count(DISTINCT meal_id) FROM l
+UNION ALL SELECT 'prepared', count(*), count(DISTINCT user_id), count(DISTINCT meal_id) FROM p
+UNION ALL SELECT 'train', count(*), count(DISTINCT user_id), count(DISTINCT meal_id) FROM s WHERE split = 'train'
+UNION ALL SELECT 'test', count(*), count(DISTINCT user_id), count(DISTINCT meal_id) FROM s WHERE split = 'test'
+"""
+
+ALS_KNOWN_TEST_ROWS_SQL = _SPLIT_SQL + """
+SELECT user_id, meal_id, rating FROM s t WHERE split = 'test'
+  AND user_id IN (SELECT user_id FROM s WHERE split = 'train')
+  AND meal_id IN (SELECT meal_id FROM s WHERE split = 'train')
+"""
+
 _BASELINE_SQL = _SPLIT_SQL + """
 , tr AS (SELECT * FROM s WHERE split = 'train'), te AS (SELECT * FROM s WHERE split = 'test'),
 g AS (SELECT avg(rating) AS gm FROM tr),

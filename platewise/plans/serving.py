@@ -16,6 +16,7 @@ from platewise.operators import serving as sv
 from platewise.operators import stats
 from platewise.operators import tables as tb
 from platewise.operators.windows import latest_window_per_meal, window_stats
+from platewise.plans import events as events_sql
 from platewise.plans import models as mj
 from platewise.plans.common import clean, load, output_dir, raw_ratings
 from platewise.plans.events import NOW_EPOCH, normalized_events
@@ -114,6 +115,27 @@ SELECT * FROM (
 """.replace("{values}", ", ".join("('" + q.replace("'", "''") + "')" for q in SAMPLE_QUERIES))
 
 
+HOT_MEALS_SQL = f"""
+WITH c AS ({events_sql.STREAM_MEAL_CURRENT_STATS_SQL})
+SELECT rank_no, c.meal_id, m.meal_name, m.category, review_count_2s, avg_rating_2s, hot_score_2s, window_start,
+  window_end FROM (
+  SELECT *, CAST(row_number() OVER (ORDER BY hot_score_2s DESC, review_count_2s DESC, avg_rating_2s DESC, meal_id)
+    AS INTEGER) AS rank_no FROM c) c
+LEFT JOIN meals m ON m.meal_id = c.meal_id WHERE rank_no <= 10
+"""
+
+MEAL_DETAILS_SQL = f"""
+WITH c AS ({events_sql.STREAM_MEAL_CURRENT_STATS_SQL}),
+ids AS (SELECT meal_id FROM meals UNION SELECT meal_id FROM meal_reviews),
+live AS (SELECT meal_id, count(*) AS review_count, avg(rating) AS avg_rating FROM meal_reviews GROUP BY meal_id)
+SELECT ids.meal_id, coalesce(m.meal_name, '菜品 ' || ids.meal_id) AS meal_name, m.category,
+  coalesce(live.review_count, 0) AS review_count, live.avg_rating, c.review_count_2s, c.avg_rating_2s,
+  c.hot_score_2s, c.window_start, c.window_end
+FROM ids LEFT JOIN meals m ON m.meal_id = ids.meal_id LEFT JOIN live ON live.meal_id = ids.meal_id
+LEFT JOIN c ON c.meal_id = ids.meal_id
+"""
+
+
 def meal_catalog_seed(spark: SparkSession, root: str) -> DataFrame:
     """The serving meal catalog seeded from raw ratings."""
     return tb.meal_catalog(raw_ratings(spark, root))

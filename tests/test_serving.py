@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from platewise.operators import policy
+from platewise.plans import events as ejobs
 from platewise.plans import ratings as rjobs
 from platewise.plans import serving as jobs
 from tests.oracle import assert_same, duck
@@ -23,6 +24,10 @@ CASES = [
     ("user_history", jobs.user_history, jobs.USER_HISTORY_SQL),
     ("member_profiles", jobs.member_profiles, jobs.MEMBER_PROFILES_SQL_FULL),
     ("search_meals", jobs.search_meals, jobs.SEARCH_MEALS_SQL),
+    ("hot_meals", jobs.hot_meals, jobs.HOT_MEALS_SQL),
+    ("meal_details", jobs.meal_details, jobs.MEAL_DETAILS_SQL),
+    ("arrival_window_stats", jobs.arrival_window_stats, ejobs.STREAM_MEAL_WINDOW_STATS_SQL),
+    ("current_stats", jobs.current_stats, ejobs.STREAM_MEAL_CURRENT_STATS_SQL),
 ]
 
 
