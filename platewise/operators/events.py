@@ -156,7 +156,7 @@ def backfill_events(ratings: DataFrame, now_epoch: int) -> DataFrame:
     """
     order = [F.col(c).asc_nulls_first() for c in ["review_time", "user_id", "meal_id", "rating", "review_date",
                                                   "review", "review_length"]]
-    numbered = number_rows(ratings.select(*RATING_COLUMNS), order, "_seq", start=1)
+    numbered = number_rows(ratings.select(*RATING_COLUMNS), order, "_seq", start=1, spread_ties=True)
     now_ts = F.timestamp_seconds(F.lit(now_epoch))
     review = strip_or_empty("review")
     length = F.col("review_length")

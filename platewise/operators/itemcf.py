@@ -3,9 +3,8 @@
 The heavy step is the co-rating self-join: a user with d training ratings yields d(d-1)
 ordered pairs. Pairs are formed once per unordered pair (i < j) on integer indices and
 reduced by a partial aggregate in the same stage, so only one row per item pair and task
-is shuffled; the mirror image is added after the reduction. A user holding a large share
-of all rows makes one join partition heavy, which adaptive execution splits
-(``spark.sql.adaptive.skewJoin.enabled``).
+is shuffled; the mirror image is added after the reduction. Heavy users are salted so
+that no task holds more than a bounded slice of one user's rows.
 """
 
 from __future__ import annotations
@@ -20,18 +19,29 @@ TOP_SIMILAR = 30
 MIN_COMMON_USERS = 2
 TOP_RECOMMEND = 10
 RANK_DECIMALS = 9
+# Training rows of one user that one task pairs at most (heavier users are salted).
+SPLIT_ROWS = 5000
 
 
-def co_ratings(train: DataFrame) -> DataFrame:
+def co_ratings(train: DataFrame, split_rows: int = SPLIT_ROWS) -> DataFrame:
     """Ordered item pairs (i, j), i != j, with common_users and rating_dot over shared users.
 
     ``train`` holds (user_index, meal_index, rating). No support threshold is applied.
+    Users with more than ``split_rows`` training rows are salted: their rows on one side of
+    the self-join are split into ceil(d / split_rows) slices by item hash, and the other side
+    is repeated once per slice, so no task pairs more than ``split_rows`` items of one user
+    with that user's d items.
     """
-    left = train.select(F.col("user_index").alias("u"), F.col("meal_index").alias("i"),
-                        F.col("rating").cast("double").alias("ri"))
-    right = train.select(F.col("user_index").alias("u"), F.col("meal_index").alias("j"),
-                         F.col("rating").cast("double").alias("rj"))
-    half = (left.join(right, "u").filter(F.col("i") < F.col("j"))
+    rows = train.select(F.col("user_index").alias("u"), F.col("meal_index").alias("item"),
+                        F.col("rating").cast("double").alias("r"))
+    degree = rows.groupBy("u").agg(F.count(F.lit(1)).alias("_d"))
+    slices = F.greatest(F.lit(1), F.ceil(F.col("_d") / F.lit(split_rows))).cast("int")
+    with_deg = rows.join(degree, "u").withColumn("_slices", slices)
+    left = with_deg.select("u", F.pmod(F.xxhash64("item"), F.col("_slices")).cast("int").alias("s"),
+                           F.col("item").alias("i"), F.col("r").alias("ri"))
+    right = with_deg.select("u", F.explode(F.sequence(F.lit(0), F.col("_slices") - 1)).alias("s"),
+                            F.col("item").alias("j"), F.col("r").alias("rj"))
+    half = (left.join(right, ["u", "s"]).filter(F.col("i") < F.col("j"))
             .groupBy("i", "j")
             .agg(F.count(F.lit(1)).alias("common_users"),
                  F.sum(F.col("ri") * F.col("rj")).alias("rating_dot")))

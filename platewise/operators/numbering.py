@@ -12,7 +12,7 @@ _PARTITION_SHIFT = 1 << 33
 
 
 def number_rows(df: DataFrame, order: list[Column], name: str = "rank_no",
-                start: int = 1, partitions: int | None = None) -> DataFrame:
+                start: int = 1, partitions: int | None = None, spread_ties: bool = False) -> DataFrame:
     """Add ``name`` = position of each row in ``order``, counting from ``start``.
 
     A window without a partition key would sort the whole table in one task. Instead the
@@ -21,9 +21,16 @@ def number_rows(df: DataFrame, order: list[Column], name: str = "rank_no",
     partition its offset. The tagged rows are checkpointed so that recomputation cannot
     shift a number. ``order`` should be total (ending in a key) for a repeatable result;
     rows equal in every order column get consecutive numbers in some order.
+
+    With ``spread_ties`` the rows first get a unique tag that ends the order, so a run of
+    identical rows (a heavily repeated record) is split over several range partitions
+    instead of landing in one.
     """
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    if spread_ties:
+        df = materialize(df.withColumn("_tie", F.monotonically_increasing_id()))
+        order = list(order) + [F.col("_tie")]
     ranged = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
     tagged = materialize(ranged
                          .withColumn("_pid", F.spark_partition_id())
@@ -38,7 +45,7 @@ def number_rows(df: DataFrame, order: list[Column], name: str = "rank_no",
     within = F.col("_pos") - F.col("_pid").cast("long") * F.lit(_PARTITION_SHIFT)
     return (numbered
             .withColumn(name, (F.coalesce(F.col("_offset"), F.lit(0)) + within + F.lit(start)).cast("int"))
-            .drop("_pid", "_pos", "_offset"))
+            .drop("_pid", "_pos", "_offset", "_tie"))
 
 
 def top_n_per_group(df: DataFrame, keys: list[str], order: list[Column], n: int | None,
