@@ -83,14 +83,14 @@ def test_consumer_matches_batch_and_restarts(spark):
     # The batch form over the same messages.
     msgs = spark.read.parquet(topic).drop("landed")
     accepted, rejected = ev.split_events(ev.normalize_events(msgs, NOW))
-    base = reviews_base = spark.createDataFrame(
+    reviews_base = spark.createDataFrame(
         [(5, "U1", "M1", 3.0, "旧", dt.date(2020, 1, 1), 1577836800, "replay", None),
          (7, "U8", "M8", 1.0, "", dt.date(2021, 1, 1), 1609459200, "replay", None)],
         "id bigint, user_id string, meal_id string, rating double, review string, review_date date, "
         f"review_time bigint, source string, {consumer.ARRIVAL} {consumer.ARRIVAL_TYPE}")
     want = merge_keyed(reviews_base, consumer._last_arrivals(accepted, consumer.REVIEW_VALUES),
                        ["user_id", "meal_id"], consumer.ARRIVAL, "id", 7)
-    assert got[0:0] == [] and {r[1:] for r in got} == {r[1:] for r in _rows(want, cols)}
+    assert {r[1:] for r in got} == {r[1:] for r in _rows(want, cols)}
     by_key = {(r[1], r[2]): r for r in got}
     # The last arrival wins even with an older review_time, and the row keeps its id.
     assert by_key[("U1", "M1")][0] == 5 and by_key[("U1", "M1")][3] == 2.0
@@ -112,8 +112,10 @@ def test_consumer_matches_batch_and_restarts(spark):
 
 def _window_events():
     t0 = 1700000000
-    mk = lambda off, meal, rating, secs: (0, off, dt.datetime.fromtimestamp(t0 + secs, dt.timezone.utc)
-                                          .replace(tzinfo=None), json.dumps({"meal_id": meal, "rating": rating}))
+
+    def mk(off, meal, rating, secs):
+        at = dt.datetime.fromtimestamp(t0 + secs, dt.timezone.utc).replace(tzinfo=None)
+        return (0, off, at, json.dumps({"meal_id": meal, "rating": rating}))
     return [[mk(0, "A", 5, 0), mk(1, "A", 3, 1)], [mk(2, "B", 4, 1)], [mk(3, "A", 2, 5)]]
 
 
