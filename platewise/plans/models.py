@@ -289,13 +289,14 @@ def als_test_predictions(spark: SparkSession, root: str) -> DataFrame:
 class TunedModel:
     """The ALS model chosen on the holdout, with its metrics; saved once per input."""
 
-    def __init__(self, spark: SparkSession, root: str, inputs: ModelInputs | None = None):
+    def __init__(self, spark: SparkSession, root: str, inputs: ModelInputs | None = None, refit: bool = False):
+        """Load the model saved for this input, or tune (always with ``refit``) and save it."""
         self.inputs = inputs or ModelInputs(spark, root)
         digest = input_fingerprint(spark, table_path(root, "meal_ratings"))
         self.folder = output_dir(spark, root, f"als-{digest}")
         self.model_path = f"{self.folder}/model"
         self.metrics_path = f"{self.folder}/metrics"
-        model = load_if_present(spark, self.model_path)
+        model = None if refit else load_if_present(spark, self.model_path)
         metrics = None
         if model is not None:
             try:
@@ -316,7 +317,7 @@ class TunedModel:
 
 def als_model_tuning(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Grid-searched ALS candidates and the three baselines; saves the best model."""
-    tuned = TunedModel(spark, root)
+    tuned = TunedModel(spark, root, refit=True)
     cols = ["model_type", "als_rank", "max_iter", "reg_param", "rmse", "test_rows", "prediction_rows",
             "prediction_coverage"]
     metrics = tuned.metrics.select(*cols)
