@@ -16,7 +16,7 @@ SMALL_INPUT_ROWS = 200_000
 
 def number_rows(df: DataFrame, order: list[Column], name: str = "rank_no",
                 start: int = 1, partitions: int | None = None, spread_ties: bool = False,
-                small_rows: int = SMALL_INPUT_ROWS) -> DataFrame:
+                small_rows: int = SMALL_INPUT_ROWS, max_rows: int | None = None) -> DataFrame:
     """Add ``name`` = position of each row in ``order``, counting from ``start``.
 
     A window without a partition key would sort the whole table in one task. Instead the
@@ -31,10 +31,16 @@ def number_rows(df: DataFrame, order: list[Column], name: str = "rank_no",
     instead of landing in one.
 
     Inputs of at most ``small_rows`` rows (checked with a bounded count) are numbered with a
-    single ordered window instead: one task, a proven size, three fewer jobs.
+    single ordered window instead: one task, a proven size, three fewer jobs. A caller that
+    already holds an upper bound on the row count passes it as ``max_rows``; within
+    ``small_rows`` it stands in for the count, so the input is not evaluated twice.
     """
     spark = df.sparkSession
-    if small_rows and partitions is None and df.limit(small_rows + 1).count() <= small_rows:
+    if max_rows is not None and max_rows <= small_rows:
+        small = partitions is None
+    else:
+        small = bool(small_rows) and partitions is None and df.limit(small_rows + 1).count() <= small_rows
+    if small:
         return df.withColumn(name, (F.row_number().over(Window.orderBy(*order)) + F.lit(start - 1)).cast("int"))
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     if spread_ties:

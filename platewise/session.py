@@ -82,10 +82,20 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def remove_path(spark: SparkSession, path: str) -> None:
+    """Delete ``path`` recursively through the session's Hadoop file system.
+
+    Only for folders the caller itself wrote in the same run (staged copies).
+    """
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
+
+
 def local_path(path: str) -> str:
     """Strip a ``file:`` scheme, for the few helpers that touch the local file system."""
     return path[len("file:"):] if path.startswith("file:") else path
 
 
 __all__ = ["build_session", "checkpoint_root", "scratch_path", "stable_path", "materialize",
-           "path_exists", "local_path"]
+           "path_exists", "remove_path", "local_path"]

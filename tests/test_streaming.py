@@ -13,7 +13,8 @@ from platewise.operators import events as ev
 from platewise.operators.windows import latest_window_per_meal, window_stats
 from platewise.schemas import TOPIC_SCHEMA
 from platewise.streaming import consumer, hot_windows
-from platewise.streaming.store import merge_keyed
+from platewise.session import path_exists
+from platewise.streaming.store import KeyedTable, merge_keyed
 from platewise.sources.topics import stream_topic_files
 
 NOW = 1706659200
@@ -145,3 +146,30 @@ def test_sliding_window_stream(spark):
     assert _rows(windows.read(), cols) == _rows(batch, cols)
     cur_cols = ["meal_id", "review_count_2s", "avg_rating_2s", "hot_score_2s", "window_start", "window_end"]
     assert _rows(current.read(), cur_cols) == _rows(latest_window_per_meal(batch), cur_cols)
+
+
+def test_keyed_table_ids_keep_rising_across_batches_and_stores(spark):
+    root = tempfile.mkdtemp(prefix="store-")
+    schema = "id bigint, k string, v int, _ord bigint"
+
+    def store():
+        return KeyedTable(spark, f"{root}/t", ["k"], "_ord", id_col="id", buckets=4, schema=schema)
+
+    def changes(rows, order):
+        return spark.createDataFrame([(k, v, order) for k, v in rows], "k string, v int, _ord bigint")
+
+    first = store()
+    first.initialize(spark.createDataFrame([(10, "a", 1), (3, "b", 1)], "id bigint, k string, v int"), "bigint")
+    first.upsert(changes([("a", 2), ("c", 1), ("d", 1)], 0), 0)
+    first.upsert(changes([("e", 1), ("f", 1)], 1), 1)
+    # A new store object on the same table reads the top id once, then carries it.
+    second = store()
+    second.upsert(changes([("g", 1), ("b", 5)], 2), 2)
+    second.upsert(changes([("h", 1)], 3), 3)
+    got = {r["k"]: (r["id"], r["v"]) for r in second.read().collect()}
+    assert got["a"] == (10, 2) and got["b"] == (3, 5)
+    assert [got[k][0] for k in "cdefgh"] == [11, 12, 13, 14, 15, 16]
+    # Replaying a batch changes nothing; no staged copy is left behind.
+    second.upsert(changes([("g", 1), ("b", 5)], 2), 2)
+    assert {r["k"]: (r["id"], r["v"]) for r in second.read().collect()} == got
+    assert not any(path_exists(spark, f"{root}/t__staging/batch={b}") for b in range(4))
