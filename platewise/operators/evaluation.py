@@ -2,27 +2,26 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def _global_mean(train: DataFrame) -> DataFrame:
-    return train.agg(F.avg("rating").alias("_global"))
+def _global_mean(train: DataFrame) -> Column:
+    # A scalar subquery: computed once and substituted as a constant, kept lazy instead of
+    # collected, and with no join against the test rows.
+    return train.agg(F.avg("rating")).scalar()
 
 
 def global_mean_baseline(train: DataFrame, test: DataFrame) -> DataFrame:
     """Every test row predicted with the mean training rating."""
-    # The mean is a one-row frame: a bounded broadcast, kept lazy instead of collected.
-    return (test.crossJoin(F.broadcast(_global_mean(train)))
-            .select("user_id", "meal_id", "rating", F.col("_global").alias("prediction")))
+    return test.select("user_id", "meal_id", "rating", _global_mean(train).alias("prediction"))
 
 
 def _group_mean_baseline(train: DataFrame, test: DataFrame, key: str) -> DataFrame:
     means = train.groupBy(key).agg(F.avg("rating").alias("_group"))
     return (test.join(means, key, "left")
-            .crossJoin(F.broadcast(_global_mean(train)))
             .select("user_id", "meal_id", "rating",
-                    F.coalesce("_group", "_global").alias("prediction")))
+                    F.coalesce(F.col("_group"), _global_mean(train)).alias("prediction")))
 
 
 def user_mean_baseline(train: DataFrame, test: DataFrame) -> DataFrame:
