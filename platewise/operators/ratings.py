@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from platewise.functions.numbers import parse_double, parse_int, parse_long
-from platewise.functions.ordering import latest_order
+from platewise.functions.ordering import LATEST_TIE_COLUMNS
 from platewise.schemas import RATING_COLUMNS
 
 
@@ -37,12 +37,21 @@ def latest_ratings(df: DataFrame, keys=("user_id", "meal_id")) -> DataFrame:
     """One row per (user, meal): the greatest review_time, with a full tie order.
 
     Null times lose; then higher rating (NaN first), then greater review_date, review and
-    review_length, nulls last. Null keys form groups of their own. Idempotent.
+    review_length, nulls last; any further columns break remaining ties the same way. Null
+    keys form groups of their own. Idempotent.
+
+    Written as ``max(struct(...))`` per key rather than a ranking window: struct ordering
+    (nulls lowest, NaN above every number) is exactly that tie order, and the aggregate
+    combines rows map-side, so a pair repeated across the whole input reaches the shuffle
+    as one row per map task instead of landing in one task in full.
     """
-    w = Window.partitionBy(*keys).orderBy(*latest_order())
-    return (df.withColumn("_rn", F.row_number().over(w))
-            .filter(F.col("_rn") == 1)
-            .drop("_rn"))
+    keys = list(keys)
+    rest = [c for c in df.columns if c not in keys]
+    order = [c for c in LATEST_TIE_COLUMNS if c in rest] + [c for c in rest if c not in LATEST_TIE_COLUMNS]
+    field = {c: f"_f{i}" for i, c in enumerate(order)}
+    best = F.max(F.struct(*[F.col(c).alias(field[c]) for c in order])).alias("_latest")
+    return df.groupBy(*keys).agg(best).select(
+        *[F.col(c) if c in keys else F.col("_latest").getField(field[c]).alias(c) for c in df.columns])
 
 
 def clean_ratings(df: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from platewise.operators import events
 from platewise.operators import itemcf as cf
 from platewise.operators import serving as sv
 from platewise.operators import stats
-from platewise.operators.ratings import cast_ratings, valid_ratings
+from platewise.operators.ratings import cast_ratings, latest_ratings, valid_ratings
 from platewise.schemas import RATING_SCHEMA
 
 EMPTY_RATINGS = "user_id string, meal_id string, rating double"
@@ -142,3 +142,54 @@ def test_catalog_tables(spark, tmp_path):
     assert (got["n"], got["a"]) == (1, 4.0)
     assert not math.isnan(got["a"])
     assert spark.table(name).filter(F.col("user_id") == "U1").count() == 1
+
+
+def _latest_by_hand(rows):
+    """The latest row per (user, meal), brute force: each tie column descending, nulls last,
+    NaN above every number."""
+    def key(value):
+        if value is None:
+            return (0, 0)
+        if isinstance(value, float) and math.isnan(value):
+            return (2, 0)
+        return (1, value)
+
+    best = {}
+    for row in rows:
+        pair = (row[0], row[1])
+        rank = [key(row[i]) for i in (3, 2, 4, 5, 6)]
+        if pair not in best or rank > best[pair][0]:
+            best[pair] = (rank, row)
+    return sorted((r for _, r in best.values()), key=repr)
+
+
+def test_latest_rating_tie_order_matches_brute_force(spark):
+    nan = float("nan")
+    rows = [
+        ("u1", "m1", 3.0, 10, "2024-01-01", "a", 1),
+        ("u1", "m1", 4.0, None, "2024-01-02", "b", 2),    # a null time loses
+        ("u1", "m2", 2.0, 5, "2024-01-01", "x", 1),
+        ("u1", "m2", nan, 5, "2024-01-01", "x", 1),       # NaN ranks above every rating
+        ("u1", "m2", 5.0, 5, "2024-01-01", "x", 1),
+        ("u2", "m1", 4.0, 7, None, "r", 3),
+        ("u2", "m1", 4.0, 7, "2023-12-31", "r", 3),       # then the greater date
+        ("u2", "m2", 1.0, 9, "2024-01-01", None, 4),
+        ("u2", "m2", 1.0, 9, "2024-01-01", "", 4),        # then the review text
+        ("u2", "m3", 2.0, 1, "2024-01-01", "z", None),
+        ("u2", "m3", 2.0, 1, "2024-01-01", "z", 0),       # then the review length
+        ("u3", "m1", 1.0, None, None, None, None),
+        ("u3", "m1", None, None, None, None, None),
+        (None, "m1", 2.0, 3, "2024-01-01", "n", 1),       # null keys form their own pair
+        (None, "m1", 3.0, 2, "2024-01-01", "n", 1),
+        ("u4", None, 5.0, 1, "2024-01-01", "k", 1),
+        ("u4", "m4", 4.0, 2, "2024-01-01", "d", 1),       # a repeated row
+        ("u4", "m4", 4.0, 2, "2024-01-01", "d", 1),
+    ]
+    df = spark.createDataFrame(rows, RATING_SCHEMA).select(
+        "user_id", "meal_id", "rating", "review_time", "review_date", "review", "review_length")
+    got = latest_ratings(df).collect()
+    assert latest_ratings(df).columns == df.columns
+    want = _latest_by_hand(rows)
+    assert len(got) == len(want) == 9
+    as_tuples = sorted((tuple(r) for r in got), key=repr)
+    assert repr(as_tuples) == repr(want)
