@@ -241,8 +241,11 @@ def itemcf_metric_row(inputs: ModelInputs) -> DataFrame:
 
 
 def itemcf_metrics(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Holdout metrics of the item-based scores, written as a header CSV."""
-    row = itemcf_metric_row(ModelInputs(spark, root))
+    """Holdout metrics of the item-based scores, written as a header CSV.
+
+    The one-row result is cached by the write, so returning it does not score again.
+    """
+    row = itemcf_metric_row(ModelInputs(spark, root)).persist()
     folder = out or output_dir(spark, root, "itemcf_metrics")
     write_csv(row.coalesce(1), folder)
     return row
