@@ -208,6 +208,16 @@ def live_digests(index: DataFrame) -> DataFrame:
     return index.mapInPandas(rows, "digest string, owner long, group_size long")
 
 
+def with_first_id(digests: DataFrame) -> DataFrame:
+    """Add ``first_id``, the smallest id with an equal digest, to (doc_id, digest).
+
+    The smallest ids are stored before the join, so it reads two plain shuffles, and Spark can
+    split the partition of a digest that a large part of all documents share.
+    """
+    firsts = stored(digests.groupBy("digest").agg(F.min("doc_id").alias("first_id")), "first-ids")
+    return digests.join(firsts, "digest")
+
+
 def find_copies(docs: DataFrame) -> DataFrame:
     """For each document of (doc_id, text), the document that stays of all with an equal text.
 

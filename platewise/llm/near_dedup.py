@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from platewise.llm.exact_dedup import normal_digest
+from platewise.llm.exact_dedup import normal_digest, with_first_id
 from platewise.llm.graph import components
 from platewise.llm.storage import stored
 from platewise.llm.words import Words, hash_runs, hash_words, join_hashes, mix, slices, split_words
@@ -218,8 +218,8 @@ def join_similar(docs: DataFrame, similarity: float = SIMILARITY, trees: int = T
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), normal_digest(F.col("text")).alias("digest"),
                         F.coalesce("text", F.lit("")).alias("text"))
     signed = stored(signatures(texts, trees, prefix_length(similarity, trees, recall)), "signatures")
-    firsts = signed.groupBy("digest").agg(F.min("doc_id").alias("text_id"))
-    copies = stored(signed.select("doc_id", "digest").join(firsts, "digest").select("doc_id", "text_id"), "texts")
+    copies = stored(with_first_id(signed.select("doc_id", "digest"))
+                    .select("doc_id", F.col("first_id").alias("text_id")), "texts")
     unique = copies.filter("doc_id = text_id").select("doc_id").distinct()
     families = candidate_families(signed.join(unique, "doc_id", "left_semi"))
     members = (signed.select("doc_id", "words").join(families, signed["doc_id"] == families["node"])

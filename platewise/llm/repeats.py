@@ -21,6 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from platewise.llm.exact_dedup import with_first_id
 from platewise.llm.storage import stored
 from platewise.llm.words import Words, hash_runs, hash_words, mix, sliding_min, slices, split_words
 from platewise.sources.tables import read_table
@@ -148,8 +149,7 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
                         text.alias("text"))
     # Exact copies: the first document of a text speaks for all of them in the tree.
     ids = keyed.select("doc_id", F.sha2("text", 256).alias("digest")).filter("doc_id IS NOT NULL")
-    firsts = ids.groupBy("digest").agg(F.min("doc_id").alias("first_id"))
-    known = stored(ids.join(firsts, "digest").groupBy("doc_id")
+    known = stored(with_first_id(ids).groupBy("doc_id")
                    .agg(F.min("first_id").alias("first_id"), F.count_distinct("digest").alias("texts"))
                    .filter("texts > 1 OR first_id < doc_id"), "copied-texts")
 
