@@ -75,21 +75,25 @@ def reply_order(messages: DataFrame, links: DataFrame) -> DataFrame:
     """(message_id, parent_id, thread_id, depth): each message's first message, and how far it is.
 
     Every message points to its parent, then to its parent's parent, and so on in doubled
-    steps, so a chain of n replies takes about log2 n rounds.
+    steps, so a chain of n replies takes about log2 n rounds. Messages that have reached
+    their first message sit out the rounds that longer chains still need.
     """
     ids = messages.filter(F.col("message_id").isNotNull()).select("message_id").distinct()
-    state = (ids.join(links, "message_id", "left")
-             .select("message_id", "parent_id", F.coalesce("parent_id", "message_id").alias("thread_id"),
-                     F.col("parent_id").isNotNull().cast("int").alias("depth")))
-    while True:
-        state = stored(state, "threads")
-        ahead = state.select(F.col("message_id").alias("at"), F.col("thread_id").alias("next"),
-                             F.col("depth").alias("steps")).filter("steps > 0")
-        if not state.join(ahead, state["thread_id"] == ahead["at"], "left_semi").take(1):
-            return state
-        state = (state.join(ahead, state["thread_id"] == ahead["at"], "left")
-                 .select("message_id", "parent_id", F.coalesce("next", "thread_id").alias("thread_id"),
-                         (F.col("depth") + F.coalesce("steps", F.lit(0))).alias("depth")))
+    moving = stored(ids.join(links, "message_id", "left")
+                    .select("message_id", "parent_id", F.coalesce("parent_id", "message_id").alias("thread_id"),
+                            F.col("parent_id").isNotNull().cast("int").alias("depth"),
+                            F.col("parent_id").isNotNull().alias("moves")), "threads")
+    settled = moving.filter(~F.col("moves"))
+    moving = moving.filter("moves")
+    while moving.take(1):
+        ahead = settled.union(moving).filter("depth > 0").select(
+            F.col("message_id").alias("at"), F.col("thread_id").alias("next"), F.col("depth").alias("steps"))
+        step = stored(moving.join(ahead, moving["thread_id"] == ahead["at"], "left")
+                      .select("message_id", "parent_id", F.coalesce("next", "thread_id").alias("thread_id"),
+                              (F.col("depth") + F.coalesce("steps", F.lit(0))).alias("depth"),
+                              F.col("next").isNotNull().alias("moves")), "threads")
+        settled, moving = settled.union(step.filter(~F.col("moves"))), step.filter("moves")
+    return settled.drop("moves")
 
 
 def build_conversations(messages: DataFrame) -> DataFrame:

@@ -26,6 +26,8 @@ from platewise.sources.tables import read_table
 
 # Uncompressed bytes after which a frame is closed.
 FRAME_BYTES = 1 << 20
+# Uncompressed bytes that one task reads back.
+TASK_BYTES = 32 << 20
 # Shorter payloads are stored again rather than referred to.
 MIN_REVISIT_BYTES = 100
 CAPTURE_DATE = "2024-01-01T00:00:00Z"
@@ -179,7 +181,8 @@ def write_archives(pages: DataFrame, folder: str, frame_bytes: int = FRAME_BYTES
 def read_records(index: DataFrame, folder: str) -> DataFrame:
     """Read the records of ``index``, all or a few, from the bundles under ``folder``.
 
-    Entries are dealt out by frame, and each frame that holds one is decompressed once.
+    Entries are dealt out by frame, and each frame that holds one is decompressed once. The
+    number of tasks follows the bytes to read, which the small index itself doesn't show.
     Returns record_id, record_type, refers_to, payload_bytes, declared_digest and payload.
     """
     def read(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -195,7 +198,8 @@ def read_records(index: DataFrame, folder: str) -> DataFrame:
                 yield pd.DataFrame([parse_record(frame[at:at + n])
                                     for at, n in zip(entries["start"], entries["length"])])
 
-    return (index.repartition("file", "frame").sortWithinPartitions("file", "frame", "start")
+    size = index.agg(F.sum("length")).first()[0] or 0
+    return (index.repartition(1 + size // TASK_BYTES, "file", "frame").sortWithinPartitions("file", "frame", "start")
             .mapInPandas(read, "record_id string, record_type string, refers_to string, payload_bytes long, "
                                "declared_digest string, payload binary"))
 
