@@ -21,7 +21,8 @@ def frequency_index(df: DataFrame, key: str, index_name: str) -> DataFrame:
     """
     counts = df.filter(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
     order = [F.col("_n").desc(), F.col(key).asc()]
-    return number_rows(counts, order, index_name, start=0).select(key, index_name)
+    # Factor models take int indices.
+    return number_rows(counts, order, index_name, start=0).select(key, F.col(index_name).cast("int"))
 
 
 def index_ids(latest: DataFrame) -> DataFrame:

@@ -9,15 +9,11 @@ from platewise.session import materialize
 
 # monotonically_increasing_id() packs the partition index above bit 33.
 _PARTITION_SHIFT = 1 << 33
-# Inputs up to this many rows are numbered by one sorted window in one task; larger ones
-# take the range-partitioned path.
-SMALL_INPUT_ROWS = 200_000
 
 
 def number_rows(df: DataFrame, order: list[Column], name: str = "rank_no",
-                start: int = 1, partitions: int | None = None, spread_ties: bool = False,
-                small_rows: int = SMALL_INPUT_ROWS, max_rows: int | None = None) -> DataFrame:
-    """Add ``name`` = position of each row in ``order``, counting from ``start``.
+                start: int = 1, partitions: int | None = None, spread_ties: bool = False) -> DataFrame:
+    """Add ``name`` (bigint) = position of each row in ``order``, counting from ``start``.
 
     A window without a partition key would sort the whole table in one task. Instead the
     rows are range-partitioned on the full order, sorted inside each partition and given a
@@ -29,19 +25,8 @@ def number_rows(df: DataFrame, order: list[Column], name: str = "rank_no",
     With ``spread_ties`` the rows first get a unique tag that ends the order, so a run of
     identical rows (a heavily repeated record) is split over several range partitions
     instead of landing in one.
-
-    Inputs of at most ``small_rows`` rows (checked with a bounded count) are numbered with a
-    single ordered window instead: one task, a proven size, three fewer jobs. A caller that
-    already holds an upper bound on the row count passes it as ``max_rows``; within
-    ``small_rows`` it stands in for the count, so the input is not evaluated twice.
     """
     spark = df.sparkSession
-    if max_rows is not None and max_rows <= small_rows:
-        small = partitions is None
-    else:
-        small = bool(small_rows) and partitions is None and df.limit(small_rows + 1).count() <= small_rows
-    if small:
-        return df.withColumn(name, (F.row_number().over(Window.orderBy(*order)) + F.lit(start - 1)).cast("int"))
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     if spread_ties:
         df = materialize(df.withColumn("_tie", F.monotonically_increasing_id()))
@@ -59,7 +44,7 @@ def number_rows(df: DataFrame, order: list[Column], name: str = "rank_no",
     numbered = tagged.join(F.broadcast(offsets), "_pid")
     within = F.col("_pos") - F.col("_pid").cast("long") * F.lit(_PARTITION_SHIFT)
     return (numbered
-            .withColumn(name, (F.coalesce(F.col("_offset"), F.lit(0)) + within + F.lit(start)).cast("int"))
+            .withColumn(name, (F.coalesce(F.col("_offset"), F.lit(0)) + within + F.lit(start)).cast("bigint"))
             .drop("_pid", "_pos", "_offset", "_tie"))
 
 

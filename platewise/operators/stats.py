@@ -114,7 +114,7 @@ def popular_meals(stats: DataFrame) -> DataFrame:
     order = [F.col("rating_count").desc(), F.col("avg_rating").desc_nulls_last(),
              F.col("meal_id").asc_nulls_last()]
     return (number_rows(stats, order, "rank_no")
-            .select("rank_no", "meal_id", "rating_count", "avg_rating"))
+            .select(F.col("rank_no").cast("int"), "meal_id", "rating_count", "avg_rating"))
 
 
 def active_users(profiles: DataFrame, limit: int = 10) -> DataFrame:

@@ -87,6 +87,13 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def list_folders(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders in ``path``, none if it does not exist."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return [x.getPath().getName() for x in fs.listStatus(hpath) if x.isDirectory()] if fs.exists(hpath) else []
+
+
 def remove_path(spark: SparkSession, path: str) -> None:
     """Delete ``path`` recursively through the session's Hadoop file system.
 
@@ -103,4 +110,4 @@ def local_path(path: str) -> str:
 
 
 __all__ = ["build_session", "checkpoint_root", "scratch_path", "stable_path", "materialize",
-           "path_exists", "remove_path", "local_path"]
+           "path_exists", "list_folders", "remove_path", "local_path"]

@@ -13,7 +13,7 @@ from platewise.operators import events as ev
 from platewise.operators.windows import latest_window_per_meal, window_stats
 from platewise.schemas import TOPIC_SCHEMA
 from platewise.streaming import consumer, hot_windows
-from platewise.session import path_exists
+from platewise.session import remove_path
 from platewise.streaming.store import KeyedTable, merge_keyed
 from platewise.sources.topics import stream_topic_files
 
@@ -128,8 +128,8 @@ def test_sliding_window_stream(spark):
     current = hot_windows.current_store(spark, f"{root}/current")
     windows.initialize(hot_windows.empty_window_table(spark), "bigint")
     current.initialize(hot_windows.empty_current_table(spark), hot_windows.CURRENT_ORDER_TYPE)
-    stats = hot_windows.streaming_window_stats(stream_topic_files(spark, topic, 1), NOW, "2 seconds", "1 second")
-    hot_windows.start_window_stats(stats, windows, current, f"{root}/ckpt").awaitTermination()
+    hot_windows.start_arrival_windows(stream_topic_files(spark, topic, 1), NOW, windows, current,
+                                      f"{root}/ckpt").awaitTermination()
     t0 = 1700000000
     got = {(r["meal_id"], int(r["window_start"].replace(tzinfo=dt.timezone.utc).timestamp()) - t0):
            (r["review_count"], r["avg_rating"], r["hot_score"]) for r in windows.read().collect()}
@@ -153,7 +153,7 @@ def test_keyed_table_ids_keep_rising_across_batches_and_stores(spark):
     schema = "id bigint, k string, v int, _ord bigint"
 
     def store():
-        return KeyedTable(spark, f"{root}/t", ["k"], "_ord", id_col="id", buckets=4, schema=schema)
+        return KeyedTable(spark, f"{root}/t", ["k"], "_ord", id_col="id", schema=schema, compact_after=3)
 
     def changes(rows, order):
         return spark.createDataFrame([(k, v, order) for k, v in rows], "k string, v int, _ord bigint")
@@ -169,7 +169,38 @@ def test_keyed_table_ids_keep_rising_across_batches_and_stores(spark):
     got = {r["k"]: (r["id"], r["v"]) for r in second.read().collect()}
     assert got["a"] == (10, 2) and got["b"] == (3, 5)
     assert [got[k][0] for k in "cdefgh"] == [11, 12, 13, 14, 15, 16]
-    # Replaying a batch changes nothing; no staged copy is left behind.
+    # Replaying a batch changes nothing.
     second.upsert(changes([("g", 1), ("b", 5)], 2), 2)
     assert {r["k"]: (r["id"], r["v"]) for r in second.read().collect()} == got
-    assert not any(path_exists(spark, f"{root}/t__staging/batch={b}") for b in range(4))
+    assert len(second._parts()) < 6  # parts were put together on the way
+
+
+def test_interrupted_merge_loses_nothing(spark):
+    root = tempfile.mkdtemp(prefix="store-")
+    schema = "k int, v int, _ord bigint"
+    store = KeyedTable(spark, f"{root}/t", ["k"], "_ord", schema=schema)
+    store.initialize(spark.range(20).selectExpr("CAST(id AS INT) k", "0 AS v"), "bigint")
+    changes = spark.createDataFrame([(3, 1, 1), (25, 1, 1)], schema)
+    store.upsert(changes, 0)
+    # The merge stops before its part is complete: the success mark is missing.
+    part = store._folder(store._parts()[-1])
+    remove_path(spark, f"{part}/_SUCCESS")
+    again = KeyedTable(spark, f"{root}/t", ["k"], "_ord", schema=schema)
+    assert {r["k"]: r["v"] for r in again.read().collect()} == dict.fromkeys(range(20), 0)
+    again.upsert(changes, 0)
+    assert {r["k"]: r["v"] for r in again.read().collect()} == dict.fromkeys(range(20), 0) | {3: 1, 25: 1}
+    # A small batch adds a small part and leaves the others as they are.
+    assert spark.read.parquet(again._folder(again._parts()[-1])).count() == 2
+
+
+def test_inputs_of_a_lagging_partition_count(spark):
+    """One partition of the topic is read ten minutes behind the other; all five inputs count."""
+    topic, root = tempfile.mkdtemp(prefix="topic-"), tempfile.mkdtemp(prefix="store-")
+    ahead = [_msg(0, i, 600 + i, meal_id="A", rating=4) for i in range(2)]
+    behind = [_msg(1, i, i, meal_id="A", rating=2) for i in range(3)]
+    _land(spark, topic, [ahead, behind[:1], behind[1:]])
+    windows = hot_windows.window_store(spark, f"{root}/windows")
+    windows.initialize(hot_windows.empty_window_table(spark), "bigint")
+    hot_windows.start_arrival_windows(stream_topic_files(spark, topic, 1), NOW, windows, None, f"{root}/ckpt",
+                                      "60 seconds", "60 seconds").awaitTermination()
+    assert {(r["review_count"], r["avg_rating"]) for r in windows.read().collect()} == {(2, 4.0), (3, 2.0)}
