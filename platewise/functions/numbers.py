@@ -36,9 +36,21 @@ def parse_double(col: Column | str) -> Column:
 
 def _parse_integral(col: Column | str, target: str) -> Column:
     s = strip_text(_col(col))
-    # Through a wide decimal so that "4.0" reads as 4; the fraction is dropped and
-    # out-of-range values become null.
-    return F.when(s.rlike(_DECIMAL), s.try_cast("decimal(38,6)").try_cast(target))
+    # The digits before the point, so that no rounding can reach them; out-of-range values become null.
+    whole = F.regexp_extract(s, r"^([+-]?[0-9]*)", 1)
+    return F.when(s.rlike(_DECIMAL), F.when(whole.rlike("[0-9]"), whole.try_cast(target)).otherwise(F.lit(0).cast(target)))
+
+
+def decimal_text(col: Column | str) -> Column:
+    """A double in plain decimal spelling that reads back to the same value; 'NaN' for NaN.
+
+    Spark itself writes large and tiny doubles in scientific notation.
+    """
+    c = _col(col)
+    plain = F.when(F.abs(c) >= 1, F.format_string("%.20f", c)).otherwise(F.format_string("%.345f", c))
+    short = F.regexp_replace(plain, r"(\.[0-9]*?)0+$", "$1")
+    text = c.cast("string")
+    return F.when(text.contains("E"), F.regexp_replace(short, r"\.$", ".0")).otherwise(text)
 
 
 def parse_long(col: Column | str) -> Column:

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from platewise.functions.numbers import fullwidth_to_ascii, parse_double, parse_int, parse_long
+from platewise.functions.numbers import decimal_text, fullwidth_to_ascii, parse_double, parse_int, parse_long
 from platewise.functions.text import strip_or_empty, strip_text
 from platewise.operators.numbering import number_rows
 from platewise.schemas import RATING_COLUMNS
@@ -22,8 +22,17 @@ DEFAULT_SOURCE = "replay"
 
 # --- decoding --------------------------------------------------------------------------
 
-def _variant(value: Column | str = "value") -> Column:
-    return F.try_parse_json(F.col(value) if isinstance(value, str) else value)
+# Everything before a field's value in a flat JSON object, the last one if the field repeats.
+_BEFORE_FIELD = r'^\s*+\{(?:[^"]++|"(?:[^"\\]++|\\.)*+")*'
+
+
+def _parsed(messages: DataFrame) -> DataFrame:
+    """Add ``_v``, the value parsed as JSON; of a repeated field the last value counts.
+
+    Filters cannot pass a generator, so however later steps filter, each value is parsed once.
+    """
+    messages.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    return messages.select("*", F.inline(F.array(F.struct(F.try_parse_json("value").alias("_v")))))
 
 
 def _is_object(v: Column) -> Column:
@@ -32,12 +41,15 @@ def _is_object(v: Column) -> Column:
 
 def _text(v: Column, field: str) -> Column:
     """A field as text: strings as sent, numbers in their JSON spelling, JSON null as null."""
-    return F.try_variant_get(v, f"$.{field}", "string")
+    text = F.try_variant_get(v, f"$.{field}", "string")
+    kind = F.schema_of_variant(F.try_variant_get(v, f"$.{field}", "variant"))
+    number = F.regexp_extract("value", _BEFORE_FIELD + rf'"{field}"\s*:\s*(-?[0-9][0-9.eE+-]*)', 1)
+    return F.when(kind.rlike("^(BIGINT|DECIMAL|DOUBLE|FLOAT)") & (number != ""), number).otherwise(text)
 
 
 def decode_rating_messages(messages: DataFrame) -> DataFrame:
     """Topic rows to the seven rating fields as text; a non-object value gives all nulls."""
-    parsed = messages.select("log_partition", "log_offset", _variant("value").alias("_v"))
+    parsed = _parsed(messages.select("log_partition", "log_offset", "value"))
     ok = _is_object(F.col("_v"))
     return parsed.select("log_partition", "log_offset",
                          *[F.when(ok, _text(F.col("_v"), c)).alias(c) for c in RATING_COLUMNS])
@@ -64,7 +76,7 @@ def _staged_fields(messages: DataFrame, fields) -> DataFrame:
     Kept as separate projections so the optimiser does not inline the parse into every
     field expression.
     """
-    parsed = messages.withColumn("_v", _variant("value"))
+    parsed = _parsed(messages)
     extracted = parsed.select(
         "*", _is_object(F.col("_v")).alias("_ok"),
         *[_text(F.col("_v"), f).alias(f"_s_{f}") for f in fields],
@@ -230,7 +242,8 @@ def submission_events(forms: DataFrame, history: DataFrame) -> DataFrame:
 
 def rating_messages(ratings: DataFrame) -> DataFrame:
     """Each rating row as a JSON object whose seven fields are all text ('' for null)."""
-    fields = [F.coalesce(F.col(c).cast("string"), F.lit("")).alias(c) for c in RATING_COLUMNS]
+    text = {c: F.col(c).cast("string") for c in RATING_COLUMNS} | {"rating": decimal_text("rating")}
+    fields = [F.coalesce(text[c], F.lit("")).alias(c) for c in RATING_COLUMNS]
     return ratings.select(F.to_json(F.struct(*fields)).alias("value"))
 
 

@@ -114,3 +114,28 @@ def test_csv_round_trip(spark, odd_root):
         return sorted((tuple(r) for r in out.collect()), key=repr)
     assert back.columns == cols
     assert canon(back) == canon(src)
+
+
+def test_numbers_keep_their_spelling_and_value(spark):
+    """Made-up messages with repeated keys, numeric ids, long fractions and extreme ratings."""
+    from platewise.functions.numbers import decimal_text, parse_double, parse_long
+    values = ['{"user_id": 7.0, "meal_id": 12.50, "rating": 4}', '{"user_id": 1e3, "meal_id": "M", "rating": "4"}',
+              '{"user_id": "A", "user_id": "B \\"user_id\\": 5", "meal_id": 1, "meal_id": 20, "rating": 3}', '[1]', '{"user_id": ']
+    rows = [(0, i, None, v) for i, v in enumerate(values)]
+    df = spark.createDataFrame(rows, "log_partition int, log_offset bigint, log_time timestamp, value string")
+    got = [(r["parsed"], r["user_id"], r["meal_id"]) for r in ev.normalize_events(df, 0).orderBy("log_offset").collect()]
+    assert got == [(True, "7.0", "12.50"), (True, "1e3", "M"), (True, 'B "user_id": 5', "20"), (False, None, None),
+                   (False, None, None)]
+    whole = spark.createDataFrame([("1.9999999",), (" -2.99999999999 ",), (".5",), ("9223372036854775808",), ("1e3",)], "s string")
+    assert [r[0] for r in whole.select(parse_long("s")).collect()] == [1, -2, 0, None, None]
+    doubles = [1e7, 12345678.9, 1.5, 1e-5, 5e-324, 1.7976931348623157e308, -0.00012345, 0.0, float("nan"), None]
+    texts = spark.createDataFrame([(x,) for x in doubles], "x double").select("x", decimal_text("x").alias("s"))
+    back = texts.select("x", parse_double("s").alias("y"), "s").collect()
+    assert all(repr(r["x"]) == repr(r["y"]) and "E" not in (r["s"] or "") for r in back), back
+
+
+def test_messages_are_parsed_once(spark, small_root):
+    from platewise.plans import events, serving
+    for job in (events.meal_window_stats_by_event_time, serving.hot_meals):
+        plan = job(spark, small_root)._jdf.queryExecution().optimizedPlan().toString().lower()
+        assert plan.count("parse_json") + plan.count("parsejson") == 1, plan
