@@ -21,6 +21,7 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from platewise.llm.storage import for_texts
 from platewise.llm.words import slices
 from platewise.sources.tables import read_table
 
@@ -28,7 +29,7 @@ RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
 # How texts are split before encoding; each match is encoded on its own.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # Encodings of words and answers about pairs are remembered up to this many, then forgotten.
-CACHE_WORDS = 500_000
+CACHE_WORDS = 300_000
 CACHE_PAIRS = 1_000_000
 # So many pieces of at most so many bytes are encoded side by side.
 SIDE_BY_SIDE = 50_000
@@ -357,7 +358,7 @@ def encode_documents(docs: DataFrame, ranks: bytes, pattern: str = SPLIT_PATTERN
                 yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(ids, pa.binary())], ["doc_id", "ids"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInArrow(run, f"doc_id {kind}, ids binary")
+    return for_texts(docs).select("doc_id", "text").mapInArrow(run, f"doc_id {kind}, ids binary")
 
 
 def decode_documents(encoded: DataFrame, ranks: bytes) -> DataFrame:
@@ -372,7 +373,7 @@ def decode_documents(encoded: DataFrame, ranks: bytes) -> DataFrame:
                                                  [*part.schema.names, "decoded"])
 
     kind = encoded.schema["doc_id"].dataType.simpleString()
-    return encoded.select("doc_id", "ids").mapInArrow(run, f"doc_id {kind}, ids binary, decoded binary")
+    return for_texts(encoded).select("doc_id", "ids").mapInArrow(run, f"doc_id {kind}, ids binary, decoded binary")
 
 
 def encode_and_check(docs: DataFrame, ranks: bytes) -> DataFrame:

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from platewise.llm.exact_dedup import normal_digest, with_first_id
 from platewise.llm.graph import components
-from platewise.llm.storage import stored
+from platewise.llm.storage import for_texts, stored
 from platewise.llm.words import Words, hash_runs, hash_words, join_hashes, mix, slices, split_words
 from platewise.sources.tables import read_table
 
@@ -33,9 +33,9 @@ TREES = 24
 LONGEST_PREFIX = 12
 RECALL = 0.999
 # Shingles that one task compares at a time.
-BLOCK_SHINGLES = 1_000_000
+BLOCK_SHINGLES = 500_000
 # Entries of the table of common shingles that is filled at a time.
-TABLE_CELLS = 2_000_000
+TABLE_CELLS = 500_000
 
 
 def prefix_length(similarity: float = SIMILARITY, trees: int = TREES, recall: float = RECALL,
@@ -94,7 +94,7 @@ def signatures(docs: DataFrame, trees: int, length: int) -> DataFrame:
                                                   pa.array(words.counts.astype(np.int64)), keys],
                                                  ["doc_id", "digest", "words", "prefixes"])
 
-    return docs.mapInArrow(run, "doc_id long, digest string, words long, prefixes array<long>")
+    return for_texts(docs).mapInArrow(run, "doc_id long, digest string, words long, prefixes array<long>")
 
 
 def candidate_families(signed: DataFrame) -> DataFrame:
@@ -123,7 +123,7 @@ def shingle_sets(texts: DataFrame) -> DataFrame:
                                                  [*names, "shingles"])
 
     kinds = ", ".join(f"{c} {texts.schema[c].dataType.simpleString()}" for c in names)
-    return texts.select(*names, "text").mapInArrow(run, f"{kinds}, shingles binary")
+    return for_texts(texts).select(*names, "text").mapInArrow(run, f"{kinds}, shingles binary")
 
 
 def similar_pairs(sets: list[np.ndarray], similarity: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:

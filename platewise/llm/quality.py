@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from platewise.llm.storage import stored
+from platewise.llm.storage import for_texts, stored
 from platewise.llm.words import (SPACE_PATTERN, hash_runs, hash_words, join_hashes, slices, split_words)
 from platewise.sources.tables import read_table
 
@@ -112,7 +112,7 @@ def judge(docs: DataFrame, lines: DataFrame, frequent: DataFrame, max_removed: f
     base rules, a null host is a host of its own. Repeated rows get equal verdicts.
     """
     text = F.coalesce(F.col("text"), F.lit(""))
-    counted = (docs.select("doc_id", F.xxhash64(text).alias("text_key"), _repeated_lines(text).alias("n_dup_lines"),
+    counted = (for_texts(docs).select("doc_id", F.xxhash64(text).alias("text_key"), _repeated_lines(text).alias("n_dup_lines"),
                            text.alias("text"))
                .mapInArrow(_count, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, text_key long, "
                                    "n_dup_lines long, n_words long, word_chars long, n_symbols long, "

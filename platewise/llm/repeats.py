@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from platewise.llm.exact_dedup import with_first_id
-from platewise.llm.storage import stored
+from platewise.llm.storage import for_texts, stored
 from platewise.llm.words import Words, hash_runs, hash_words, mix, sliding_min, slices, split_words
 from platewise.sources.tables import read_table
 
@@ -54,7 +54,7 @@ def seeds_of(docs: DataFrame, window: int = WINDOW) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([batch.column("doc_id").take(take), batch.column("text_key").take(take),
                                                   pa.array(seeds[new])], ["doc_id", "text_key", "seed"])
 
-    return docs.mapInArrow(run, "doc_id long, text_key long, seed long")
+    return for_texts(docs).mapInArrow(run, "doc_id long, text_key long, seed long")
 
 
 def suffixes_of(docs: DataFrame, window: int = WINDOW) -> DataFrame:

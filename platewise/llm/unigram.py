@@ -16,6 +16,7 @@ import ahocorasick
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
+from platewise.llm.storage import for_texts
 from platewise.llm.words import slices
 from platewise.sources.tables import read_table
 
@@ -124,7 +125,7 @@ def count_tokens(docs: DataFrame, model: bytes) -> DataFrame:
                                                  ["doc_id", "n_tokens"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInArrow(run, f"doc_id {kind}, n_tokens long")
+    return for_texts(docs).select("doc_id", "text").mapInArrow(run, f"doc_id {kind}, n_tokens long")
 
 
 def document_token_counts(spark: SparkSession, root: str) -> DataFrame:

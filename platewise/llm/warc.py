@@ -19,7 +19,7 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from platewise.llm.storage import file_system, stored
+from platewise.llm.storage import file_system, for_texts, stored
 from platewise.llm.words import slices
 from platewise.session import scratch_path
 from platewise.sources.tables import read_table
@@ -175,7 +175,7 @@ def write_archives(pages: DataFrame, folder: str, frame_bytes: int = FRAME_BYTES
                         ["record_id", "file", "frame", "start", "length"])
             writer.finish()
 
-    return stored(with_revisits(pages).mapInArrow(write, INDEX), "archive-index")
+    return stored(for_texts(with_revisits(pages)).mapInArrow(write, INDEX), "archive-index")
 
 
 def read_records(index: DataFrame, folder: str) -> DataFrame:
