@@ -29,7 +29,7 @@ RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
 # How texts are split before encoding; each match is encoded on its own.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # Encodings of words and answers about pairs are remembered up to this many, then forgotten.
-CACHE_WORDS = 300_000
+CACHE_WORDS = 150_000
 CACHE_PAIRS = 1_000_000
 # So many pieces of at most so many bytes are encoded side by side.
 SIDE_BY_SIDE = 50_000
@@ -210,12 +210,14 @@ class ManyEncoder:
             token_of.append(token)
             row_of.append(inner if following else -1)
             if following:
-                steps.append((list(following), range(len(entries), len(entries) + len(following))))
+                steps.append((list(following), len(entries)))
                 entries.extend(following.values())
                 inner += 1
-        self.step = np.zeros((inner, 256), np.int32)
-        for row, (keys, targets) in enumerate(steps):
-            self.step[row, keys] = targets
+        # The entries after a node lie side by side: the first one, and 1 + the place of each byte.
+        self.first = np.array([first for _, first in steps], np.int32)
+        self.place = np.zeros((inner, 256), np.uint16)
+        for row, (keys, _) in enumerate(steps):
+            self.place[row, keys] = np.arange(1, len(keys) + 1)
         self.token_of, self.row_of = np.array(token_of, np.int32), np.array(row_of, np.int32)
         self.length = np.zeros(max(encoder.bytes_of) + 1, np.int32)
         for token, data in encoder.bytes_of.items():
@@ -251,11 +253,11 @@ class ManyEncoder:
             for end in range(start, width):
                 live = np.searchsorted(rows, longer[end])
                 rows = rows[:live]
-                entry = self.step[state[:live], data[end, rows]]
-                found = np.flatnonzero(entry)
+                place = self.place[state[:live], data[end, rows]]
+                found = np.flatnonzero(place)
                 if not len(found):
                     break
-                rows, entry = rows[found], entry[found]
+                rows, entry = rows[found], self.first[state[found]] + place[found] - 1
                 token = self.token_of[entry]
                 fits = np.flatnonzero((token >= 0) & (last[end + 1, rows] < 0))
                 if start and len(fits):
