@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from platewise.operators.numbering import number_rows
 from platewise.operators.ratings import latest_ratings
 from platewise.schemas import RATING_COLUMNS
+from platewise.session import materialize
 
 SPLIT_SEED = 2026
 TRAIN_PERCENT = 80
@@ -38,12 +39,16 @@ def index_ids(latest: DataFrame) -> DataFrame:
     return (with_user.filter(F.col("meal_id").isNotNull())
             .join(users, "user_id")
             .join(meals, "meal_id")
-            .select(*RATING_COLUMNS, "user_index", "meal_index"))
+            .select(*latest.columns, "user_index", "meal_index"))
 
 
-def prepare_ratings(raw: DataFrame) -> DataFrame:
-    """Training input: the latest row per pair over all raw rows (no range filter), indexed."""
-    return index_ids(latest_ratings(raw.select(*RATING_COLUMNS)))
+def prepare_ratings(raw: DataFrame, columns: list[str] = RATING_COLUMNS) -> DataFrame:
+    """Training input: the latest row per pair over all raw rows (no range filter), indexed.
+
+    The latest rows are found once and stored with ``columns`` only; the counts behind both
+    indices and the joins that attach them read that table.
+    """
+    return index_ids(materialize(latest_ratings(raw.select(*RATING_COLUMNS)).select(*columns)))
 
 
 def id_mappings(indexed: DataFrame) -> DataFrame:

@@ -12,8 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from platewise.operators.joins import broadcast_if_small
 from platewise.operators.numbering import top_n_per_group
+from platewise.session import materialize
 
 TOP_SIMILAR = 30
 MIN_COMMON_USERS = 2
@@ -27,21 +27,20 @@ def co_ratings(train: DataFrame, split_rows: int = SPLIT_ROWS) -> DataFrame:
     """Ordered item pairs (i, j), i != j, with common_users and rating_dot over shared users.
 
     ``train`` holds (user_index, meal_index, rating). No support threshold is applied.
-    Users with more than ``split_rows`` training rows are salted: their rows on one side of
-    the self-join are split into ceil(d / split_rows) slices by item hash, and the other side
-    is repeated once per slice, so no task pairs more than ``split_rows`` items of one user
-    with that user's d items.
+    The rows of a user with d training rows are dealt into ceil(d / split_rows) slices by item
+    hash, and each pair of slices is joined on its own, so one join key never pairs more than
+    about ``split_rows`` items with as many others.
     """
     rows = train.select(F.col("user_index").alias("u"), F.col("meal_index").alias("item"),
                         F.col("rating").cast("double").alias("r"))
     degree = rows.groupBy("u").agg(F.count(F.lit(1)).alias("_d"))
     slices = F.greatest(F.lit(1), F.ceil(F.col("_d") / F.lit(split_rows))).cast("int")
     with_deg = rows.join(degree, "u").withColumn("_slices", slices)
-    left = with_deg.select("u", F.pmod(F.xxhash64("item"), F.col("_slices")).cast("int").alias("s"),
-                           F.col("item").alias("i"), F.col("r").alias("ri"))
-    right = with_deg.select("u", F.explode(F.sequence(F.lit(0), F.col("_slices") - 1)).alias("s"),
-                            F.col("item").alias("j"), F.col("r").alias("rj"))
-    half = (left.join(right, ["u", "s"]).filter(F.col("i") < F.col("j"))
+    own = F.pmod(F.xxhash64("item"), F.col("_slices")).cast("int")
+    each = F.explode(F.sequence(F.lit(0), F.col("_slices") - 1))
+    left = with_deg.select("u", own.alias("s"), each.alias("t"), F.col("item").alias("i"), F.col("r").alias("ri"))
+    right = with_deg.select("u", each.alias("s"), own.alias("t"), F.col("item").alias("j"), F.col("r").alias("rj"))
+    half = (left.join(right, ["u", "s", "t"]).filter(F.col("i") < F.col("j"))
             .groupBy("i", "j")
             .agg(F.count(F.lit(1)).alias("common_users"),
                  F.sum(F.col("ri") * F.col("rj")).alias("rating_dot")))
@@ -61,8 +60,8 @@ def item_norms(train: DataFrame) -> DataFrame:
 
 def pair_similarities(pairs: DataFrame, norms: DataFrame, min_common: int = MIN_COMMON_USERS) -> DataFrame:
     """Uncentred cosine per ordered pair with enough support and positive norms."""
-    # One row per meal: broadcast after a size check, so the pair table is not reshuffled.
-    small = broadcast_if_small(norms.select("meal_index", "norm"))
+    # One row per meal. Stored, its size is known, and Spark broadcasts it if it is small enough.
+    small = materialize(norms.select("meal_index", "norm"))
     n_i = small.select(F.col("meal_index").alias("i"), F.col("norm").alias("norm_i"))
     n_j = small.select(F.col("meal_index").alias("j"), F.col("norm").alias("norm_j"))
     supported = pairs.filter(F.col("common_users") >= min_common)
@@ -79,7 +78,7 @@ def itemcf_similarities(train: DataFrame, meal_ids: DataFrame, n: int = TOP_SIMI
     ``meal_ids`` maps meal_index to meal_id (one row per meal).
     """
     sims = pair_similarities(co_ratings(train), item_norms(train), min_common)
-    ids = broadcast_if_small(meal_ids.select("meal_index", "meal_id"))
+    ids = meal_ids.select("meal_index", "meal_id")
     ids_i = ids.select(F.col("meal_index").alias("i"), "meal_id")
     ids_j = ids.select(F.col("meal_index").alias("j"), F.col("meal_id").alias("similar_meal_id"))
     named = sims.join(ids_i, "i").join(ids_j, "j")
@@ -98,9 +97,7 @@ def itemcf_scores(train: DataFrame, neighbours: DataFrame) -> DataFrame:
     rated in training are dropped. ``train`` has (user_id, user_index, meal_index, rating);
     ``neighbours`` has (meal_index, similar_meal_index, similar_meal_id, similarity).
     """
-    # Neighbour lists are n rows per meal; broadcast them when their size is checked small.
-    edges = broadcast_if_small(neighbours.select(
-        F.col("meal_index"), F.col("similar_meal_index"), F.col("similar_meal_id"), "similarity"))
+    edges = neighbours.select("meal_index", "similar_meal_index", "similar_meal_id", "similarity")
     # Grouped on the index pair only (the ids follow from it), so the anti join below reuses
     # the aggregate's partitioning and only the rated pairs are shuffled for it.
     spread = (train.select("user_id", "user_index", "meal_index", F.col("rating").cast("double").alias("r"))

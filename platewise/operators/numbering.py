@@ -18,7 +18,7 @@ def number_rows(df: DataFrame, order: list[Column], name: str = "rank_no",
     A window without a partition key would sort the whole table in one task. Instead the
     rows are range-partitioned on the full order, sorted inside each partition and given a
     position there; the partitions' row counts (one small row per partition) then give each
-    partition its offset. The tagged rows are checkpointed so that recomputation cannot
+    partition its offset. The tagged rows are stored so that recomputation cannot
     shift a number. ``order`` should be total (ending in a key) for a repeatable result;
     rows equal in every order column get consecutive numbers in some order.
 

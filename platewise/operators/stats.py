@@ -22,13 +22,6 @@ def dataset_counts(df: DataFrame, user_col: str = "user_id", meal_col: str = "me
     )
 
 
-def duplicate_pair_count(raw: DataFrame) -> DataFrame:
-    """One row: the number of (user, meal) groups with more than one row (null is a value)."""
-    per_pair = raw.groupBy("user_id", "meal_id").agg(F.count(F.lit(1)).alias("n"))
-    return per_pair.agg(F.coalesce(F.sum(F.when(F.col("n") > 1, 1).otherwise(0)), F.lit(0))
-                        .cast("bigint").alias("duplicate_pair_groups"))
-
-
 def raw_profile(raw: DataFrame) -> DataFrame:
     """Rows, distinct users and meals, and repeated pairs of the raw export, in one row."""
     per_pair = raw.groupBy("user_id", "meal_id").agg(F.count(F.lit(1)).alias("n"))
@@ -109,11 +102,11 @@ def user_profiles(stats: DataFrame, high: int = 50, medium: int = 10) -> DataFra
     return stats.withColumn("activity_level", activity_level("rating_count", high, medium))
 
 
-def popular_meals(stats: DataFrame) -> DataFrame:
-    """Every meal numbered by rating_count desc, avg_rating desc, meal_id asc (no cut)."""
+def popular_meals(stats: DataFrame, limit: int | None = None) -> DataFrame:
+    """Meals numbered by rating_count desc, avg_rating desc, meal_id asc: all, or the first ``limit``."""
     order = [F.col("rating_count").desc(), F.col("avg_rating").desc_nulls_last(),
              F.col("meal_id").asc_nulls_last()]
-    return (number_rows(stats, order, "rank_no")
+    return ((top_n(stats, order, limit) if limit else number_rows(stats, order, "rank_no"))
             .select(F.col("rank_no").cast("int"), "meal_id", "rating_count", "avg_rating"))
 
 

@@ -26,9 +26,13 @@ def clean(spark: SparkSession, root: str) -> DataFrame:
     return clean_ratings(raw_ratings(spark, root))
 
 
-def prepared(spark: SparkSession, root: str) -> DataFrame:
+# The columns that models and splits need; review text stays behind.
+MODEL_COLUMNS = ["user_id", "meal_id", "rating"]
+
+
+def prepared(spark: SparkSession, root: str, columns: list[str] = MODEL_COLUMNS) -> DataFrame:
     """Latest row per pair over all raw rows, with dense user and meal indices."""
-    return prepare_ratings(raw_ratings(spark, root))
+    return prepare_ratings(raw_ratings(spark, root), columns)
 
 
 def split(spark: SparkSession, root: str) -> DataFrame:

@@ -247,11 +247,11 @@ def rating_message_decode(spark: SparkSession, root: str) -> DataFrame:
     return ev.typed_rating_messages(load(spark, root, "rating_messages"))
 
 
-def ingest_ratings(messages: DataFrame, raw_path: str, clean_path: str, table: str,
+def ingest_ratings(messages: DataFrame, raw_path: str, clean_path: str, counts_path: str, table: str,
                    database: str | None = "meal_lake") -> dict[str, DataFrame]:
     """The rating ETL: decode, archive raw rows as CSV, keep the latest valid rating per pair,
     write it as Parquet and register it as an external table. Returns the clean rows and
-    the raw and clean row counts."""
+    the raw and clean row counts, which are also written as header CSV to ``counts_path``."""
     spark = messages.sparkSession
     typed = ev.typed_rating_messages(messages).select(*RATING_COLUMNS)
     write_csv(typed, raw_path)
@@ -260,6 +260,7 @@ def ingest_ratings(messages: DataFrame, raw_path: str, clean_path: str, table: s
     register_table(spark, table, clean_path, database)
     stored = spark.read.parquet(clean_path)
     counts = table_counts({"raw": typed, "clean": stored})
+    write_csv(counts.coalesce(1), counts_path)
     return {"clean": stored, "counts": counts}
 
 
@@ -267,5 +268,5 @@ def rating_topic_etl(spark: SparkSession, root: str, out: str | None = None) ->
     """Rating topic to the clean, registered rating table; returns the clean rows."""
     folder = out or output_dir(spark, root, "rating_etl")
     result = ingest_ratings(load(spark, root, "rating_messages"), f"{folder}/raw_csv", f"{folder}/clean",
-                            "clean_ratings")
+                            f"{folder}/row_counts", "clean_ratings")
     return result["clean"]

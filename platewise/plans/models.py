@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,9 +13,9 @@ from platewise.operators import itemcf as cf
 from platewise.operators.cosine import cosine_top_k
 from platewise.operators.features import split_ratings, training_triples
 from platewise.plans.common import load, output_dir, prepared
-from platewise.session import materialize
-from platewise.sources.files import write_csv, write_parquet
-from platewise.sources.models import input_fingerprint, load_if_present, save_model
+from platewise.session import kept_path, last_version, materialize, new_version
+from platewise.sources.files import write_csv
+from platewise.sources.models import input_fingerprint, load_model, save_model
 from platewise.sources.tables import table_path
 
 # Prepared ratings in SQL: latest row per pair over all rows, null users then null meals
@@ -181,9 +183,7 @@ class ModelInputs:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root
-        # Only the model columns are kept, so the checkpoint does not carry review text.
-        self.prepared = materialize(prepared(spark, root).select(
-            "user_id", "meal_id", "rating", "user_index", "meal_index"))
+        self.prepared = materialize(prepared(spark, root))
         tagged = split_ratings(self.prepared)
         self.train = tagged.filter(F.col("split") == "train").drop("split")
         self.test = tagged.filter(F.col("split") == "test").drop("split")
@@ -208,12 +208,38 @@ def item_rating_norms(spark: SparkSession, root: str) -> DataFrame:
     return cf.item_norms(inputs.train).join(inputs.meal_ids, "meal_index").select("meal_id", "rating_count", "norm")
 
 
-def itemcf_meal_similarities(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Top-30 item-based neighbours per meal, written as Parquet."""
+def _ratings_folder(spark: SparkSession, root: str, name: str) -> str:
+    """Where ``name``, derived from the rating export under ``root`` as it is now, is kept for later sessions."""
+    return kept_path(spark, f"{input_fingerprint(spark, table_path(root, 'meal_ratings'))}/{name}")
+
+
+def _save(rows: DataFrame, folder: str) -> DataFrame:
+    """Write ``rows`` as the newest version in ``folder``; earlier versions stay for their readers."""
+    path = new_version(folder)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def _saved(spark: SparkSession, folder: str, job: Callable[[], DataFrame]) -> DataFrame:
+    """The newest version in ``folder``; ``job`` writes one if there is none."""
+    path = last_version(spark, folder)
+    if path is None:
+        job()
+        path = last_version(spark, folder)
+    return spark.read.parquet(path)
+
+
+def itemcf_meal_similarities(spark: SparkSession, root: str) -> DataFrame:
+    """Top-30 item-based neighbours per meal, saved for the policy jobs."""
     inputs = ModelInputs(spark, root)
-    folder = out or output_dir(spark, root, "itemcf_meal_similarities")
-    write_parquet(_itemcf_neighbours(inputs), folder)
-    return spark.read.parquet(folder).select("meal_id", "rank_no", "similar_meal_id", "similarity", "common_users")
+    rows = cf.itemcf_similarities(inputs.train, inputs.meal_ids)
+    return _save(rows, _ratings_folder(spark, root, "itemcf_similarities")).select(
+        "meal_id", "rank_no", "similar_meal_id", "similarity", "common_users")
+
+
+def saved_itemcf_similarities(spark: SparkSession, root: str) -> DataFrame:
+    return _saved(spark, _ratings_folder(spark, root, "itemcf_similarities"),
+                  lambda: itemcf_meal_similarities(spark, root))
 
 
 def _itemcf_scores(inputs: ModelInputs) -> DataFrame:
@@ -229,11 +255,16 @@ def itemcf_user_recommendation_table(inputs: ModelInputs) -> DataFrame:
         "user_id", "rank_no", "meal_id", "predicted_score", "evidence_count", "user_index", "meal_index")
 
 
-def itemcf_user_recommendations(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Item-based top 10 per user, written as Parquet."""
-    folder = out or output_dir(spark, root, "itemcf_user_recommendations")
-    write_parquet(itemcf_user_recommendation_table(ModelInputs(spark, root)), folder)
-    return spark.read.parquet(folder).select("user_id", "rank_no", "meal_id", "predicted_score", "evidence_count")
+def itemcf_user_recommendations(spark: SparkSession, root: str) -> DataFrame:
+    """Item-based top 10 per user, saved for the policy jobs."""
+    rows = itemcf_user_recommendation_table(ModelInputs(spark, root))
+    return _save(rows, _ratings_folder(spark, root, "itemcf_recommendations")).select(
+        "user_id", "rank_no", "meal_id", "predicted_score", "evidence_count")
+
+
+def saved_itemcf_recommendations(spark: SparkSession, root: str) -> DataFrame:
+    return _saved(spark, _ratings_folder(spark, root, "itemcf_recommendations"),
+                  lambda: itemcf_user_recommendations(spark, root))
 
 
 def itemcf_metric_row(inputs: ModelInputs) -> DataFrame:
@@ -243,9 +274,9 @@ def itemcf_metric_row(inputs: ModelInputs) -> DataFrame:
 def itemcf_metrics(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Holdout metrics of the item-based scores, written as a header CSV.
 
-    The one-row result is cached by the write, so returning it does not score again.
+    The one-row result is stored first, so returning it does not score again.
     """
-    row = itemcf_metric_row(ModelInputs(spark, root)).persist()
+    row = materialize(itemcf_metric_row(ModelInputs(spark, root)))
     folder = out or output_dir(spark, root, "itemcf_metrics")
     write_csv(row.coalesce(1), folder)
     return row
@@ -281,41 +312,34 @@ def baseline_metrics(spark: SparkSession, root: str) -> DataFrame:
 
 
 def als_test_predictions(spark: SparkSession, root: str) -> DataFrame:
-    """One ALS fit (rank 8, 10 iterations, reg 0.10) scored on the known test pairs."""
+    """One ALS fit (rank 8, 10 iterations, reg 0.10) scored on the known test pairs; the model is saved."""
     inputs = ModelInputs(spark, root)
-    model = als_op.fit_als(training_triples(inputs.train), 8, 10, 0.10)
+    path = new_version(_ratings_folder(spark, root, "als_fixed"))
+    save_model(als_op.fit_als(training_triples(inputs.train), 8, 10, 0.10), path)
+    model = load_model(path)
     return als_op.known_predictions(model, inputs.test.select("user_id", "meal_id", "user_index", "meal_index",
                                                               "rating")) \
         .select("user_id", "meal_id", "rating", "prediction")
 
 
 class TunedModel:
-    """The ALS model chosen on the holdout, with its metrics; saved once per input."""
+    """The ALS model chosen on the holdout, with its metrics; kept for later sessions."""
 
-    def __init__(self, spark: SparkSession, root: str, inputs: ModelInputs | None = None, refit: bool = False):
+    def __init__(self, spark: SparkSession, root: str, refit: bool = False):
         """Load the model saved for this input, or tune (always with ``refit``) and save it."""
-        self.inputs = inputs or ModelInputs(spark, root)
-        digest = input_fingerprint(spark, table_path(root, "meal_ratings"))
-        self.folder = output_dir(spark, root, f"als-{digest}")
-        self.model_path = f"{self.folder}/model"
-        self.metrics_path = f"{self.folder}/metrics"
-        model = None if refit else load_if_present(spark, self.model_path)
-        metrics = None
-        if model is not None:
-            try:
-                metrics = spark.read.parquet(self.metrics_path)
-            except Exception:
-                model = None
-        if model is None:
-            train = training_triples(self.inputs.train)
+        self.inputs = ModelInputs(spark, root)
+        versions = _ratings_folder(spark, root, "als")
+        # The metrics are written last, so a version that has them is whole.
+        self.folder = None if refit else last_version(spark, versions, "metrics/_SUCCESS")
+        if self.folder is None:
+            self.folder = new_version(versions)
             test = self.inputs.test.select("user_index", "meal_index", "rating")
-            model, als_rows, _ = als_op.tune_als(train, test)
+            model, als_rows, _ = als_op.tune_als(training_triples(self.inputs.train), test)
             metrics = als_rows.unionByName(baseline_metric_rows(self.inputs), allowMissingColumns=True)
-            write_parquet(metrics.coalesce(1), self.metrics_path)
-            save_model(model, self.model_path)
-            metrics = spark.read.parquet(self.metrics_path)
-        self.model = model
-        self.metrics = metrics
+            save_model(model, f"{self.folder}/model")
+            metrics.coalesce(1).write.parquet(f"{self.folder}/metrics")
+        self.model = load_model(f"{self.folder}/model")
+        self.metrics = spark.read.parquet(f"{self.folder}/metrics")
 
 
 def als_model_tuning(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
@@ -324,10 +348,19 @@ def als_model_tuning(spark: SparkSession, root: str, out: str | None = None) ->
     cols = ["model_type", "als_rank", "max_iter", "reg_param", "rmse", "test_rows", "prediction_rows",
             "prediction_coverage"]
     metrics = tuned.metrics.select(*cols)
-    write_csv(metrics.coalesce(1), out or f"{tuned.folder}/metrics_csv")
+    write_csv(metrics.coalesce(1), out or output_dir(spark, root, "als_metrics"))
     return metrics
 
 
+def _saved_by_model(spark: SparkSession, root: str, name: str, job: Callable[[], DataFrame]) -> DataFrame:
+    """The newest list ``name`` made from the current tuned model; ``job`` makes one if there is none."""
+    model = last_version(spark, _ratings_folder(spark, root, "als"), "metrics/_SUCCESS")
+    if model is None:
+        job()
+        model = last_version(spark, _ratings_folder(spark, root, "als"), "metrics/_SUCCESS")
+    return _saved(spark, f"{model}/{name}", job)
+
+
 def als_user_recommendation_table(tuned: TunedModel) -> DataFrame:
     inputs = tuned.inputs
     candidates = als_op.als_candidates(tuned.model, 50)
@@ -335,12 +368,14 @@ def als_user_recommendation_table(tuned: TunedModel) -> DataFrame:
     return als_op.als_recommendations(candidates, rated_pairs, inputs.user_ids, inputs.meal_ids, 10)
 
 
-def als_user_recommendations(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Top 10 unrated meals per user from the tuned model, written as Parquet."""
+def als_user_recommendations(spark: SparkSession, root: str) -> DataFrame:
+    """Top 10 unrated meals per user from the tuned model, saved for the policy jobs."""
     tuned = TunedModel(spark, root)
-    folder = out or f"{tuned.folder}/user_recommendations"
-    write_parquet(als_user_recommendation_table(tuned), folder)
-    return spark.read.parquet(folder)
+    return _save(als_user_recommendation_table(tuned), f"{tuned.folder}/user_recommendations")
+
+
+def saved_als_recommendations(spark: SparkSession, root: str) -> DataFrame:
+    return _saved_by_model(spark, root, "user_recommendations", lambda: als_user_recommendations(spark, root))
 
 
 def als_meal_similarity_table(tuned: TunedModel) -> DataFrame:
@@ -351,12 +386,14 @@ def als_meal_similarity_table(tuned: TunedModel) -> DataFrame:
                     F.col("key").alias("meal_index"), F.col("other_key").alias("similar_meal_index")))
 
 
-def als_meal_similarities(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Ten nearest meals per meal by cosine of the tuned model's factors, written as Parquet."""
+def als_meal_similarities(spark: SparkSession, root: str) -> DataFrame:
+    """Ten nearest meals per meal by cosine of the tuned model's factors, saved for the policy jobs."""
     tuned = TunedModel(spark, root)
-    folder = out or f"{tuned.folder}/meal_similarities"
-    write_parquet(als_meal_similarity_table(tuned), folder)
-    return spark.read.parquet(folder)
+    return _save(als_meal_similarity_table(tuned), f"{tuned.folder}/meal_similarities")
+
+
+def saved_als_similarities(spark: SparkSession, root: str) -> DataFrame:
+    return _saved_by_model(spark, root, "meal_similarities", lambda: als_meal_similarities(spark, root))
 
 
 def factor_cosine_neighbours(spark: SparkSession, root: str) -> DataFrame:

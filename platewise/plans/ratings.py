@@ -10,7 +10,9 @@ from platewise.operators.features import id_mappings, split_ratings, training_tr
 from platewise.operators.numbering import top_n
 from platewise.operators.ratings import latest_ratings as latest_op
 from platewise.operators.ratings import valid_ratings as valid_op
-from platewise.plans.common import clean, output_dir, prepared, raw_ratings, split, load
+from platewise.plans.common import MODEL_COLUMNS, clean, load, output_dir, prepared, raw_ratings, split
+from platewise.schemas import RATING_COLUMNS
+from platewise.session import materialize
 from platewise.sources.files import write_csv, write_parquet
 from platewise.sources.tables import SERVICE_TABLES
 
@@ -135,9 +137,18 @@ def data_check_report(raw: DataFrame) -> dict[str, DataFrame]:
     }
 
 
-def raw_rating_profile(spark: SparkSession, root: str) -> DataFrame:
-    """Rows, distinct users and meals and repeated pairs of the raw export."""
-    return data_check_report(raw_ratings(spark, root))["profile"]
+def raw_rating_profile(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Rows, distinct users and meals and repeated pairs of the raw export.
+
+    The whole report (profile, rating distribution, ten most frequent users and meals) is
+    written as header CSV beside it.
+    """
+    reports = data_check_report(raw_ratings(spark, root))
+    reports["profile"] = materialize(reports["profile"])
+    folder = out or output_dir(spark, root, "data_check")
+    for name, df in reports.items():
+        write_csv(df.coalesce(1), f"{folder}/{name}")
+    return reports["profile"]
 
 
 def analysis_reports(clean_df: DataFrame) -> dict[str, DataFrame]:
@@ -146,15 +157,15 @@ def analysis_reports(clean_df: DataFrame) -> dict[str, DataFrame]:
     return {
         "rating_summary": stats.rating_summary(clean_df),
         "rating_distribution": stats.rating_distribution(clean_df),
-        "popular_meals": stats.popular_meals(stats.meal_stats(clean_df)).filter(F.col("rank_no") <= 10),
+        "popular_meals": stats.popular_meals(stats.meal_stats(clean_df), 10),
         "active_users": stats.active_users(profiles, 10),
     }
 
 
 def rating_summary(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Summary of the clean ratings; also writes the four analysis reports as header CSV."""
-    clean_df = clean(spark, root).persist()
-    reports = analysis_reports(clean_df)
+    reports = analysis_reports(materialize(clean(spark, root).select(*MODEL_COLUMNS)))
+    reports["rating_summary"] = materialize(reports["rating_summary"])
     folder = out or output_dir(spark, root, "analysis")
     for name, df in reports.items():
         write_csv(df.coalesce(1), f"{folder}/{name}")
@@ -227,7 +238,7 @@ def table_row_counts(spark: SparkSession, root: str) -> DataFrame:
 def als_training_prep(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Latest row per pair with dense indices; written as Parquet and read back."""
     folder = out or output_dir(spark, root, "als_training_prep")
-    write_parquet(prepared(spark, root), folder)
+    write_parquet(prepared(spark, root, RATING_COLUMNS), folder)
     return spark.read.parquet(folder)
 
 
@@ -246,7 +257,7 @@ def training_triples_job(spark: SparkSession, root: str) -> DataFrame:
 def stage_audit_counts(spark: SparkSession, root: str) -> DataFrame:
     """Rows, distinct users and distinct meals after each preparation stage."""
     raw = raw_ratings(spark, root)
-    prep = prepared(spark, root).persist()
+    prep = materialize(prepared(spark, root))
     tagged = split_ratings(prep)
     stages = {
         "raw": raw,

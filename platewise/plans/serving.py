@@ -18,10 +18,11 @@ from platewise.operators import tables as tb
 from platewise.operators.windows import latest_window_per_meal, window_stats
 from platewise.plans import events as events_sql
 from platewise.plans import models as mj
-from platewise.plans.common import clean, load, output_dir, raw_ratings
+from platewise.plans.common import MODEL_COLUMNS, clean, load, output_dir, raw_ratings
 from platewise.plans.events import NOW_EPOCH, normalized_events
 from platewise.plans.ratings import CLEAN_RATINGS_SQL
 from platewise.session import materialize
+from platewise.sources.files import write_parquet
 from platewise.sources.jdbc import export_tables
 from platewise.streaming.consumer import ARRIVAL, HISTORY_VALUES, REVIEW_VALUES, _last_arrivals
 from platewise.streaming.store import merge_keyed
@@ -136,19 +137,31 @@ LEFT JOIN c ON c.meal_id = ids.meal_id
 """
 
 
-def meal_catalog_seed(spark: SparkSession, root: str) -> DataFrame:
-    """The serving meal catalog seeded from raw ratings."""
-    return tb.meal_catalog(raw_ratings(spark, root))
+def _replace_table(rows: DataFrame, root: str, name: str, out: str | None) -> DataFrame:
+    """Put ``rows`` in place of the serving table ``name`` and read it back.
 
+    Serving tables lie in a folder of their own, never over the tables that a job reads.
+    """
+    folder = out or output_dir(rows.sparkSession, root, f"serving/{name}")
+    write_parquet(rows, folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
-def review_table_seed(spark: SparkSession, root: str) -> DataFrame:
-    """The serving review table seeded with each pair's latest rating and review."""
-    return tb.review_table(raw_ratings(spark, root))
 
+def meal_catalog_seed(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Replace the serving meal catalog with one seeded from raw ratings."""
+    return _replace_table(tb.meal_catalog(raw_ratings(spark, root)), root, "meals", out)
 
-def order_history_seed(spark: SparkSession, root: str) -> DataFrame:
-    """The order history table seeded with one row per pair from the latest rating."""
-    return tb.history_table(raw_ratings(spark, root))
+
+def review_table_seed(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Replace the serving review table with each pair's latest rating and review, under new ids."""
+    rows = tb.with_ids(tb.review_table(raw_ratings(spark, root)), [F.col("user_id"), F.col("meal_id")])
+    return _replace_table(rows, root, "meal_reviews", out).drop("id")
+
+
+def order_history_seed(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Replace the order history with one row per pair from the latest rating, under new ids."""
+    rows = tb.with_ids(tb.history_table(raw_ratings(spark, root)), [F.col("user_id"), F.col("meal_id")])
+    return _replace_table(rows, root, "order_history", out).drop("id")
 
 
 def migrated_reviews(spark: SparkSession, root: str) -> DataFrame:
@@ -156,11 +169,9 @@ def migrated_reviews(spark: SparkSession, root: str) -> DataFrame:
 
 
 def meal_reviews_migration(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Fill missing sources and keep the highest id per pair; the migrated table is rewritten
-    to its own folder (never over the table being read)."""
-    folder = out or output_dir(spark, root, "meal_reviews_migrated")
-    migrated_reviews(spark, root).write.mode("overwrite").parquet(folder)
-    return spark.read.parquet(folder)
+    """Replace the serving review table with the stored reviews, missing sources filled and the
+    highest id kept per pair."""
+    return _replace_table(migrated_reviews(spark, root), root, "meal_reviews", out)
 
 
 def recent_meal_reviews(spark: SparkSession, root: str) -> DataFrame:
@@ -187,8 +198,7 @@ def member_profiles(spark: SparkSession, root: str) -> DataFrame:
 def search_meals(spark: SparkSession, root: str, queries=SAMPLE_QUERIES) -> DataFrame:
     """Meal search for a list of query strings."""
     qdf = spark.createDataFrame([(q,) for q in queries], "query string")
-    catalog = tb.meal_catalog(raw_ratings(spark, root))
-    return sv.search_meals(load(spark, root, "meals"), catalog, qdf, 40)
+    return sv.search_meals(load(spark, root, "meals"), tb.raw_meal_stats(raw_ratings(spark, root)), qdf, 40)
 
 
 def arrival_window_stats(spark: SparkSession, root: str, size: str = "2 seconds",
@@ -232,20 +242,12 @@ def history_after_topic(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _popular10(spark: SparkSession, root: str) -> DataFrame:
-    return stats.popular_meals(stats.meal_stats(clean(spark, root))).filter(F.col("rank_no") <= 10)
-
-
-def _model_lists(spark: SparkSession, root: str):
-    tuned = mj.TunedModel(spark, root)
-    # Each list feeds presence flags and list rows: computed once, then reused.
-    als = materialize(mj.als_user_recommendation_table(tuned))
-    itemcf = materialize(mj.itemcf_user_recommendation_table(tuned.inputs))
-    return tuned, als, itemcf
+    return stats.popular_meals(stats.meal_stats(clean(spark, root)), 10)
 
 
 def user_recommendations(spark: SparkSession, root: str) -> DataFrame:
     """Cold-start or personalised lists for every known user."""
-    _, als, itemcf = _model_lists(spark, root)
+    als, itemcf = mj.saved_als_recommendations(spark, root), mj.saved_itemcf_recommendations(spark, root)
     users = load(spark, root, "members").select("user_id").unionByName(raw_ratings(spark, root).select("user_id"))
     profiles = stats.user_stats(clean(spark, root))
     return policy.user_recommendations(users, profiles, als, itemcf, _popular10(spark, root))
@@ -253,29 +255,27 @@ def user_recommendations(spark: SparkSession, root: str) -> DataFrame:
 
 def member_recommendations(spark: SparkSession, root: str) -> DataFrame:
     """One of four strategies per member, with the meals shown."""
-    _, als, itemcf = _model_lists(spark, root)
+    als, itemcf = mj.saved_als_recommendations(spark, root), mj.saved_itemcf_recommendations(spark, root)
     return policy.member_recommendations(load(spark, root, "members"), load(spark, root, "order_history"),
                                          als, itemcf, _popular10(spark, root), AS_OF)
 
 
 def similar_meals(spark: SparkSession, root: str) -> DataFrame:
     """ALS and item-based neighbour lists of every catalog meal."""
-    tuned = mj.TunedModel(spark, root)
-    als = mj.als_meal_similarity_table(tuned)
-    itemcf = mj.cf.itemcf_similarities(tuned.inputs.train, tuned.inputs.meal_ids)
-    return policy.similar_meals(load(spark, root, "meals"), als, itemcf, 10)
+    return policy.similar_meals(load(spark, root, "meals"), mj.saved_als_similarities(spark, root),
+                                mj.saved_itemcf_similarities(spark, root), 10)
 
 
 def dashboard_sections(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     """The dashboard payload, section by section (the visualisation page uses a subset)."""
-    clean_df = clean(spark, root).persist()
+    clean_df = materialize(clean(spark, root).select(*MODEL_COLUMNS))
     profiles = stats.user_profiles(stats.user_stats(clean_df))
     meals = load(spark, root, "meals")
     reviews = load(spark, root, "meal_reviews")
     return {
         "summary": stats.rating_summary(clean_df),
         "rating_share": stats.rating_share(stats.rating_distribution(clean_df)),
-        "popular_meals": stats.popular_meals(stats.meal_stats(clean_df)).filter(F.col("rank_no") <= 10),
+        "popular_meals": stats.popular_meals(stats.meal_stats(clean_df), 10),
         "hot_meals": sv.hot_meals(current_stats(spark, root), meals, 10),
         "active_users": stats.active_users(profiles, 10),
         "model_metrics": mj.model_metrics_table(spark, root),

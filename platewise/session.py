@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -64,19 +65,44 @@ def scratch_path(spark: SparkSession, name: str) -> str:
 
 
 def stable_path(spark: SparkSession, name: str) -> str:
-    """A fixed folder path under the checkpoint root, for outputs that later jobs reuse."""
+    """A fixed folder path for outputs that later jobs of the same session reuse."""
     root = checkpoint_root(spark).rstrip("/")
     return f"{root}/platewise/{name}"
 
 
+def kept_path(spark: SparkSession, name: str) -> str:
+    """A folder path that later sessions find again.
+
+    Spark gives each session its own folder inside ``spark.checkpoint.dir``; this path lies
+    beside those folders.
+    """
+    root = checkpoint_root(spark).rstrip("/").rsplit("/", 1)[0]
+    return f"{root}/platewise-kept/{name}"
+
+
+def new_version(folder: str) -> str:
+    """A new folder path inside ``folder`` whose name sorts after the earlier ones."""
+    return f"{folder}/{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+
+
+def last_version(spark: SparkSession, folder: str, mark: str = "_SUCCESS") -> str | None:
+    """The newest folder inside ``folder`` that was written to its end (it holds ``mark``)."""
+    for name in sorted(list_folders(spark, folder), reverse=True):
+        if path_exists(spark, f"{folder}/{name}/{mark}"):
+            return f"{folder}/{name}"
+    return None
+
+
 def materialize(df: DataFrame) -> DataFrame:
-    """Cut the lineage of ``df`` with a reliable checkpoint in the shared folder.
+    """Write ``df`` as a table in the shared folder and read it from there.
 
     Used where a result must not be recomputed differently (numbering) or where a plan is
-    reused by several actions. Survives the loss of executors, unlike a local checkpoint.
+    reused by several actions. The files outlive any executor, later steps read only the
+    columns they use, and Spark knows their size when it chooses a join.
     """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    path = scratch_path(df.sparkSession, "table")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
@@ -109,5 +135,5 @@ def local_path(path: str) -> str:
     return path[len("file:"):] if path.startswith("file:") else path
 
 
-__all__ = ["build_session", "checkpoint_root", "scratch_path", "stable_path", "materialize",
-           "path_exists", "list_folders", "remove_path", "local_path"]
+__all__ = ["build_session", "checkpoint_root", "scratch_path", "stable_path", "kept_path", "new_version",
+           "last_version", "materialize", "path_exists", "list_folders", "remove_path", "local_path"]

@@ -86,19 +86,21 @@ def test_live_count_bounds(spark):
 
 def test_search_rules(spark):
     meals = spark.createDataFrame(
-        [("M7", "Pad Thai", None), ("M70", "pad thai deluxe", None), ("M8", "50% off 鸡", "x"), ("M9", "Caesar", None)],
+        [("M7", "Pad Thai", None), ("M70", "pad thai deluxe", None), ("M8", "50% off 鸡", "x"), ("M9", "Caesar", None),
+         ("M10", r"soup\rice", None)],
         "meal_id string, meal_name string, category string")
     catalog = spark.createDataFrame([("M70", 100, 4.0), ("M7", 1, 3.0), ("M8", 5, None)],
                                     "meal_id string, rating_count bigint, avg_rating double")
-    queries = spark.createDataFrame([("m7",), ("PAD THAI",), ("50%",), ("_",), ("  ",), ("caesar",)], "query string")
+    queries = spark.createDataFrame([("m7",), ("PAD THAI",), ("50%",), ("_",), ("  ",), ("caesar",), (r"p\r",)], "query string")
     got = {}
     for r in sv.search_meals(meals, catalog, queries).collect():
         got.setdefault(r["query"], []).append((r["rank_no"], r["meal_id"]))
     assert [m for _, m in sorted(got["m7"])] == ["M7", "M70"]          # exact id first despite fewer ratings
     assert [m for _, m in sorted(got["PAD THAI"])] == ["M70", "M7"]
     assert [m for _, m in sorted(got["50%"])] == ["M8"]
-    assert len(got["_"]) == 4 and "  " not in got
+    assert len(got["_"]) == 5 and "  " not in got
     assert [m for _, m in sorted(got["caesar"])] == ["M9"]
+    assert [m for _, m in got[r"p\r"]] == ["M10"]                       # a backslash is no escape sign
 
 
 def test_replay_gaps_and_bounds(spark):
