@@ -91,7 +91,8 @@ def test_search_rules(spark):
         "meal_id string, meal_name string, category string")
     catalog = spark.createDataFrame([("M70", 100, 4.0), ("M7", 1, 3.0), ("M8", 5, None)],
                                     "meal_id string, rating_count bigint, avg_rating double")
-    queries = spark.createDataFrame([("m7",), ("PAD THAI",), ("50%",), ("_",), ("  ",), ("caesar",), (r"p\r",)], "query string")
+    queries = spark.createDataFrame([("m7",), ("PAD THAI",), ("50%",), ("_",), ("  ",), ("caesar",),
+                                     (r"p\r",)], "query string")
     got = {}
     for r in sv.search_meals(meals, catalog, queries).collect():
         got.setdefault(r["query"], []).append((r["rank_no"], r["meal_id"]))
