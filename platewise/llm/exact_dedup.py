@@ -236,12 +236,22 @@ def find_copies(docs: DataFrame) -> DataFrame:
 
 
 def drop_copies(docs: DataFrame) -> DataFrame:
-    """The documents of ``docs``, all columns, without those whose text a smaller id has."""
-    gone = stored(find_copies(docs).filter(~F.col("kept")).select("doc_id", "text_sha256").distinct(), "copies")
+    """One document of ``docs`` for each text, all columns: the one with the smallest id.
+
+    Of several rows with this id and text one stays, chosen by a hash of the row.
+    """
+    copies = stored(find_copies(docs).filter("group_size > 1").groupBy("doc_id", "text_sha256")
+                    .agg(F.first("kept").alias("kept"), F.count(F.lit(1)).alias("n")).filter("NOT kept OR n > 1"),
+                    "copies")
+    # Most tables have no such rows; an empty table of them spares a second look at the texts.
+    repeated = stored(copies.filter("kept"), "repeated-rows")
     rows = docs.select("doc_id", normal_digest(F.col("text")).alias("digest"),
                        F.struct(*[docs[c] for c in docs.columns]).alias("row"))
-    same = rows["doc_id"].eqNullSafe(gone["doc_id"]) & (rows["digest"] == gone["text_sha256"])
-    return rows.join(gone, same, "left_anti").select(*[F.col("row")[c].alias(c) for c in docs.columns])
+    same = lambda other: rows["doc_id"].eqNullSafe(other["doc_id"]) & (rows["digest"] == other["text_sha256"])
+    chosen = (rows.join(repeated, same(repeated), "left_semi").groupBy("doc_id", "digest")
+              .agg(F.min_by("row", F.xxhash64(F.col("row").cast("string"))).alias("row")))
+    return (rows.join(copies, same(copies), "left_anti").select("row").union(chosen.select("row"))
+            .select(*[F.col("row")[c].alias(c) for c in docs.columns]))
 
 
 def document_copies(spark: SparkSession, root: str) -> DataFrame:

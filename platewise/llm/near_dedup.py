@@ -18,7 +18,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from platewise.llm.exact_dedup import normal_digest, with_first_id
@@ -66,12 +66,13 @@ def shingles(words: Words, size: int = SHINGLE_WORDS) -> tuple[np.ndarray, np.nd
 
 
 def signatures(docs: DataFrame, trees: int, length: int) -> DataFrame:
-    """(doc_id, digest, words, prefixes) for (doc_id, digest, text): one prefix per tree.
+    """Replace ``text`` by ``words``, its number of words, and ``prefixes``, one for each tree.
 
     A prefix is the hash of its minimal hashes and the tree's number. Texts without words have
     no prefixes.
     """
     factors = mix(np.arange(1, trees * length + 1, dtype=np.uint64)) | np.uint64(1)
+    names = [c for c in docs.columns if c != "text"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -90,11 +91,12 @@ def signatures(docs: DataFrame, trees: int, length: int) -> DataFrame:
                 ends[present + 1] = trees
                 keys = pa.ListArray.from_arrays(pa.array(np.cumsum(ends, dtype=np.int32)),
                                                 pa.array(prefixes.ravel().view(np.int64)))
-                yield pa.RecordBatch.from_arrays([part.column("doc_id"), part.column("digest"),
+                yield pa.RecordBatch.from_arrays([*(part.column(c) for c in names),
                                                   pa.array(words.counts.astype(np.int64)), keys],
-                                                 ["doc_id", "digest", "words", "prefixes"])
+                                                 [*names, "words", "prefixes"])
 
-    return for_texts(docs).mapInArrow(run, "doc_id long, digest string, words long, prefixes array<long>")
+    kinds = ", ".join(f"{c} {docs.schema[c].dataType.simpleString()}" for c in names)
+    return for_texts(docs).mapInArrow(run, f"{kinds}, words long, prefixes array<long>")
 
 
 def candidate_families(signed: DataFrame) -> DataFrame:
@@ -166,7 +168,7 @@ def compare(members: DataFrame, similarity: float = SIMILARITY, block: int = BLO
     ``links`` counts the similar documents met in one task and ``nearest`` is the smallest id
     that they connect the document to; a document of a large family has a row per task.
     Small families share tasks. A family above ``block`` shingles is dealt into parts, and each
-    task compares two of them.
+    task compares two of them. Repeated rows are compared once.
     """
     weights = members.groupBy("family").agg(F.sum("words").alias("n"))
     weights = stored(weights.withColumn("parts", F.ceil(F.col("n") / F.lit(block)).cast("int")), "families")
@@ -177,7 +179,7 @@ def compare(members: DataFrame, similarity: float = SIMILARITY, block: int = BLO
              .otherwise(F.transform(F.sequence(F.lit(0), F.col("parts") - 1), lambda other: F.struct(
                  F.col("family").alias("task"), F.least(other, "part").alias("a"),
                  F.greatest(other, "part").alias("b"))))
-    sets = shingle_sets(members.select("doc_id", "family", "text")).join(weights.select("family", "parts"), "family")
+    sets = shingle_sets(members.select("doc_id", "family", "text")).distinct().join(weights.select("family", "parts"), "family")
     dealt = sets.withColumn("part", part).withColumn("task", F.explode(tasks)).select("task.*", "doc_id", "part", "shingles")
 
     def run(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
@@ -209,21 +211,22 @@ def join_similar(docs: DataFrame, similarity: float = SIMILARITY, trees: int = T
 
     Returns a row per document: doc_id, text_id (the smallest id with an equal text), class_id
     (the smallest id of all texts that links connect) and links, the number of other texts whose
-    sets of five-word shingles have a Jaccard similarity of ``similarity`` or more with its own.
+    sets of five-word shingles have a Jaccard similarity of ``similarity`` or more with its own;
+    and text_key, a hash of the text as it stands.
 
     Texts are equal if they are after each run of white space became one space; a null is an
     empty text. Texts without words link to nothing. Rows without an id get no class unless an
     equal text has one. Rows that share an id share its class.
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), normal_digest(F.col("text")).alias("digest"),
-                        F.coalesce("text", F.lit("")).alias("text"))
+                        _text_key().alias("text_key"), F.coalesce("text", F.lit("")).alias("text"))
     signed = stored(signatures(texts, trees, prefix_length(similarity, trees, recall)), "signatures")
-    copies = stored(with_first_id(signed.select("doc_id", "digest"))
-                    .select("doc_id", F.col("first_id").alias("text_id")), "texts")
+    copies = stored(with_first_id(signed.select("doc_id", "digest", "text_key"))
+                    .select("doc_id", "text_key", F.col("first_id").alias("text_id")), "texts")
     unique = copies.filter("doc_id = text_id").select("doc_id").distinct()
     families = candidate_families(signed.join(unique, "doc_id", "left_semi"))
     members = (signed.select("doc_id", "words").join(families, signed["doc_id"] == families["node"])
-               .select("doc_id", "words", F.col("component").alias("family")))
+               .groupBy("doc_id", F.col("component").alias("family")).agg(F.max("words").alias("words")))
     members = stored(members, "family-members")
     found = stored(compare(texts.select("doc_id", "text").join(members, "doc_id"), similarity), "links")
     links = found.groupBy("doc_id").agg(F.sum("links").alias("links"))
@@ -231,18 +234,34 @@ def join_similar(docs: DataFrame, similarity: float = SIMILARITY, trees: int = T
     return (copies.join(links.withColumnRenamed("doc_id", "text_id"), "text_id", "left")
             .join(classes.withColumnRenamed("node", "text_id"), "text_id", "left")
             .select("doc_id", "text_id", F.coalesce("component", "text_id").alias("class_id"),
-                    F.coalesce("links", F.lit(0)).alias("links")))
+                    F.coalesce("links", F.lit(0)).alias("links"), "text_key"))
+
+
+def _text_key() -> Column:
+    return F.xxhash64(F.coalesce("text", F.lit("")))
 
 
 def drop_similar(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
-    """The documents of ``docs``, all columns, with only the smallest id of each class."""
-    gone = stored(join_similar(docs, similarity).filter(~F.col("doc_id").eqNullSafe(F.col("class_id")))
-                  .select("doc_id").distinct(), "near-copies")
-    rows = docs.select("doc_id", F.struct(*[docs[c] for c in docs.columns]).alias("row"))
-    return (rows.join(gone, rows["doc_id"].eqNullSafe(gone["doc_id"]), "left_anti")
+    """The documents of ``docs``, all columns, with only the smallest id of each class.
+
+    Where an id stands on different texts, the class may be that of only one of them; such rows
+    go only if a smaller id has an equal text. Rows without an id go only if a row with an id
+    has an equal text. Repeated rows stay or go together.
+    """
+    found = stored(join_similar(docs, similarity).filter(~F.col("doc_id").eqNullSafe(F.col("class_id")))
+                   .select("doc_id", "text_key", "text_id").distinct(), "near-copies")
+    unclear = (found.filter("doc_id = text_id").groupBy("doc_id")
+               .agg(F.min("text_key").alias("a"), F.max("text_key").alias("b")).filter("a <> b")
+               .select(F.col("doc_id").alias("text_id")))
+    equal = F.coalesce(F.col("doc_id") != F.col("text_id"), F.lit(True))
+    gone = found.filter(equal).union(found.filter(~equal).join(unclear, "text_id", "left_anti").select(found.columns))
+    gone = stored(gone.select("doc_id", "text_key"), "near-copies")
+    rows = docs.select("doc_id", _text_key().alias("text_key"), F.struct(*[docs[c] for c in docs.columns]).alias("row"))
+    same = rows["doc_id"].eqNullSafe(gone["doc_id"]) & (rows["text_key"] == gone["text_key"])
+    return (rows.join(gone, same, "left_anti")
             .select(*[F.col("row")[c].alias(c) for c in docs.columns]))
 
 
 def document_links(spark: SparkSession, root: str) -> DataFrame:
     """The near-duplicate class of every document and its number of similar texts."""
-    return join_similar(read_table(spark, root, "documents"))
+    return join_similar(read_table(spark, root, "documents")).drop("text_key")

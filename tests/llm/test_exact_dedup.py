@@ -55,3 +55,11 @@ def test_odd_rows(spark):
     kept = dedup.drop_copies(docs)
     assert kept.columns == docs.columns
     assert {(r["doc_id"], r["text"]) for r in kept.collect()} == {(2, "a b"), (None, "alone"), (4, None), (2**62, "big")}
+
+
+def test_one_of_repeated_rows_stays(spark):
+    rows = [(1, "same", "en", "", 0), (1, "same", "en", "", 0), (1, "same", "de", "", 0), (1, "other", "", "", 0),
+            (2, "same", "", "", 0), (None, "alone", "", "", 0), (None, "alone", "", "", 0), (3, "once", "", "", 0)]
+    docs = frame(spark, rows).withColumn("tags", F.create_map(F.lit("a"), F.lit(1)))
+    kept = sorted((r["doc_id"] or 0, r["text"]) for r in dedup.drop_copies(docs).collect())
+    assert kept == [(0, "alone"), (1, "other"), (1, "same"), (3, "once")]

@@ -90,3 +90,15 @@ def test_odd_rows(spark):
     kept = near_dedup.drop_similar(docs)
     assert kept.columns == docs.columns and {r["doc_id"] for r in kept.collect()} == {3, 4, 7}
     assert stored(kept, "kept").count() == 3
+
+
+def test_missing_and_shared_ids(spark):
+    """Texts that only share a missing or repeated id with a near copy are not lost."""
+    first = " ".join(f"v{i}" for i in range(100))
+    near, other = first.replace("v50 ", "changed "), " ".join(f"u{i}" for i in range(80))
+    rows = [(1, first, "", "", 0), (2, near, "", "", 0), (5, near + " end", "", "", 0), (5, other, "", "", 0),
+            (None, first, "", "", 0), (None, "a text of its own", "", "", 0)] + [(1, first, "", "", 0)] * 50
+    kept = {(r["doc_id"], r["text"]) for r in near_dedup.drop_similar(frame(spark, rows)).collect()}
+    assert kept == {(1, first), (5, near + " end"), (5, other), (None, "a text of its own")}
+    links = {r["doc_id"]: r["links"] for r in near_dedup.join_similar(frame(spark, rows)).collect() if r["doc_id"] in (1, 2)}
+    assert links == {1: 2, 2: 2}
