@@ -204,3 +204,21 @@ def test_inputs_of_a_lagging_partition_count(spark):
     hot_windows.start_arrival_windows(stream_topic_files(spark, topic, 1), NOW, windows, None, f"{root}/ckpt",
                                       "60 seconds", "60 seconds").awaitTermination()
     assert {(r["review_count"], r["avg_rating"]) for r in windows.read().collect()} == {(2, 4.0), (3, 2.0)}
+
+
+def test_event_time_windows_drop_only_what_the_watermark_has_passed(spark):
+    topic, root = tempfile.mkdtemp(prefix="topic-"), tempfile.mkdtemp(prefix="store-")
+    t0 = 1700000000
+
+    def mk(off, rating, secs):
+        return _msg(0, off, off, meal_id="A", rating=rating, event_time=t0 + secs)
+    # A watermark drops events from the second batch after the one that moved it. The last file
+    # brings one event 100 seconds late and one that is within the ten seconds allowed.
+    _land(spark, topic, [[mk(0, 5, 0), mk(1, 3, 1)], [mk(2, 4, 100)], [mk(3, 4, 100)], [mk(4, 1, 0), mk(5, 2, 95)]])
+    windows = hot_windows.window_store(spark, f"{root}/windows")
+    windows.initialize(hot_windows.empty_window_table(spark), "bigint")
+    stats = hot_windows.event_time_window_stats(stream_topic_files(spark, topic, 1), NOW, "2 seconds", "1 second")
+    hot_windows.start_window_stats(stats, windows, None, f"{root}/ckpt").awaitTermination()
+    got = {int(r["window_start"].replace(tzinfo=dt.timezone.utc).timestamp()) - t0: (r["review_count"], r["avg_rating"])
+           for r in windows.read().collect()}
+    assert got == {-1: (1, 5.0), 0: (2, 4.0), 1: (1, 3.0), 94: (1, 2.0), 95: (1, 2.0), 99: (2, 4.0), 100: (2, 4.0)}
