@@ -1,8 +1,8 @@
 """Quality rules for documents, the chief of them on lines that many documents share.
 
 Menus, notices and other boilerplate come back on document after document of a host. Lines are
-normalised and hashed, the distinct documents that hold a line are counted per host, lines
-above the limit are removed, and a document that loses more than half its words is rejected.
+normalised and hashed, the distinct documents that hold a line are counted per host, lines that
+too large a part of the host's documents hold are removed, and a document that loses more than half its words is rejected.
 Identical texts count as one document, and the first document that holds a line keeps it, so
 text that was merely copied often never vanishes altogether. Plain rules on length and repetition come first.
 """
@@ -22,8 +22,10 @@ from platewise.sources.tables import read_table
 
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
-# A line that more distinct documents of one host hold is boilerplate.
-MAX_DOCUMENTS_PER_LINE = 100
+# A line is boilerplate if more than this part of the distinct texts of a host hold it,
+MAX_LINE_SHARE = 0.05
+# and more than this number of them, as a few texts say little about a host.
+MIN_DOCUMENTS_PER_LINE = 5
 # A document is depleted when removed lines held more than this part of its words.
 MAX_REMOVED = 0.5
 _SYMBOLS = np.zeros(256, dtype=np.int64)
@@ -80,8 +82,10 @@ def _repeated_words(words, counts: np.ndarray) -> np.ndarray:
     return np.bincount(words.rows[hit[:n]], minlength=len(counts))
 
 
-def frequent_lines(docs: DataFrame, limit: int = MAX_DOCUMENTS_PER_LINE) -> tuple[DataFrame, DataFrame]:
-    """The lines of all documents, and those that more than ``limit`` distinct texts hold.
+def frequent_lines(docs: DataFrame, limit: int = MIN_DOCUMENTS_PER_LINE,
+                   max_share: float = MAX_LINE_SHARE) -> tuple[DataFrame, DataFrame]:
+    """The lines of all documents, and those that more than ``limit`` distinct texts of a host
+    and more than ``max_share`` of them hold. A share gives hosts of any size the same verdict.
 
     ``docs`` has doc_id, host and text. The first table has a row per line with a word:
     doc_id, host, text_key, line, words. The second has host, line, documents and first_text,
@@ -98,6 +102,10 @@ def frequent_lines(docs: DataFrame, limit: int = MAX_DOCUMENTS_PER_LINE) -> tupl
                 .agg(F.count_distinct("text_key").alias("documents"),
                      F.min(F.struct("doc_id", "text_key"))["text_key"].alias("first_text"))
                 .filter(F.col("documents") > limit))
+    texts = stored(docs.groupBy(F.col("host").alias("of")).agg(F.count_distinct(F.xxhash64(text)).alias("texts")),
+                   "host-texts")
+    frequent = (frequent.join(texts, F.col("host").eqNullSafe(F.col("of")))
+                .filter(F.col("documents") > max_share * F.col("texts")).drop("of", "texts"))
     # Few lines are this frequent. Stored, their size is known, and Spark sends them to the
     # documents' lines instead of shuffling those, if they are small enough.
     return lines, stored(frequent, "frequent-lines")
@@ -132,11 +140,11 @@ def judge(docs: DataFrame, lines: DataFrame, frequent: DataFrame, max_removed: f
             .withColumn("kept", ~F.col("base_failed") & (F.col("removed_share") <= max_removed)))
 
 
-def clean_documents(docs: DataFrame, host: str = "source", limit: int = MAX_DOCUMENTS_PER_LINE,
-                    max_removed: float = MAX_REMOVED) -> DataFrame:
+def clean_documents(docs: DataFrame, host: str = "source", limit: int = MIN_DOCUMENTS_PER_LINE,
+                    max_removed: float = MAX_REMOVED, max_share: float = MAX_LINE_SHARE) -> DataFrame:
     """The documents that pass, without the lines above the limit, in the columns of ``docs``."""
     named = docs.select("doc_id", F.col(host).alias("host"), "text")
-    lines, frequent = frequent_lines(named, limit)
+    lines, frequent = frequent_lines(named, limit, max_share)
     passed = judge(named, lines, frequent, max_removed).filter("kept").select("doc_id", "text_key").distinct()
     gone = (lines.join(frequent, lines["host"].eqNullSafe(frequent["host"]) & (lines["line"] == frequent["line"]))
             .filter(F.col("first_text") != F.col("text_key"))

@@ -37,6 +37,21 @@ def test_frequent_lines_go_and_depleted_documents_with_them(spark):
     assert got[0].startswith(menu) and got[3] == own(3, 100) and got[20].startswith(menu)
 
 
+def test_line_limit_is_a_share_of_the_host(spark):
+    own = lambda n: " ".join(f"w{n}x{i}" for i in range(60))
+    rows = []
+    for host, size in (("small", 90), ("large", 900)):
+        for i in range(size):
+            some = "\nsaid by few" if i % 30 == 1 else ""
+            rows.append((len(rows), f"Home News About\n{own(len(rows))}{some}", "", host, 0))
+    got = quality.clean_documents(frame(spark, rows)).collect()
+    for host, size in (("small", 90), ("large", 900)):
+        texts = [r["text"] for r in got if r["source"] == host]
+        assert len(texts) == size
+        assert sum("Home" in x for x in texts) == 1
+        assert sum("said by few" in x for x in texts) == size // 30
+
+
 def test_empty_table_and_clashing_columns(spark):
     assert quality.clean_documents(spark.createDataFrame([], COLUMNS)).count() == 0
     docs = frame(spark, corpus(3, 60)).selectExpr("*", "1 AS kept", "2 AS text_key", "3 AS `row`", "4 AS host", "5 AS gone")
