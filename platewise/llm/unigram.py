@@ -21,7 +21,7 @@ from platewise.llm.words import slices
 from platewise.sources.tables import read_table
 
 MODEL_FILE = "piece_bpe_32k.model"
-# White space is written as this mark, which opens a word; texts begin with it.
+# A space is written as this mark; a run of marks opens a word, and texts begin with one.
 MARK = "▁"
 # An unknown character scores this much below the lowest piece.
 UNKNOWN_PENALTY = 10.0
@@ -42,6 +42,10 @@ def read_pieces(data: bytes) -> tuple[list[tuple[str, float]], bool]:
 class TokenCounter:
     """Counts the pieces of the best segmentation, word by word.
 
+    A word is a run of marks with the characters up to the next mark, so pieces of several marks,
+    as in indented text, find their place. If a piece could cross from one word to the next,
+    texts are not divided.
+
     Between segmentations of equal score the one whose last piece began first wins, at every
     position, as a left-to-right search that only accepts higher scores has it. Unknown
     characters count as their UTF-8 bytes if the vocabulary has ``byte_pieces``, and else a run of
@@ -57,8 +61,13 @@ class TokenCounter:
         self.matches.make_automaton()
         # With byte pieces, a line feed that no piece holds divides words like white space does.
         alone = byte_pieces and not any("\n" in piece for piece, _ in pieces)
-        self.split = re.compile(rf"[ {MARK}][^ {MARK}\n]*|[^ {MARK}\n]+|\n" if alone else
-                                rf"[ {MARK}][^ {MARK}]*").findall
+        # Without byte pieces, an unknown mark would join the unknown characters around it.
+        whole = any(MARK in piece.lstrip(MARK) for piece, _ in pieces) or \
+            not (byte_pieces or any(piece == MARK for piece, _ in pieces))
+        self.split = re.compile(r"(?s:.+)" if whole else
+                                rf"[ {MARK}]+[^ {MARK}\n]*|[^ {MARK}\n]+|\n" if alone else
+                                rf"[ {MARK}]+[^ {MARK}]*").findall
+        self.cache_words = 0 if whole else CACHE_WORDS
         self.known: dict[str, int] = {}
 
     def count_word(self, word: str) -> int:
@@ -86,7 +95,7 @@ class TokenCounter:
 
     def count(self, texts: list[str]) -> list[int]:
         """Number of tokens of each text; an empty text has none."""
-        if len(self.known) > CACHE_WORDS:
+        if len(self.known) > self.cache_words:
             self.known.clear()
         parts = [self.split(text if text[0] in (" ", MARK) else " " + text) if text else [] for text in texts]
         for word in set(chain.from_iterable(parts)).difference(self.known):

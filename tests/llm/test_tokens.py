@@ -5,6 +5,7 @@ import os
 import random
 
 import numpy as np
+import pytest
 import tiktoken
 from tokenizers import Tokenizer, models, pre_tokenizers
 
@@ -50,19 +51,24 @@ def test_counts_equal_the_tokenizer_library(spark, tmp_path):
     pieces, has_bytes = unigram.read_pieces(model)
     vocabulary = [("<unk>", 0.0)] + [(f"<0x{i:02X}>", 0.0) for i in range(256)] + pieces
     other = Tokenizer(models.Unigram(vocabulary, unk_id=0, byte_fallback=has_bytes))
-    other.pre_tokenizer = pre_tokenizers.Metaspace(prepend_scheme="always", split=True)
+    other.pre_tokenizer = pre_tokenizers.Metaspace(prepend_scheme="always", split=False)
     rows = corpus(10, 100) + [(90000 + i, t, "", "", 0) for i, t in enumerate(strange_texts(3, 500))]
+    spaced = ["x" + " " * 16 + "y", "a   b", "def f():\n    if x:\n        return  1   ", " " * 40, "   a", "a \n  \n b"]
+    rows += [(95000 + i, t, "", "", 0) for i, t in enumerate(spaced)]
     want = {r[0]: len(other.encode(r[1] or "", add_special_tokens=False).ids) for r in rows}
     assert dict(map(tuple, unigram.document_token_counts(spark, saved(spark, rows, tmp_path)).collect())) == want
 
 
-def test_ties_and_unknown_runs_without_byte_pieces():
+@pytest.mark.parametrize("crossing", [False, True])
+@pytest.mark.parametrize("mark_known", [False, True])
+def test_ties_and_unknown_runs_without_byte_pieces(crossing, mark_known):
     rng = random.Random(4)
-    pieces = [(p, float(-rng.randrange(3))) for p in {"".join(rng.choice("ab▁") for _ in range(rng.randrange(1, 5)))
-                                                     for _ in range(40)} if "▁" not in p[1:]]
+    drawn = {"".join(rng.choice("ab▁") for _ in range(rng.randrange(1, 5))) for _ in range(40)} - {"▁"}
+    pieces = [(p, float(-rng.randrange(3))) for p in sorted(drawn) if crossing or "▁" not in p.lstrip("▁")]
+    pieces += [("▁", -1.0)] * mark_known
     other = Tokenizer(models.Unigram([("<unk>", 0.0)] + pieces, unk_id=0, byte_fallback=False))
-    other.pre_tokenizer = pre_tokenizers.Metaspace(prepend_scheme="always", split=True)
-    texts = ["".join(rng.choice("aabb xy\n") for _ in range(rng.randrange(1, 30))) for _ in range(500)]
+    other.pre_tokenizer = pre_tokenizers.Metaspace(prepend_scheme="always", split=False)
+    texts = ["".join(rng.choice("aabb  xy\n") for _ in range(rng.randrange(1, 30))) for _ in range(500)]
     assert unigram.TokenCounter(pieces, False).count(texts) == [len(other.encode(t).ids) for t in texts]
 
 
