@@ -8,12 +8,14 @@ then put in reply order, each with its own words only.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from platewise.llm.storage import stored
 from platewise.operators.numbering import number_rows
 
+# Passages are matched in chunks of so many rows.
+CHUNK_ROWS = 10_000
 _QUOTE = r"^((?:[ \t]*>)+)"
 
 
@@ -52,22 +54,43 @@ def passages(messages: DataFrame) -> DataFrame:
                     F.length("paragraph").alias("size")))
 
 
+def last_writers(found: DataFrame) -> DataFrame:
+    """The quotes among ``passages``, each with ``writer``: the latest message that wrote the passage before.
+
+    ``writer`` is (sent, message_id), or null if nobody did. Rows without a date or an id have no
+    place in the order. Sorted rows are dealt out in chunks, and each chunk takes over the last writer
+    of the chunks before, so a passage that very many messages repeat is no burden to a single task.
+    """
+    writes = F.col("level") == 0
+    dated = found.filter(F.col("sent").isNotNull() & F.col("message_id").isNotNull())
+    # At one time quotes come before writers, which are then not earlier.
+    rows = stored(number_rows(dated, [F.col("scope"), F.col("passage"), F.col("sent"), writes, F.col("message_id")],
+                              "place", spread_ties=True)
+                  .withColumn("chunk", F.floor(F.col("place") / CHUNK_ROWS))
+                  .withColumn("written", F.when(writes, F.struct("sent", "message_id"))), "written-passages")
+    in_chunk = Window.partitionBy("scope", "passage", "chunk").orderBy("place")
+    before = Window.partitionBy("scope", "passage").orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
+    carried = stored(rows.groupBy("scope", "passage", "chunk").agg(F.max("written").alias("written"))
+                     .withColumn("carried", F.max("written").over(before)).filter("carried IS NOT NULL")
+                     .select(F.col("scope").alias("of"), F.col("passage").alias("known"), F.col("chunk").alias("into"),
+                             "carried"), "carried-writers")
+    quoted = rows.withColumn("last", F.max("written").over(in_chunk)).filter(~writes)
+    same = F.col("scope").eqNullSafe(F.col("of")) & (F.col("passage") == F.col("known")) & (F.col("chunk") == F.col("into"))
+    return (quoted.join(carried, same, "left")
+            .select("scope", "message_id", "sent", "level", "passage", "size",
+                    F.coalesce("last", "carried").alias("writer")))
+
+
 def link_replies(messages: DataFrame) -> DataFrame:
     """(message_id, parent_id) for each message that quotes an earlier one of its scope.
 
-    A passage belongs to the first message that wrote it. Of several messages quoted, the one
-    with the lowest quote level is answered, then the one with the longest passage, then the latest.
-    A passage that very many messages repeat is one row per task before it is shuffled.
+    A quoted passage belongs to the latest earlier message that wrote it. Of several messages quoted,
+    the one with the lowest quote level is answered, then the one with the longest passage, then the latest.
     """
-    found = stored(passages(messages), "passages")
-    written = (found.filter("level = 0").groupBy("scope", "passage")
-               .agg(F.min(F.struct("sent", "message_id")).alias("first")))
-    quoted = found.filter("level > 0")
-    same = quoted["scope"].eqNullSafe(written["scope"]) & (quoted["passage"] == written["passage"])
-    return (quoted.join(written, same)
-            .filter((F.col("first.sent") < F.col("sent")) & (F.col("first.message_id") != F.col("message_id")))
+    return (last_writers(stored(passages(messages), "passages"))
+            .filter(F.col("writer.message_id") != F.col("message_id"))
             .groupBy("message_id")
-            .agg(F.max(F.struct(-F.col("level"), "size", "first.sent", "first.message_id"))["message_id"]
+            .agg(F.max(F.struct(-F.col("level"), "size", "writer.sent", "writer.message_id"))["message_id"]
                  .alias("parent_id")))
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import pytest
+
 from platewise.llm import quotes
 
 MESSAGES = "scope string, message_id string, sent long, role string, text string"
@@ -33,6 +35,24 @@ def test_long_chain(spark):
         {(f"m{i:03}", i, i, "m000") for i in range(70)}
 
 
+@pytest.mark.parametrize("chunk", [2, 10_000])
+def test_repeated_passage_belongs_to_its_latest_writer(spark, monkeypatch, chunk):
+    monkeypatch.setattr(quotes, "CHUNK_ROWS", chunk)
+    rows = [("l", "undated", None, "user", "Yes, please.")]
+    for n in range(0, 40, 4):
+        rows += [("l", f"m{n:02}", n, "user", f"Tea number {n}?"),
+                 ("l", f"m{n + 1:02}", n + 1, "user", f"Yes, please.\n> Tea number {n}?"),
+                 ("l", f"m{n + 2:02}", n + 2, "user", "Here it is.\n> Yes, please."),
+                 ("l", f"m{n + 3:02}", n + 2, "user", "Coming.\n> Yes, please.")]
+    got = {r["message_id"]: (r["parent_id"], r["thread_id"], r["depth"], r["turn"])
+           for r in quotes.build_conversations(spark.createDataFrame(rows, MESSAGES)).collect()}
+    assert got.pop("undated") == (None, "undated", 0, 0)
+    for n in range(0, 40, 4):
+        first, second = f"m{n:02}", f"m{n + 1:02}"
+        assert [got[f"m{n + i:02}"] for i in range(4)] == \
+            [(None, first, 0, 0), (first, first, 1, 1), (second, first, 2, 2), (second, first, 2, 3)]
+
+
 def test_odd_rows(spark):
     assert quotes.build_conversations(spark.createDataFrame([], MESSAGES)).count() == 0
     rows = [(None, "a", 1, None, None), (None, "b", 2, "user", "hello there"), (None, "c", None, "user", "> hello there"),
