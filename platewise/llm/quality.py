@@ -3,8 +3,9 @@
 Menus, notices and other boilerplate come back on document after document of a host. Lines are
 normalised and hashed, the distinct documents that hold a line are counted per host, lines that
 too large a part of the host's documents hold are removed, and a document that loses more than half its words is rejected.
-Identical texts count as one document, and the first document that holds a line keeps it, so
-text that was merely copied often never vanishes altogether. Plain rules on length and repetition come first.
+Identical texts count as one document. Plain rules on length and repetition come first, and the first
+document that passes them and holds a frequent line is kept whole, so text that was merely copied
+often never vanishes altogether.
 """
 
 from __future__ import annotations
@@ -82,86 +83,96 @@ def _repeated_words(words, counts: np.ndarray) -> np.ndarray:
     return np.bincount(words.rows[hit[:n]], minlength=len(counts))
 
 
-def frequent_lines(docs: DataFrame, limit: int = MIN_DOCUMENTS_PER_LINE,
-                   max_share: float = MAX_LINE_SHARE) -> tuple[DataFrame, DataFrame]:
-    """The lines of all documents, and those that more than ``limit`` distinct texts of a host
-    and more than ``max_share`` of them hold. A share gives hosts of any size the same verdict.
+def text_figures(docs: DataFrame) -> DataFrame:
+    """Word figures of each document of (doc_id, host, text), and whether it fails the base rules."""
+    text = F.coalesce(F.col("text"), F.lit(""))
+    kind = lambda name: docs.schema[name].dataType.simpleString()
+    failed = (F.col("n_words") < MIN_WORDS) | \
+             (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
+    return (for_texts(docs).select("doc_id", "host", F.xxhash64(text).alias("text_key"),
+                                   _repeated_lines(text).alias("n_dup_lines"), text.alias("text"))
+            .mapInArrow(_count, f"doc_id {kind('doc_id')}, host {kind('host')}, text_key long, n_dup_lines long, "
+                                "n_words long, word_chars long, n_symbols long, n_repeat_words long")
+            .withColumn("base_failed", failed))
+
+
+def frequent_lines(docs: DataFrame, figures: DataFrame, limit: int = MIN_DOCUMENTS_PER_LINE,
+                   max_share: float = MAX_LINE_SHARE) -> DataFrame:
+    """(doc_id, host, text_key, hits): the frequent lines of each document that has any.
 
-    ``docs`` has doc_id, host and text. The first table has a row per line with a word:
-    doc_id, host, text_key, line, words. The second has host, line, documents and first_text,
-    the key of the text that keeps the line. Counts are combined before the shuffle, so a line
-    on every document is no burden to a single task.
+    A line is frequent if more than ``limit`` distinct texts of a host and more than ``max_share``
+    of them hold it. A share gives hosts of any size the same verdict. Hits are structs of at (the
+    place in the text), line and words. Counts are combined before the shuffle, so a line on
+    every document is no burden to a single task.
     """
     text = F.coalesce(F.col("text"), F.lit(""))
     words = lambda x: F.regexp_count(x, F.lit(r"[^\x20\x09-\x0D]+"))
     lines = (docs.select("doc_id", "host", F.xxhash64(text).alias("text_key"),
-                         F.explode(F.transform(_lines(text), lambda x: F.struct(
-                             _line_hash(x).alias("line"), words(x).alias("words")))).alias("x"))
-             .select("doc_id", "host", "text_key", "x.line", "x.words").filter("words > 0"))
-    frequent = (lines.groupBy("host", "line")
-                .agg(F.count_distinct("text_key").alias("documents"),
-                     F.min(F.struct("doc_id", "text_key"))["text_key"].alias("first_text"))
-                .filter(F.col("documents") > limit))
-    texts = stored(docs.groupBy(F.col("host").alias("of")).agg(F.count_distinct(F.xxhash64(text)).alias("texts")),
+                         F.posexplode(F.transform(_lines(text), lambda x: F.struct(
+                             _line_hash(x).alias("line"), words(x).alias("words")))).alias("at", "x"))
+             .select("doc_id", "host", "text_key", "at", "x.line", "x.words").filter("words > 0"))
+    texts = stored(figures.groupBy(F.col("host").alias("of")).agg(F.count_distinct("text_key").alias("texts")),
                    "host-texts")
-    frequent = (frequent.join(texts, F.col("host").eqNullSafe(F.col("of")))
-                .filter(F.col("documents") > max_share * F.col("texts")).drop("of", "texts"))
     # Few lines are this frequent. Stored, their size is known, and Spark sends them to the
     # documents' lines instead of shuffling those, if they are small enough.
-    return lines, stored(frequent, "frequent-lines")
+    frequent = stored(lines.groupBy("host", "line").agg(F.count_distinct("text_key").alias("documents"))
+                      .filter(F.col("documents") > limit)
+                      .join(texts, F.col("host").eqNullSafe(F.col("of")))
+                      .filter(F.col("documents") > max_share * F.col("texts"))
+                      .select("of", F.col("line").alias("known")), "frequent-lines")
+    return (lines.join(frequent, F.col("host").eqNullSafe(F.col("of")) & (F.col("line") == F.col("known")))
+            .groupBy("doc_id", "host", "text_key").agg(F.collect_set(F.struct("at", "line", "words")).alias("hits")))
 
 
-def judge(docs: DataFrame, lines: DataFrame, frequent: DataFrame, max_removed: float = MAX_REMOVED) -> DataFrame:
+def _same(x: DataFrame, y: DataFrame) -> Column:
+    """Whether two rows are of one document."""
+    return x["doc_id"].eqNullSafe(y["doc_id"]) & x["host"].eqNullSafe(y["host"]) & (x["text_key"] == y["text_key"])
+
+
+def judge(docs: DataFrame, limit: int = MIN_DOCUMENTS_PER_LINE, max_removed: float = MAX_REMOVED,
+          max_share: float = MAX_LINE_SHARE) -> DataFrame:
     """Figures and verdict for each document of (doc_id, host, text).
 
-    ``lines`` and ``frequent`` are those of ``frequent_lines``. Returns doc_id, text_key,
-    n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words, removed_share (part of its
-    words in lines above the limit), base_failed and kept. A null text is empty and fails the
-    base rules, a null host is a host of its own. Repeated rows get equal verdicts.
+    Returns doc_id, host, text_key, n_dup_lines, n_words, word_chars, n_symbols, n_repeat_words,
+    base_failed, gone (the hashes of its removed lines, or null), removed_share (part of its words in
+    them) and kept. The first text of a host that passes the base rules and has a frequent line loses
+    no lines at all, so it cannot be depleted and the line stays in the corpus. A null text is empty and
+    fails the base rules, a null host is a host of its own. Repeated rows get equal verdicts.
     """
-    text = F.coalesce(F.col("text"), F.lit(""))
-    counted = (for_texts(docs).select("doc_id", F.xxhash64(text).alias("text_key"), _repeated_lines(text).alias("n_dup_lines"),
-                           text.alias("text"))
-               .mapInArrow(_count, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, text_key long, "
-                                   "n_dup_lines long, n_words long, word_chars long, n_symbols long, "
-                                   "n_repeat_words long"))
-    gone = F.coalesce(frequent["first_text"] != lines["text_key"], F.lit(False))
-    shares = (lines.join(frequent, lines["host"].eqNullSafe(frequent["host"]) & (lines["line"] == frequent["line"]),
-                         "left")
-              .groupBy("doc_id", "text_key")
-              .agg((F.sum(F.when(gone, F.col("words")).otherwise(0)) / F.sum("words")).alias("removed_share")))
-    same = counted["doc_id"].eqNullSafe(shares["doc_id"]) & (counted["text_key"] == shares["text_key"])
-    failed = (F.col("n_words") < MIN_WORDS) | \
-             (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
-    return (counted.join(shares, same, "left")
-            .select(counted["doc_id"], counted["text_key"], "n_words", "word_chars", "n_symbols", "n_dup_lines",
-                    "n_repeat_words", F.coalesce("removed_share", F.lit(0.0)).alias("removed_share"),
-                    failed.alias("base_failed"))
-            .withColumn("kept", ~F.col("base_failed") & (F.col("removed_share") <= max_removed)))
+    figures = stored(text_figures(docs), "text-figures")
+    hits = frequent_lines(docs, figures, limit, max_share)
+    found = stored(figures.join(hits, _same(figures, hits), "left").select(*[figures[c] for c in figures.columns], "hits"),
+                   "line-hits")
+    whole = stored(found.filter(~F.col("base_failed"))
+                   .select("doc_id", "host", "text_key", F.explode("hits.line").alias("line"))
+                   .groupBy("host", "line").agg(F.min(F.struct("doc_id", "text_key"))["text_key"].alias("first_text"))
+                   .select(F.col("host").alias("of"), "first_text").distinct(), "whole-texts")
+    lost = F.aggregate("gone", F.lit(0).cast("long"), lambda n, x: n + x["words"])
+    return (found.join(whole, F.col("host").eqNullSafe(F.col("of")) & (F.col("text_key") == F.col("first_text")), "left")
+            .withColumn("gone", F.when(F.col("first_text").isNull(), F.col("hits")))
+            .withColumn("removed_share", F.coalesce(F.try_divide(lost, "n_words"), F.lit(0.0)))
+            .withColumn("gone", F.col("gone.line"))
+            .withColumn("kept", ~F.col("base_failed") & (F.col("removed_share") <= max_removed))
+            .drop("hits", "of", "first_text"))
 
 
 def clean_documents(docs: DataFrame, host: str = "source", limit: int = MIN_DOCUMENTS_PER_LINE,
                     max_removed: float = MAX_REMOVED, max_share: float = MAX_LINE_SHARE) -> DataFrame:
     """The documents that pass, without the lines above the limit, in the columns of ``docs``."""
     named = docs.select("doc_id", F.col(host).alias("host"), "text")
-    lines, frequent = frequent_lines(named, limit, max_share)
-    passed = judge(named, lines, frequent, max_removed).filter("kept").select("doc_id", "text_key").distinct()
-    gone = (lines.join(frequent, lines["host"].eqNullSafe(frequent["host"]) & (lines["line"] == frequent["line"]))
-            .filter(F.col("first_text") != F.col("text_key"))
-            .groupBy("doc_id", "text_key").agg(F.collect_set(lines["line"]).alias("gone")))
-    same = lambda x, y: x["doc_id"].eqNullSafe(y["doc_id"]) & (x["text_key"] == y["text_key"])
-    passed = passed.join(gone, same(passed, gone), "left").select(passed["doc_id"], passed["text_key"], "gone")
-    rows = docs.select("doc_id", F.xxhash64(F.coalesce("text", F.lit(""))).alias("text_key"),
+    passed = (judge(named, limit, max_removed, max_share).filter("kept")
+              .select("doc_id", "host", "text_key", "gone").dropDuplicates(["doc_id", "host", "text_key"]))
+    rows = docs.select("doc_id", F.col(host).alias("host"), F.xxhash64(F.coalesce("text", F.lit(""))).alias("text_key"),
                        F.struct(*[docs[c] for c in docs.columns]).alias("row"))
     rest = F.filter(_lines(F.col("row.text")), lambda x: ~F.array_contains("gone", _line_hash(x)))
     text = F.when(F.col("gone").isNull(), F.col("row.text")).otherwise(F.array_join(rest, "\n"))
-    return (rows.join(passed, same(rows, passed))
+    return (rows.join(passed, _same(rows, passed))
             .select(*[text.alias(c) if c == "text" else F.col("row")[c].alias(c) for c in docs.columns]))
 
 
 def document_quality(spark: SparkSession, root: str) -> DataFrame:
     """Quality figures and verdict of every document, with its source as the host."""
     docs = read_table(spark, root, "documents").select("doc_id", F.col("source").alias("host"), "text")
-    return judge(docs, *frequent_lines(docs)).select(
+    return judge(docs).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept",
         "removed_share")

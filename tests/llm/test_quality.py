@@ -52,6 +52,17 @@ def test_line_limit_is_a_share_of_the_host(spark):
         assert sum("said by few" in x for x in texts) == size // 30
 
 
+def test_a_frequent_line_stays_in_a_kept_document(spark):
+    own = lambda n, size: " ".join(f"w{n}x{i}" for i in range(size))
+    story, first, second = own("story", 45), own("first", 40), own("second", 30)
+    rows = [(0, story, "", "a", 0)]  # too short to be kept
+    rows += [(i, f"{story}\n{own(i, 9)}", "", "a", 0) for i in range(1, 9)]
+    rows += [(20, f"{first}\n{own(20, 60)}", "", "b", 0)]
+    rows += [(i, f"{first}\n{second}\n{own(i, 5)}", "", "b", 0) for i in range(21, 29)]
+    got = {r["doc_id"]: r["text"] for r in quality.clean_documents(frame(spark, rows)).collect()}
+    assert got == {r[0]: r[1] for r in rows if r[0] in (1, 20, 21)}
+
+
 def test_empty_table_and_clashing_columns(spark):
     assert quality.clean_documents(spark.createDataFrame([], COLUMNS)).count() == 0
     docs = frame(spark, corpus(3, 60)).selectExpr("*", "1 AS kept", "2 AS text_key", "3 AS `row`", "4 AS host", "5 AS gone")
