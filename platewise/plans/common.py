@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from platewise.operators.features import prepare_ratings, split_ratings
 from platewise.operators.ratings import clean_ratings
 from platewise.schemas import RATING_COLUMNS
-from platewise.session import stable_path
+from platewise.session import kept_path, stable_path
 from platewise.sources.tables import read_table
 
 
@@ -40,7 +40,15 @@ def split(spark: SparkSession, root: str) -> DataFrame:
     return split_ratings(prepared(spark, root))
 
 
+def _digest(root: str) -> str:
+    return hashlib.sha1(root.rstrip("/").encode("utf-8")).hexdigest()[:10]
+
+
+def serving_store(spark: SparkSession, root: str) -> str:
+    """Folder of the published serving tables that belong to ``root``; later sessions find it again."""
+    return kept_path(spark, f"serving-{_digest(root)}")
+
+
 def output_dir(spark: SparkSession, root: str, job: str) -> str:
     """Stable output folder of ``job`` for the tables under ``root``."""
-    digest = hashlib.sha1(root.rstrip("/").encode("utf-8")).hexdigest()[:10]
-    return stable_path(spark, f"out-{digest}/{job}")
+    return stable_path(spark, f"out-{_digest(root)}/{job}")

@@ -17,12 +17,12 @@ from platewise.sources.files import register_table, write_csv, write_parquet
 NOW_EPOCH = 1706659200
 
 # SQL building blocks: Unicode-aware strip and strict decimal parsing.
-_STRIP = "regexp_replace({0}, '^[\\s\\p{{Z}}\\x{{85}}]+|[\\s\\p{{Z}}\\x{{85}}]+$', '', 'g')"
+STRIPPED_SQL = "regexp_replace({0}, '^[\\s\\p{{Z}}\\x{{85}}]+|[\\s\\p{{Z}}\\x{{85}}]+$', '', 'g')"
 _DEC = "'^[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)$'"
 
 
 def _num(expr: str, typ: str) -> str:
-    s = _STRIP.format(expr)
+    s = STRIPPED_SQL.format(expr)
     if typ == "DOUBLE":
         return (f"CASE WHEN {s} = 'NaN' THEN 'NaN'::DOUBLE WHEN regexp_matches({s}, {_DEC}) "
                 f"THEN TRY_CAST({s} AS DOUBLE) END")
@@ -49,16 +49,16 @@ def _json_rows(table: str) -> str:
 NORMALIZED_REVIEW_EVENTS_SQL = f"""
 SELECT log_partition, log_offset, log_time, {_OBJ} AS parsed,
   CASE WHEN {_OBJ} THEN {_field('event_id')} END AS event_id,
-  CASE WHEN {_OBJ} THEN CASE WHEN {_present('user_id')} THEN {_STRIP.format(_field('user_id'))} ELSE '' END END AS user_id,
-  CASE WHEN {_OBJ} THEN CASE WHEN {_present('meal_id')} THEN {_STRIP.format(_field('meal_id'))} ELSE '' END END AS meal_id,
+  CASE WHEN {_OBJ} THEN CASE WHEN {_present('user_id')} THEN {STRIPPED_SQL.format(_field('user_id'))} ELSE '' END END AS user_id,
+  CASE WHEN {_OBJ} THEN CASE WHEN {_present('meal_id')} THEN {STRIPPED_SQL.format(_field('meal_id'))} ELSE '' END END AS meal_id,
   CASE WHEN {_OBJ} THEN CASE WHEN NOT {_present('rating')} THEN 0.0 ELSE {_num(_field('rating'), 'DOUBLE')} END END AS rating,
-  CASE WHEN {_OBJ} THEN CASE WHEN {_present('review')} THEN {_STRIP.format(_field('review'))} ELSE '' END END AS review,
+  CASE WHEN {_OBJ} THEN CASE WHEN {_present('review')} THEN {STRIPPED_SQL.format(_field('review'))} ELSE '' END END AS review,
   CASE WHEN {_OBJ} THEN CASE WHEN {_present('review_date')} THEN {_field('review_date')} ELSE '2024-01-31' END END
     AS review_date,
   CASE WHEN {_OBJ} THEN coalesce(CASE WHEN {_present('event_time')} THEN {_num(_field('event_time'), 'BIGINT')} END,
     CASE WHEN {_present('review_time')} THEN {_num(_field('review_time'), 'BIGINT')} END, {NOW_EPOCH}) END AS review_time,
-  CASE WHEN {_OBJ} THEN CASE WHEN coalesce({_STRIP.format(_field('source'))}, '') = '' THEN 'replay'
-    ELSE {_STRIP.format(_field('source'))} END END AS source,
+  CASE WHEN {_OBJ} THEN CASE WHEN coalesce({STRIPPED_SQL.format(_field('source'))}, '') = '' THEN 'replay'
+    ELSE {STRIPPED_SQL.format(_field('source'))} END END AS source,
   CASE WHEN {_OBJ} THEN coalesce(CASE WHEN {_present('event_time')} THEN {_num(_field('event_time'), 'BIGINT')} END,
     CASE WHEN {_present('review_time')} THEN {_num(_field('review_time'), 'BIGINT')} END) END AS event_epoch,
   value
@@ -115,9 +115,9 @@ FROM ({STREAM_MEAL_WINDOW_STATS_SQL}) GROUP BY meal_id
 """
 
 REVIEW_FORM_ORDER_CHECK_SQL = f"""
-SELECT f.request_id, f.user_id, coalesce({_STRIP.format('f.meal_id')}, '') AS meal_id,
+SELECT f.request_id, f.user_id, coalesce({STRIPPED_SQL.format('f.meal_id')}, '') AS meal_id,
   EXISTS (SELECT 1 FROM order_history h WHERE h.user_id = f.user_id
-          AND h.meal_id = coalesce({_STRIP.format('f.meal_id')}, '') AND h.meal_id <> '') AS has_ordered
+          AND h.meal_id = coalesce({STRIPPED_SQL.format('f.meal_id')}, '') AND h.meal_id <> '') AS has_ordered
 FROM review_forms f
 """
 
@@ -126,7 +126,7 @@ _FORM_RATING = ("coalesce(" + _num("translate(rating, '０１２３４５６７
 
 REVIEW_FORM_EVENTS_SQL = f"""
 WITH c AS (
-  SELECT r.*, {_FORM_RATING} AS rt, coalesce({_STRIP.format('review')}, '') AS rv,
+  SELECT r.*, {_FORM_RATING} AS rt, coalesce({STRIPPED_SQL.format('review')}, '') AS rv,
     epoch(submitted_at)::BIGINT AS t FROM review_forms r
 ), k AS (
   SELECT c.*, o.meal_id AS meal_clean, o.has_ordered FROM c JOIN ({REVIEW_FORM_ORDER_CHECK_SQL}) o USING (request_id)
@@ -153,9 +153,9 @@ WITH n AS (
   FROM meal_ratings
 ), e AS (
   SELECT 'replay-' || seq || '-{NOW_EPOCH}' AS event_id, 'csv_replay' AS source,
-    coalesce({_STRIP.format('user_id')}, '') AS user_id, coalesce({_STRIP.format('meal_id')}, '') AS meal_id,
-    coalesce(rating, 0.0) AS rating, coalesce({_STRIP.format('review')}, '') AS review,
-    CAST(CASE WHEN review_length IS NULL OR review_length = 0 THEN length(coalesce({_STRIP.format('review')}, ''))
+    coalesce({STRIPPED_SQL.format('user_id')}, '') AS user_id, coalesce({STRIPPED_SQL.format('meal_id')}, '') AS meal_id,
+    coalesce(rating, 0.0) AS rating, coalesce({STRIPPED_SQL.format('review')}, '') AS review,
+    CAST(CASE WHEN review_length IS NULL OR review_length = 0 THEN length(coalesce({STRIPPED_SQL.format('review')}, ''))
       ELSE review_length END AS INTEGER) AS review_length,
     CASE WHEN review_date IS NULL OR review_date = '' THEN '2024-01-31' ELSE review_date END AS review_date,
     CASE WHEN review_time IS NULL OR review_time = 0 THEN {NOW_EPOCH} ELSE review_time END AS review_time,

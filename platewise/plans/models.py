@@ -16,6 +16,7 @@ from platewise.plans.common import load, output_dir, prepared
 from platewise.session import kept_path, last_version, materialize, new_version
 from platewise.sources.files import write_csv
 from platewise.sources.models import input_fingerprint, load_model, save_model
+from platewise.sources.releases import publish, published
 from platewise.sources.tables import table_path
 
 # Prepared ratings in SQL: latest row per pair over all rows, null users then null meals
@@ -213,33 +214,36 @@ def _ratings_folder(spark: SparkSession, root: str, name: str) -> str:
     return kept_path(spark, f"{input_fingerprint(spark, table_path(root, 'meal_ratings'))}/{name}")
 
 
-def _save(rows: DataFrame, folder: str) -> DataFrame:
-    """Write ``rows`` as the newest version in ``folder``; earlier versions stay for their readers."""
-    path = new_version(folder)
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+def results_store(spark: SparkSession, root: str) -> str:
+    """Folder of the published results that belong to the rating export under ``root`` as it is now."""
+    return _ratings_folder(spark, root, "results")
 
 
-def _saved(spark: SparkSession, folder: str, job: Callable[[], DataFrame]) -> DataFrame:
-    """The newest version in ``folder``; ``job`` writes one if there is none."""
-    path = last_version(spark, folder)
-    if path is None:
+def _save(rows: DataFrame, root: str, name: str, key: str) -> DataFrame:
+    """Publish ``rows`` as the result ``name``, to be read by ``key``."""
+    return publish(rows.sparkSession, results_store(rows.sparkSession, root), {name: (rows, [key])})[name]
+
+
+def _saved(spark: SparkSession, root: str, name: str, job: Callable[[], DataFrame], since: str = "") -> DataFrame:
+    """The published result ``name``; ``job`` publishes it if there is none, or none newer than ``since``."""
+    folder = results_store(spark, root)
+    rows = published(spark, folder, name, since)
+    if rows is None:
         job()
-        path = last_version(spark, folder)
-    return spark.read.parquet(path)
+        rows = published(spark, folder, name, since)
+    return rows
 
 
 def itemcf_meal_similarities(spark: SparkSession, root: str) -> DataFrame:
     """Top-30 item-based neighbours per meal, saved for the policy jobs."""
     inputs = ModelInputs(spark, root)
     rows = cf.itemcf_similarities(inputs.train, inputs.meal_ids)
-    return _save(rows, _ratings_folder(spark, root, "itemcf_similarities")).select(
+    return _save(rows, root, "itemcf_meal_similarities", "meal_id").select(
         "meal_id", "rank_no", "similar_meal_id", "similarity", "common_users")
 
 
 def saved_itemcf_similarities(spark: SparkSession, root: str) -> DataFrame:
-    return _saved(spark, _ratings_folder(spark, root, "itemcf_similarities"),
-                  lambda: itemcf_meal_similarities(spark, root))
+    return _saved(spark, root, "itemcf_meal_similarities", lambda: itemcf_meal_similarities(spark, root))
 
 
 def _itemcf_scores(inputs: ModelInputs) -> DataFrame:
@@ -258,13 +262,12 @@ def itemcf_user_recommendation_table(inputs: ModelInputs) -> DataFrame:
 def itemcf_user_recommendations(spark: SparkSession, root: str) -> DataFrame:
     """Item-based top 10 per user, saved for the policy jobs."""
     rows = itemcf_user_recommendation_table(ModelInputs(spark, root))
-    return _save(rows, _ratings_folder(spark, root, "itemcf_recommendations")).select(
+    return _save(rows, root, "itemcf_user_recommendations", "user_id").select(
         "user_id", "rank_no", "meal_id", "predicted_score", "evidence_count")
 
 
 def saved_itemcf_recommendations(spark: SparkSession, root: str) -> DataFrame:
-    return _saved(spark, _ratings_folder(spark, root, "itemcf_recommendations"),
-                  lambda: itemcf_user_recommendations(spark, root))
+    return _saved(spark, root, "itemcf_user_recommendations", lambda: itemcf_user_recommendations(spark, root))
 
 
 def itemcf_metric_row(inputs: ModelInputs) -> DataFrame:
@@ -353,12 +356,12 @@ def als_model_tuning(spark: SparkSession, root: str, out: str | None = None) ->
 
 
 def _saved_by_model(spark: SparkSession, root: str, name: str, job: Callable[[], DataFrame]) -> DataFrame:
-    """The newest list ``name`` made from the current tuned model; ``job`` makes one if there is none."""
+    """The published list ``name`` of the current tuned model; ``job`` makes it if there is none.
+
+    Names of versions begin with their time, so a list older than the newest model is not of that model.
+    """
     model = last_version(spark, _ratings_folder(spark, root, "als"), "metrics/_SUCCESS")
-    if model is None:
-        job()
-        model = last_version(spark, _ratings_folder(spark, root, "als"), "metrics/_SUCCESS")
-    return _saved(spark, f"{model}/{name}", job)
+    return _saved(spark, root, name, job, model.rsplit("/", 1)[1] if model else "")
 
 
 def als_user_recommendation_table(tuned: TunedModel) -> DataFrame:
@@ -371,11 +374,11 @@ def als_user_recommendation_table(tuned: TunedModel) -> DataFrame:
 def als_user_recommendations(spark: SparkSession, root: str) -> DataFrame:
     """Top 10 unrated meals per user from the tuned model, saved for the policy jobs."""
     tuned = TunedModel(spark, root)
-    return _save(als_user_recommendation_table(tuned), f"{tuned.folder}/user_recommendations")
+    return _save(als_user_recommendation_table(tuned), root, "als_user_recommendations", "user_id")
 
 
 def saved_als_recommendations(spark: SparkSession, root: str) -> DataFrame:
-    return _saved_by_model(spark, root, "user_recommendations", lambda: als_user_recommendations(spark, root))
+    return _saved_by_model(spark, root, "als_user_recommendations", lambda: als_user_recommendations(spark, root))
 
 
 def als_meal_similarity_table(tuned: TunedModel) -> DataFrame:
@@ -389,11 +392,11 @@ def als_meal_similarity_table(tuned: TunedModel) -> DataFrame:
 def als_meal_similarities(spark: SparkSession, root: str) -> DataFrame:
     """Ten nearest meals per meal by cosine of the tuned model's factors, saved for the policy jobs."""
     tuned = TunedModel(spark, root)
-    return _save(als_meal_similarity_table(tuned), f"{tuned.folder}/meal_similarities")
+    return _save(als_meal_similarity_table(tuned), root, "als_meal_similarities", "meal_id")
 
 
 def saved_als_similarities(spark: SparkSession, root: str) -> DataFrame:
-    return _saved_by_model(spark, root, "meal_similarities", lambda: als_meal_similarities(spark, root))
+    return _saved_by_model(spark, root, "als_meal_similarities", lambda: als_meal_similarities(spark, root))
 
 
 def factor_cosine_neighbours(spark: SparkSession, root: str) -> DataFrame:

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from platewise.functions.text import strip_or_empty
 from platewise.operators import events as ev
 from platewise.operators import policy
 from platewise.operators import serving as sv
@@ -18,12 +19,13 @@ from platewise.operators import tables as tb
 from platewise.operators.windows import latest_window_per_meal, window_stats
 from platewise.plans import events as events_sql
 from platewise.plans import models as mj
-from platewise.plans.common import MODEL_COLUMNS, clean, load, output_dir, raw_ratings
+from platewise.plans.common import MODEL_COLUMNS, clean, load, raw_ratings, serving_store
 from platewise.plans.events import NOW_EPOCH, normalized_events
 from platewise.plans.ratings import CLEAN_RATINGS_SQL
 from platewise.session import materialize
 from platewise.sources.files import write_parquet
 from platewise.sources.jdbc import export_tables
+from platewise.sources.releases import publish
 from platewise.streaming.consumer import ARRIVAL, HISTORY_VALUES, REVIEW_VALUES, _last_arrivals
 from platewise.streaming.store import merge_keyed
 
@@ -137,14 +139,34 @@ LEFT JOIN c ON c.meal_id = ids.meal_id
 """
 
 
-def _replace_table(rows: DataFrame, root: str, name: str, out: str | None) -> DataFrame:
-    """Put ``rows`` in place of the serving table ``name`` and read it back.
+REVIEW_PAGE_LOOKUP_SQL = f"""
+WITH c AS ({events_sql.STREAM_MEAL_CURRENT_STATS_SQL}),
+p AS (SELECT DISTINCT user_id, {events_sql.STRIPPED_SQL.format('meal_id')} AS meal_id FROM review_forms)
+SELECT p.user_id, p.meal_id, username, register_date, user_type, created_at, meal_name, category, review_count_2s,
+  avg_rating_2s, hot_score_2s, window_start, window_end
+FROM p LEFT JOIN members u ON u.user_id = p.user_id LEFT JOIN meals m ON m.meal_id = p.meal_id
+LEFT JOIN c ON c.meal_id = p.meal_id WHERE p.meal_id <> ''
+"""
+
+
+# The columns that identify a row of each serving table.
+SERVING_KEYS = {"meals": ["meal_id"], "meal_reviews": ["user_id", "meal_id"], "order_history": ["user_id", "meal_id"]}
+
+
+def _replace_tables(spark: SparkSession, root: str, tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """Put rows in place of the serving tables of these names, all at once, and read them back.
 
     Serving tables lie in a folder of their own, never over the tables that a job reads.
     """
-    folder = out or output_dir(rows.sparkSession, root, f"serving/{name}")
-    write_parquet(rows, folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    return publish(spark, serving_store(spark, root), {n: (rows, SERVING_KEYS[n]) for n, rows in tables.items()})
+
+
+def _replace_table(rows: DataFrame, root: str, name: str, out: str | None) -> DataFrame:
+    """Replace one serving table, or write its rows to the plain folder ``out`` instead."""
+    if out is None:
+        return _replace_tables(rows.sparkSession, root, {name: rows})[name]
+    write_parquet(rows, out)
+    return rows.sparkSession.read.schema(rows.schema).parquet(out)
 
 
 def meal_catalog_seed(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
@@ -152,10 +174,13 @@ def meal_catalog_seed(spark: SparkSession, root: str, out: str | None = None) ->
     return _replace_table(tb.meal_catalog(raw_ratings(spark, root)), root, "meals", out)
 
 
+def _seeded_reviews(spark: SparkSession, root: str) -> DataFrame:
+    return tb.with_ids(tb.review_table(raw_ratings(spark, root)), [F.col("user_id"), F.col("meal_id")])
+
+
 def review_table_seed(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Replace the serving review table with each pair's latest rating and review, under new ids."""
-    rows = tb.with_ids(tb.review_table(raw_ratings(spark, root)), [F.col("user_id"), F.col("meal_id")])
-    return _replace_table(rows, root, "meal_reviews", out).drop("id")
+    return _replace_table(_seeded_reviews(spark, root), root, "meal_reviews", out).drop("id")
 
 
 def order_history_seed(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
@@ -164,6 +189,18 @@ def order_history_seed(spark: SparkSession, root: str, out: str | None = None) -
     return _replace_table(rows, root, "order_history", out).drop("id")
 
 
+def serving_tables_init(spark: SparkSession, root: str) -> DataFrame:
+    """Fill the meal catalog, the review table and the order history from the rating export, and count them.
+
+    All three change at one moment. The latest rating per pair is found once: the order history is the
+    review table without its text.
+    """
+    reviews = materialize(_seeded_reviews(spark, root))
+    return stats.table_counts(_replace_tables(spark, root, {
+        "meals": tb.meal_catalog(raw_ratings(spark, root)), "meal_reviews": reviews,
+        "order_history": reviews.drop("review", "source")}))
+
+
 def migrated_reviews(spark: SparkSession, root: str) -> DataFrame:
     return tb.migrate_reviews(load(spark, root, "meal_reviews"))
 
@@ -266,6 +303,48 @@ def similar_meals(spark: SparkSession, root: str) -> DataFrame:
                                 mj.saved_itemcf_similarities(spark, root), 10)
 
 
+def requested_pairs(spark: SparkSession, root: str) -> DataFrame:
+    """The distinct users and meals that review forms name together; forms without a meal are left out."""
+    forms = load(spark, root, "review_forms").select("user_id", strip_or_empty("meal_id").alias("meal_id"))
+    return forms.filter(F.col("meal_id") != "").distinct()
+
+
+def stored_list_lookup(spark: SparkSession, root: str) -> DataFrame:
+    """The stored lists, ten entries each, of every user and meal that a review form names.
+
+    Users get recommended meals, meals get similar ones, from both models.
+    """
+    users = load(spark, root, "review_forms").select("user_id").distinct()
+    meals = requested_pairs(spark, root).select("meal_id").distinct()
+    lists = [
+        ("user", "als", mj.saved_als_recommendations(spark, root), "meal_id", "predicted_rating"),
+        ("user", "itemcf", mj.saved_itemcf_recommendations(spark, root), "meal_id", "predicted_score"),
+        ("meal", "als", mj.saved_als_similarities(spark, root), "similar_meal_id", "similarity"),
+        ("meal", "itemcf", mj.saved_itemcf_similarities(spark, root), "similar_meal_id", "similarity")]
+    parts = []
+    for kind, model, table, entry, score in lists:
+        found = sv.ranked_lists(table, users if kind == "user" else meals, f"{kind}_id", 10, score, "score")
+        parts.append(found.select(F.lit(kind).alias("key_type"), F.col(f"{kind}_id").alias("key"),
+                                  F.lit(model).alias("model"), F.col("rank_no").cast("int"),
+                                  F.col(entry).alias("meal_id"), F.col("score").cast("double")))
+    return parts[0].unionByName(parts[1]).unionByName(parts[2]).unionByName(parts[3])
+
+
+def lookup_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+    """Publish accounts, the menu and current window stats for lookups by key."""
+    return publish(spark, serving_store(spark, root), {
+        "lookup_members": (load(spark, root, "members"), ["user_id"]),
+        "lookup_meals": (load(spark, root, "meals"), ["meal_id"]),
+        "lookup_current_stats": (current_stats(spark, root), ["meal_id"])})
+
+
+def review_page_lookup(spark: SparkSession, root: str) -> DataFrame:
+    """Account, catalog entry and current window stats for each user and meal that a review form names."""
+    tables = lookup_tables(spark, root)
+    return sv.review_pages(requested_pairs(spark, root), tables["lookup_members"], tables["lookup_meals"],
+                           tables["lookup_current_stats"])
+
+
 def dashboard_sections(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     """The dashboard payload, section by section (the visualisation page uses a subset)."""
     clean_df = materialize(clean(spark, root).select(*MODEL_COLUMNS))
