@@ -210,11 +210,12 @@ def order_check(forms: DataFrame, history: DataFrame) -> DataFrame:
     return joined.select(stripped["*"], F.coalesce("_ordered", F.lit(False)).alias("has_ordered"))
 
 
-def submission_events(forms: DataFrame, history: DataFrame) -> DataFrame:
+def submission_events(forms: DataFrame, history: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Every review form with its status and, if accepted, the review event it becomes.
 
     Status is the first that applies: missing_meal_id, rating_out_of_range, not_ordered,
-    else accepted. Rejected rows carry null event columns.
+    else accepted. Rejected rows carry null event columns. ``keep`` names further columns of the forms
+    to return.
     """
     checked = order_check(forms, history)
     rating = form_rating("rating")
@@ -237,6 +238,7 @@ def submission_events(forms: DataFrame, history: DataFrame) -> DataFrame:
         F.when(ok, F.date_format(F.col("submitted_at"), "yyyy-MM-dd")).alias("review_date"),
         F.when(ok, F.col("_t")).alias("review_time"),
         F.when(ok, F.col("_t")).alias("event_time"),
+        *keep,
     )
 
 

@@ -26,7 +26,7 @@ from platewise.session import materialize
 from platewise.sources.files import write_parquet
 from platewise.sources.jdbc import export_tables
 from platewise.sources.releases import publish
-from platewise.streaming.consumer import ARRIVAL, HISTORY_VALUES, REVIEW_VALUES, _last_arrivals
+from platewise.streaming.consumer import ARRIVAL, HISTORY_VALUES, REVIEW_VALUES, last_arrivals
 from platewise.streaming.store import merge_keyed
 
 AS_OF = "2024-01-31"
@@ -65,6 +65,23 @@ SELECT id, user_id, meal_id, rating, review, review_date, review_time, coalesce(
   SELECT *, row_number() OVER (PARTITION BY user_id, meal_id ORDER BY id DESC) AS rn FROM meal_reviews) WHERE rn = 1
 """
 
+# The review table after every form, without ids: new pairs get any unused one.
+REVIEWS_AFTER_FORMS_SQL = f"""
+WITH e AS ({events_sql.REVIEW_FORM_EVENTS_SQL}),
+a AS (
+  SELECT * FROM (
+    SELECT e.*, row_number() OVER (PARTITION BY e.user_id, e.meal_id ORDER BY f.submitted_at DESC, request_id DESC) AS rn
+    FROM e JOIN review_forms f USING (request_id) WHERE status = 'accepted') WHERE rn = 1
+)
+SELECT coalesce(a.user_id, b.user_id) AS user_id, coalesce(a.meal_id, b.meal_id) AS meal_id,
+  CASE WHEN a.rn = 1 THEN a.rating ELSE b.rating END AS rating,
+  CASE WHEN a.rn = 1 THEN a.review ELSE b.review END AS review,
+  CASE WHEN a.rn = 1 THEN CAST(a.review_date AS DATE) ELSE b.review_date END AS review_date,
+  CASE WHEN a.rn = 1 THEN a.review_time ELSE b.review_time END AS review_time,
+  CASE WHEN a.rn = 1 THEN a.source ELSE b.source END AS source
+FROM ({MEAL_REVIEWS_MIGRATION_SQL}) b FULL JOIN a ON a.user_id = b.user_id AND a.meal_id = b.meal_id
+"""
+
 RECENT_MEAL_REVIEWS_SQL = """
 SELECT * FROM (
   SELECT meal_id, CAST(row_number() OVER (PARTITION BY meal_id ORDER BY review_time DESC NULLS LAST, id DESC)
@@ -264,7 +281,7 @@ def reviews_after_topic(spark: SparkSession, root: str) -> DataFrame:
     base = migrated_reviews(spark, root).withColumn(ARRIVAL, F.lit(None).cast(
         "struct<log_time:timestamp,log_partition:int,log_offset:bigint>"))
     top = load(spark, root, "meal_reviews").agg(F.max("id")).first()[0] or 0
-    return merge_keyed(base, _last_arrivals(accepted, REVIEW_VALUES), ["user_id", "meal_id"], ARRIVAL, "id", top) \
+    return merge_keyed(base, last_arrivals(accepted, REVIEW_VALUES), ["user_id", "meal_id"], ARRIVAL, "id", top) \
         .drop(ARRIVAL)
 
 
@@ -274,7 +291,7 @@ def history_after_topic(spark: SparkSession, root: str) -> DataFrame:
     base = load(spark, root, "order_history").withColumn(ARRIVAL, F.lit(None).cast(
         "struct<log_time:timestamp,log_partition:int,log_offset:bigint>"))
     top = load(spark, root, "order_history").agg(F.max("id")).first()[0] or 0
-    return merge_keyed(base, _last_arrivals(accepted, HISTORY_VALUES), ["user_id", "meal_id"], ARRIVAL, "id", top) \
+    return merge_keyed(base, last_arrivals(accepted, HISTORY_VALUES), ["user_id", "meal_id"], ARRIVAL, "id", top) \
         .drop(ARRIVAL)
 
 

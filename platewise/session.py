@@ -113,6 +113,13 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a single file, not a folder."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isFile())
+
+
 def list_folders(spark: SparkSession, path: str) -> list[str]:
     """Names of the folders in ``path``, none if it does not exist."""
     hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
@@ -136,4 +143,4 @@ def local_path(path: str) -> str:
 
 
 __all__ = ["build_session", "checkpoint_root", "scratch_path", "stable_path", "kept_path", "new_version",
-           "last_version", "materialize", "path_exists", "list_folders", "remove_path", "local_path"]
+           "last_version", "materialize", "path_exists", "is_file", "list_folders", "remove_path", "local_path"]

@@ -52,7 +52,7 @@ def stream_topic_files(spark: SparkSession, folder: str, max_files_per_trigger:
 
 
 def publish_text(messages: DataFrame, folder: str) -> None:
-    """Write each message's ``value`` as one line of UTF-8 text (a file-based topic)."""
+    """Write each message's ``value`` as one line of UTF-8 text (a file-based topic), in place of what ``folder`` held."""
     messages.select("value").write.mode("overwrite").text(folder)
 
 

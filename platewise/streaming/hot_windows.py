@@ -37,11 +37,11 @@ CURRENT_TABLE_SCHEMA = ("meal_id string, review_count_2s bigint, avg_rating_2s d
 
 
 def window_store(spark: SparkSession, path: str) -> KeyedTable:
-    return KeyedTable(spark, path, ["meal_id", "window_start", "window_end"], VERSION, schema=WINDOW_TABLE_SCHEMA)
+    return KeyedTable(spark, path, ["meal_id", "window_start", "window_end"], VERSION, WINDOW_TABLE_SCHEMA)
 
 
 def current_store(spark: SparkSession, path: str) -> KeyedTable:
-    return KeyedTable(spark, path, ["meal_id"], CURRENT_ORDER, schema=CURRENT_TABLE_SCHEMA)
+    return KeyedTable(spark, path, ["meal_id"], CURRENT_ORDER, CURRENT_TABLE_SCHEMA)
 
 
 def event_time_window_stats(messages: DataFrame, now_epoch: int, size: str, slide: str,
@@ -55,20 +55,25 @@ def event_time_window_stats(messages: DataFrame, now_epoch: int, size: str, slid
 def add_batch_sums(inputs: DataFrame, batch_id: int, sums: str, size: str, slide: str) -> DataFrame:
     """Store one batch's sums per meal and window under ``sums``; return the touched windows' stats.
 
-    The sums of all batches are read for the time span of the touched windows only.
+    Sums lie in folders by the hour in which their window starts. Only the hours touched are read.
     """
+    keys = ["meal_id", "window_start", "window_end"]
     own = (inputs.groupBy("meal_id", F.window("log_time", size, slide).alias("w"))
            .agg(F.count(F.lit(1)).alias("n"), F.sum("rating").alias("total"))
-           .select("meal_id", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "n", "total"))
-    spark = inputs.sparkSession
-    own.write.mode("overwrite").parquet(f"{sums}/batch={batch_id}")
-    touched = spark.read.schema(own.schema).parquet(f"{sums}/batch={batch_id}")
-    first, last = touched.agg(F.min("window_start"), F.max("window_start")).first()
-    keys = ["meal_id", "window_start", "window_end"]
-    every = spark.read.schema(own.schema).parquet(f"{sums}/batch=*").filter(
-        F.col("window_start").between(F.lit(first), F.lit(last)))
+           .select("meal_id", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "n", "total",
+                   F.floor(F.unix_seconds("w.start") / 3600).alias("hour"), F.lit(batch_id).alias("batch")))
+    own = own.persist()
+    hours = [row[0] for row in own.select("hour").distinct().collect()]
+    # A batch that runs again has the same inputs, so it replaces exactly the folders it wrote before.
+    own.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("hour", "batch").parquet(sums)
+    own.unpersist()
+    if not hours:
+        return window_stats(inputs, "log_time", size, slide)
+    every = inputs.sparkSession.read.schema(own.schema).option("basePath", sums).parquet(
+        *[f"{sums}/hour={hour}" for hour in hours])
+    touched = every.filter(F.col("batch") == batch_id).select(*keys)
     mean = F.col("total") / F.col("review_count")
-    return (every.join(touched.select(*keys), keys, "left_semi").groupBy(*keys)
+    return (every.join(touched, keys, "left_semi").groupBy(*keys)
             .agg(F.sum("n").alias("review_count"), F.sum("total").alias("total"))
             .select(*keys, "review_count", mean.alias("avg_rating"),
                     hot_score(F.col("review_count"), mean).alias("hot_score")))

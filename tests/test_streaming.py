@@ -7,13 +7,13 @@ import datetime as dt
 import json
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from platewise.operators import events as ev
 from platewise.operators.windows import latest_window_per_meal, window_stats
 from platewise.schemas import TOPIC_SCHEMA
 from platewise.streaming import consumer, hot_windows
-from platewise.session import remove_path
 from platewise.streaming.store import KeyedTable, merge_keyed
 from platewise.sources.topics import stream_topic_files
 
@@ -57,8 +57,8 @@ def _start_tables(spark, root):
          (7, "U8", "M8", 1.0, "", dt.date(2021, 1, 1), 1609459200, "replay")],
         "id bigint, user_id string, meal_id string, rating double, review string, review_date date, "
         "review_time bigint, source string")
-    reviews.initialize(base, consumer.ARRIVAL_TYPE)
-    history.initialize(base.drop("review", "source"), consumer.ARRIVAL_TYPE)
+    reviews.initialize(base)
+    history.initialize(base.drop("review", "source"))
     return reviews, history
 
 
@@ -89,7 +89,7 @@ def test_consumer_matches_batch_and_restarts(spark):
          (7, "U8", "M8", 1.0, "", dt.date(2021, 1, 1), 1609459200, "replay", None)],
         "id bigint, user_id string, meal_id string, rating double, review string, review_date date, "
         f"review_time bigint, source string, {consumer.ARRIVAL} {consumer.ARRIVAL_TYPE}")
-    want = merge_keyed(reviews_base, consumer._last_arrivals(accepted, consumer.REVIEW_VALUES),
+    want = merge_keyed(reviews_base, consumer.last_arrivals(accepted, consumer.REVIEW_VALUES),
                        ["user_id", "meal_id"], consumer.ARRIVAL, "id", 7)
     assert {r[1:] for r in got} == {r[1:] for r in _rows(want, cols)}
     by_key = {(r[1], r[2]): r for r in got}
@@ -126,8 +126,8 @@ def test_sliding_window_stream(spark):
     _land(spark, topic, _window_events())
     windows = hot_windows.window_store(spark, f"{root}/windows")
     current = hot_windows.current_store(spark, f"{root}/current")
-    windows.initialize(hot_windows.empty_window_table(spark), "bigint")
-    current.initialize(hot_windows.empty_current_table(spark), hot_windows.CURRENT_ORDER_TYPE)
+    windows.initialize(hot_windows.empty_window_table(spark))
+    current.initialize(hot_windows.empty_current_table(spark))
     hot_windows.start_arrival_windows(stream_topic_files(spark, topic, 1), NOW, windows, current,
                                       f"{root}/ckpt").awaitTermination()
     t0 = 1700000000
@@ -153,44 +153,72 @@ def test_keyed_table_ids_keep_rising_across_batches_and_stores(spark):
     schema = "id bigint, k string, v int, _ord bigint"
 
     def store():
-        return KeyedTable(spark, f"{root}/t", ["k"], "_ord", id_col="id", schema=schema, compact_after=3)
+        return KeyedTable(spark, f"{root}/t", ["k"], "_ord", schema, id_col="id")
 
     def changes(rows, order):
         return spark.createDataFrame([(k, v, order) for k, v in rows], "k string, v int, _ord bigint")
 
     first = store()
-    first.initialize(spark.createDataFrame([(10, "a", 1), (3, "b", 1)], "id bigint, k string, v int"), "bigint")
+    first.initialize(spark.createDataFrame([(10, "a", 1), (3, "b", 1)], "id bigint, k string, v int"))
     first.upsert(changes([("a", 2), ("c", 1), ("d", 1)], 0), 0)
     first.upsert(changes([("e", 1), ("f", 1)], 1), 1)
-    # A new store object on the same table reads the top id once, then carries it.
+    before = {r["k"]: r["id"] for r in first.read().collect()}
     second = store()
-    second.upsert(changes([("g", 1), ("b", 5)], 2), 2)
+    second.upsert(changes([("g", 1), ("b", 5), ("e", 2)], 2), 2)
     second.upsert(changes([("h", 1)], 3), 3)
     got = {r["k"]: (r["id"], r["v"]) for r in second.read().collect()}
-    assert got["a"] == (10, 2) and got["b"] == (3, 5)
+    assert got["a"] == (10, 2) and got["b"] == (3, 5) and got["e"] == (13, 2)
     assert [got[k][0] for k in "cdefgh"] == [11, 12, 13, 14, 15, 16]
+    assert before == {k: got[k][0] for k in before}
     # Replaying a batch changes nothing.
-    second.upsert(changes([("g", 1), ("b", 5)], 2), 2)
+    second.upsert(changes([("g", 1), ("b", 5), ("e", 2)], 2), 2)
     assert {r["k"]: (r["id"], r["v"]) for r in second.read().collect()} == got
-    assert len(second._parts()) < 6  # parts were put together on the way
 
 
 def test_interrupted_merge_loses_nothing(spark):
     root = tempfile.mkdtemp(prefix="store-")
     schema = "k int, v int, _ord bigint"
-    store = KeyedTable(spark, f"{root}/t", ["k"], "_ord", schema=schema)
-    store.initialize(spark.range(20).selectExpr("CAST(id AS INT) k", "0 AS v"), "bigint")
+    store = KeyedTable(spark, f"{root}/t", ["k"], "_ord", schema)
+    store.initialize(spark.range(20).selectExpr("CAST(id AS INT) k", "0 AS v"))
     changes = spark.createDataFrame([(3, 1, 1), (25, 1, 1)], schema)
-    store.upsert(changes, 0)
-    # The merge stops before its part is complete: the success mark is missing.
-    part = store._folder(store._parts()[-1])
-    remove_path(spark, f"{part}/_SUCCESS")
-    again = KeyedTable(spark, f"{root}/t", ["k"], "_ord", schema=schema)
+    failing = changes.withColumn("v", F.when(F.col("k") == 25, F.raise_error(F.lit("made to fail")))
+                                 .otherwise(F.col("v")).cast("int")).repartition(2, "k")
+    try:
+        store.upsert(failing, 0)
+    except Exception as error:
+        assert "made to fail" in str(error)
+    again = KeyedTable(spark, f"{root}/t", ["k"], "_ord", schema)
     assert {r["k"]: r["v"] for r in again.read().collect()} == dict.fromkeys(range(20), 0)
     again.upsert(changes, 0)
     assert {r["k"]: r["v"] for r in again.read().collect()} == dict.fromkeys(range(20), 0) | {3: 1, 25: 1}
-    # A small batch adds a small part and leaves the others as they are.
-    assert spark.read.parquet(again._folder(again._parts()[-1])).count() == 2
+    # A small batch writes its own changes only.
+    assert spark.read.parquet(f"{root}/t/batch=0").count() == 2
+
+
+def test_a_second_stream_cannot_overwrite_the_first(spark):
+    topic, root = tempfile.mkdtemp(prefix="topic-"), tempfile.mkdtemp(prefix="store-")
+    _land(spark, topic, _review_batches())
+    reviews, _ = _run_consumer(spark, topic, root)
+    before = _rows(reviews.read(), ["id", "user_id", "meal_id", "rating"])
+    reviews, history = _start_tables(spark, root)
+    other = consumer.start_review_consumer(stream_topic_files(spark, topic, 1), reviews, history, f"{root}/rejects2",
+                                           f"{root}/checkpoint2", NOW)
+    with pytest.raises(Exception, match="belongs to another stream"):
+        other.awaitTermination()
+    assert _rows(reviews.read(), ["id", "user_id", "meal_id", "rating"]) == before
+
+
+def test_a_batch_reads_only_the_hours_it_touches(spark):
+    root = tempfile.mkdtemp(prefix="store-")
+    schema = "meal_id string, rating double, log_time timestamp"
+    batch = lambda *rows: spark.createDataFrame([("A", r, BASE + dt.timedelta(hours=h)) for h, r in rows], schema)
+    hot_windows.add_batch_sums(batch((0, 5.0), (5, 1.0)), 0, f"{root}/sums", "60 seconds", "60 seconds").collect()
+    stats = hot_windows.add_batch_sums(batch((5, 3.0)), 1, f"{root}/sums", "60 seconds", "60 seconds")
+    assert [(r["review_count"], r["avg_rating"]) for r in stats.collect()] == [(2, 2.0)]
+    assert {path.split("hour=")[1].split("/")[0] for path in stats.inputFiles()} == \
+        {str(int((BASE + dt.timedelta(hours=5)).replace(tzinfo=dt.timezone.utc).timestamp()) // 3600)}
+    nothing = hot_windows.add_batch_sums(batch(), 2, f"{root}/sums", "60 seconds", "60 seconds")
+    assert nothing.count() == 0 and nothing.columns == stats.columns
 
 
 def test_inputs_of_a_lagging_partition_count(spark):
@@ -200,7 +228,7 @@ def test_inputs_of_a_lagging_partition_count(spark):
     behind = [_msg(1, i, i, meal_id="A", rating=2) for i in range(3)]
     _land(spark, topic, [ahead, behind[:1], behind[1:]])
     windows = hot_windows.window_store(spark, f"{root}/windows")
-    windows.initialize(hot_windows.empty_window_table(spark), "bigint")
+    windows.initialize(hot_windows.empty_window_table(spark))
     hot_windows.start_arrival_windows(stream_topic_files(spark, topic, 1), NOW, windows, None, f"{root}/ckpt",
                                       "60 seconds", "60 seconds").awaitTermination()
     assert {(r["review_count"], r["avg_rating"]) for r in windows.read().collect()} == {(2, 4.0), (3, 2.0)}
@@ -216,7 +244,7 @@ def test_event_time_windows_drop_only_what_the_watermark_has_passed(spark):
     # brings one event 100 seconds late and one that is within the ten seconds allowed.
     _land(spark, topic, [[mk(0, 5, 0), mk(1, 3, 1)], [mk(2, 4, 100)], [mk(3, 4, 100)], [mk(4, 1, 0), mk(5, 2, 95)]])
     windows = hot_windows.window_store(spark, f"{root}/windows")
-    windows.initialize(hot_windows.empty_window_table(spark), "bigint")
+    windows.initialize(hot_windows.empty_window_table(spark))
     stats = hot_windows.event_time_window_stats(stream_topic_files(spark, topic, 1), NOW, "2 seconds", "1 second")
     hot_windows.start_window_stats(stats, windows, None, f"{root}/ckpt").awaitTermination()
     got = {int(r["window_start"].replace(tzinfo=dt.timezone.utc).timestamp()) - t0: (r["review_count"], r["avg_rating"])
