@@ -314,6 +314,20 @@ def member_recommendations(spark: SparkSession, root: str) -> DataFrame:
                                          als, itemcf, _popular10(spark, root), AS_OF)
 
 
+def member_home_pages(spark: SparkSession, root: str) -> DataFrame:
+    """Every member's home page: profile, strategy, lists, order history, popular and hot meals."""
+    als, itemcf = mj.saved_als_recommendations(spark, root), mj.saved_itemcf_recommendations(spark, root)
+    ratings = materialize(clean(spark, root).select(*MODEL_COLUMNS))
+    members, orders = load(spark, root, "members"), load(spark, root, "order_history")
+    popular = materialize(stats.popular_meals(stats.meal_stats(ratings), 12))
+    return policy.home_pages(
+        sv.member_profiles(members, stats.user_stats(ratings), AS_OF),
+        policy.member_strategies(members, orders, als, itemcf, AS_OF), user_history(spark, root), als, itemcf,
+        popular.filter("rank_no <= 10"), popular, hot_meals(spark, root)).select(
+        "user_id", "strategy", "profile", "history", "als", "itemcf", "fallback", "top_rated_meals",
+        "realtime_top_meals")
+
+
 def similar_meals(spark: SparkSession, root: str) -> DataFrame:
     """ALS and item-based neighbour lists of every catalog meal."""
     return policy.similar_meals(load(spark, root, "meals"), mj.saved_als_similarities(spark, root),
