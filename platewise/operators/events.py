@@ -1,8 +1,9 @@
 """Review and rating events: decoding topic messages, normalising, validating, producing.
 
-Topic values are decoded with ``try_parse_json`` into a VARIANT, which keeps each field's
-JSON type: a value that is not a JSON object is recognised as such (never half-parsed),
-and a numeric 0 can be told apart from the text "0".
+Topic values are decoded with ``try_parse_json`` into a VARIANT, of which only top-level fields are
+read: a value that is not a JSON object is recognised as such (never half-parsed), and fields of
+nested objects play no part. Each step's columns are computed once per message, whatever
+filters and expressions follow.
 """
 
 from __future__ import annotations
@@ -22,74 +23,102 @@ DEFAULT_SOURCE = "replay"
 
 # --- decoding --------------------------------------------------------------------------
 
-# Everything before a field's value in a flat JSON object, the last one if the field repeats.
-_BEFORE_FIELD = r'^\s*+\{(?:[^"]++|"(?:[^"\\]++|\\.)*+")*'
+# JSON numbers become texts that begin with this character, which no text holds (it is none in Unicode).
+# They keep their spelling that way, and a numeric 0 can be told apart from the text "0".
+_NUMBER_MARK = "\uffff"
+_NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?+[0-9]++)?+(?=\s*+[,}\]])"
+# Everything between two numbers: texts are passed as a whole.
+_UP_TO_NUMBER = rf'(?s)\G((?:[^"0-9-]++|"(?:[^"\\]++|\\.)*+")*+)({_NUMBER})'
+_END = "end"
 
 
-def _parsed(messages: DataFrame) -> DataFrame:
-    """Add ``_v``, the value parsed as JSON; of a repeated field the last value counts.
+def _computed(df: DataFrame, columns: list[Column], keep: list[str]) -> DataFrame:
+    """The columns ``keep`` and new ``columns``, which later steps take as they are.
 
-    Filters cannot pass a generator, so however later steps filter, each value is parsed once.
+    Filters and projections cannot pass a generator, so nothing in ``columns`` is computed twice.
+    """
+    return df.select(*keep, F.inline(F.array(F.struct(*columns))))
+
+
+def _top_fields(messages: DataFrame, fields: list[str], keep: list[str]) -> DataFrame:
+    """Columns ``keep``, ``parsed`` (the value is one JSON object) and each field as text.
+
+    Texts are as sent, numbers marked, JSON null and absent fields null. Of a repeated field the last
+    value counts. The columns are named as the fields, with an underscore before.
     """
     messages.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    return messages.select("*", F.inline(F.array(F.struct(F.try_parse_json("value").alias("_v")))))
+    marked = F.regexp_replace("value", _UP_TO_NUMBER, f'$1"{_NUMBER_MARK}$2"')
+    # The parser stops after one value; a second element behind it shows that nothing else follows.
+    value = F.try_parse_json(F.concat(F.lit("["), marked, F.lit(f',"{_END}"]')))
+    whole = F.col("value").rlike(r"^\s*\{") & (F.try_variant_get("_v", "$[1]", "string") == _END)
+    return _computed(_computed(messages, [value.alias("_v")], sorted({"value", *keep})),
+                     [F.coalesce(whole, F.lit(False)).alias("parsed"),
+                      *[F.try_variant_get("_v", f"$[0].{f}", "string").alias(f"_{f}") for f in fields]], keep)
 
 
-def _is_object(v: Column) -> Column:
-    return F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False))
+def _is_number(field: str) -> Column:
+    return F.col(f"_{field}").startswith(_NUMBER_MARK)
 
 
-def _text(v: Column, field: str) -> Column:
-    """A field as text: strings as sent, numbers in their JSON spelling, JSON null as null."""
-    text = F.try_variant_get(v, f"$.{field}", "string")
-    kind = F.schema_of_variant(F.try_variant_get(v, f"$.{field}", "variant"))
-    number = F.regexp_extract("value", _BEFORE_FIELD + rf'"{field}"\s*:\s*(-?[0-9][0-9.eE+-]*)', 1)
-    return F.when(kind.rlike("^(BIGINT|DECIMAL|DOUBLE|FLOAT)") & (number != ""), number).otherwise(text)
+def _text(field: str) -> Column:
+    """A field as text: texts as sent, numbers in their JSON spelling."""
+    text = F.col(f"_{field}")
+    return F.when(text.contains(_NUMBER_MARK), F.regexp_replace(text, f'"?{_NUMBER_MARK}([^"]*)"?', "$1")).otherwise(text)
 
 
 def decode_rating_messages(messages: DataFrame) -> DataFrame:
     """Topic rows to the seven rating fields as text; a non-object value gives all nulls."""
-    parsed = _parsed(messages.select("log_partition", "log_offset", "value"))
-    ok = _is_object(F.col("_v"))
-    return parsed.select("log_partition", "log_offset",
-                         *[F.when(ok, _text(F.col("_v"), c)).alias(c) for c in RATING_COLUMNS])
+    keep = ["log_partition", "log_offset"]
+    return _top_fields(messages, RATING_COLUMNS, keep).select(
+        *keep, *[F.when(F.col("parsed"), _text(c)).alias(c) for c in RATING_COLUMNS])
 
 
 def typed_rating_messages(messages: DataFrame) -> DataFrame:
     """Decoded rating messages with rating double, review_time bigint, review_length int."""
-    decoded = decode_rating_messages(messages)
-    return decoded.select(
-        "log_partition", "log_offset", "user_id", "meal_id",
-        parse_double("rating").alias("rating"),
-        parse_long("review_time").alias("review_time"),
-        "review_date", "review",
-        parse_int("review_length").alias("review_length"))
+    typed = {"rating": parse_double, "review_time": parse_long, "review_length": parse_int}
+    columns = [typed[c](c).alias(c) if c in typed else F.col(c) for c in RATING_COLUMNS]
+    return _computed(decode_rating_messages(messages), columns, ["log_partition", "log_offset"])
 
 
-_EVENT_FIELDS = ("event_id", "source", "user_id", "meal_id", "rating", "review", "review_date", "review_time",
-                 "event_time")
+def _normal_columns(now_epoch: int) -> dict[str, tuple[list[str], Column]]:
+    """Each normalised column with the fields that it reads."""
+    def present(field):
+        zero = _is_number(field) & (_text(field).try_cast("double") == 0)
+        return (F.col(f"_{field}") != "") & ~F.coalesce(zero, F.lit(False))
 
+    def text_or_empty(field):
+        return F.when(present(field), strip_or_empty(_text(field))).otherwise(F.lit(""))
 
-def _staged_fields(messages: DataFrame, fields) -> DataFrame:
-    """Parse each value once, then extract each field once (text and missing flag).
+    def number(field, read, kind):
+        # Numbers may have an exponent, which texts may not.
+        exact = read(_text(field))
+        return F.coalesce(exact, F.when(_is_number(field), _text(field).try_cast("double").try_cast(kind)))
 
-    Kept as separate projections so the optimiser does not inline the parse into every
-    field expression.
-    """
-    parsed = _parsed(messages)
-    extracted = parsed.select(
-        "*", _is_object(F.col("_v")).alias("_ok"),
-        *[_text(F.col("_v"), f).alias(f"_s_{f}") for f in fields],
-        *[F.variant_get(F.col("_v"), f"$.{f}", "variant").alias(f"_j_{f}") for f in fields])
-    flagged = extracted.select(
-        "*", *[(F.col(f"_s_{f}").isNotNull() & (F.col(f"_s_{f}") != "")
-                & ~F.coalesce(~F.to_json(F.col(f"_j_{f}")).startswith('"')
-                              & (F.try_variant_get(F.col(f"_j_{f}"), "$", "double") == 0), F.lit(False)))
-               .alias(f"_p_{f}") for f in fields])
-    return flagged.drop("_v", *[f"_j_{f}" for f in fields])
-
-
-def normalize_events(messages: DataFrame, now_epoch: int) -> DataFrame:
+    def epoch(field):
+        return F.when(present(field), number(field, parse_long, "bigint"))
+
+    today = F.date_format(F.timestamp_seconds(F.lit(now_epoch)), "yyyy-MM-dd")
+    sent = F.coalesce(epoch("event_time"), epoch("review_time"))
+    source = strip_or_empty(_text("source"))
+    return {
+        "event_id": (["event_id"], _text("event_id")),
+        "user_id": (["user_id"], text_or_empty("user_id")),
+        "meal_id": (["meal_id"], text_or_empty("meal_id")),
+        "rating": (["rating"], F.when(present("rating"), number("rating", parse_double, "double"))
+                   .otherwise(F.lit(0.0))),
+        "review": (["review"], text_or_empty("review")),
+        "review_date": (["review_date"], F.when(present("review_date"), _text("review_date")).otherwise(today)),
+        "review_time": (["event_time", "review_time"], F.coalesce(sent, F.lit(now_epoch).cast("bigint"))),
+        "source": (["source"], F.when(source == "", F.lit(DEFAULT_SOURCE)).otherwise(source)),
+        "event_epoch": (["event_time", "review_time"], sent),
+    }
+
+
+# What window statistics read of a message.
+WINDOW_COLUMNS = ("meal_id", "rating", "event_epoch")
+
+
+def normalize_events(messages: DataFrame, now_epoch: int, columns: tuple[str, ...] | None = None) -> DataFrame:
     """Every review message as the consumer reads it, plus the fields windows need.
 
     Ids and review: stripped text, missing giving ''. rating: the number or decimal text,
@@ -98,36 +127,16 @@ def normalize_events(messages: DataFrame, now_epoch: int) -> DataFrame:
     stripped, missing or blank giving 'replay'. Non-objects have ``parsed`` false and null
     fields. Also returns ``event_epoch`` (event_time, else the sent review_time, else null).
     "Missing" is absent, JSON null, empty text or a numeric 0.
-    """
-    staged = _staged_fields(messages, _EVENT_FIELDS)
-    today = F.date_format(F.timestamp_seconds(F.lit(now_epoch)), "yyyy-MM-dd")
-
-    def s(field):
-        return F.col(f"_s_{field}")
 
-    def present(field):
-        return F.col(f"_p_{field}")
-
-    def text_or_empty(field):
-        return F.when(present(field), strip_or_empty(s(field))).otherwise(F.lit(""))
-
-    event_time = F.when(present("event_time"), parse_long(s("event_time")))
-    sent_review_time = F.when(present("review_time"), parse_long(s("review_time")))
-    source = strip_text(s("source"))
-    cols = {
-        "event_id": s("event_id"),
-        "user_id": text_or_empty("user_id"),
-        "meal_id": text_or_empty("meal_id"),
-        "rating": F.when(~present("rating"), F.lit(0.0)).otherwise(parse_double(s("rating"))),
-        "review": text_or_empty("review"),
-        "review_date": F.when(present("review_date"), s("review_date")).otherwise(today),
-        "review_time": F.coalesce(event_time, sent_review_time, F.lit(now_epoch).cast("bigint")),
-        "source": F.when(F.coalesce(source, F.lit("")) == "", F.lit(DEFAULT_SOURCE)).otherwise(source),
-        "event_epoch": F.coalesce(event_time, sent_review_time),
-    }
-    ok = F.col("_ok")
-    return staged.select("log_partition", "log_offset", "log_time", "value", ok.alias("parsed"),
-                         *[F.when(ok, expr).alias(name) for name, expr in cols.items()])
+    ``columns`` names the derived columns that are wanted, so that only their fields are read.
+    """
+    every = _normal_columns(now_epoch)
+    wanted = {name: every[name] for name in columns or every}
+    fields = sorted({field for reads, _ in wanted.values() for field in reads})
+    keep = ["log_partition", "log_offset", "log_time", "value"]
+    return _computed(_top_fields(messages, fields, keep),
+                     [F.when(F.col("parsed"), column).alias(name) for name, (_, column) in wanted.items()],
+                     [*keep, "parsed"])
 
 
 NORMALIZED_COLUMNS = ["log_partition", "log_offset", "log_time", "parsed", "event_id", "user_id", "meal_id",

@@ -188,8 +188,8 @@ SELECT user_id, meal_id, rating, review_time, review_date, review, review_length
 """
 
 
-def normalized_events(spark: SparkSession, root: str, now_epoch: int = NOW_EPOCH) -> DataFrame:
-    return ev.normalize_events(load(spark, root, "review_events"), now_epoch)
+def normalized_events(spark: SparkSession, root: str, columns: tuple[str, ...] | None = None) -> DataFrame:
+    return ev.normalize_events(load(spark, root, "review_events"), NOW_EPOCH, columns)
 
 
 def normalized_review_events(spark: SparkSession, root: str) -> DataFrame:
@@ -205,7 +205,7 @@ def review_rejects(spark: SparkSession, root: str) -> DataFrame:
 
 def meal_window_stats_by_event_time(spark: SparkSession, root: str) -> DataFrame:
     """Sliding 2-hour windows every hour per meal by the event's own time, every input counted."""
-    inputs = ev.window_inputs(normalized_events(spark, root)).filter(F.col("event_epoch").isNotNull()) \
+    inputs = ev.window_inputs(normalized_events(spark, root, ev.WINDOW_COLUMNS)).filter(F.col("event_epoch").isNotNull()) \
         .withColumn("t", F.timestamp_seconds("event_epoch"))
     return window_stats(inputs, "t", "2 hours", "1 hour")
 

@@ -258,7 +258,7 @@ def search_meals(spark: SparkSession, root: str, queries=SAMPLE_QUERIES) -> Data
 def arrival_window_stats(spark: SparkSession, root: str, size: str = "2 seconds",
                          slide: str = "1 second") -> DataFrame:
     """Window stats by arrival time over the whole review topic (batch form of the stream)."""
-    inputs = ev.window_inputs(normalized_events(spark, root))
+    inputs = ev.window_inputs(normalized_events(spark, root, ("meal_id", "rating")))
     return window_stats(inputs, "log_time", size, slide)
 
 

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from platewise.operators.events import normalize_events, window_inputs
+from platewise.operators.events import WINDOW_COLUMNS, normalize_events, window_inputs
 from platewise.operators.windows import hot_score, latest_window_per_meal, window_stats
 from platewise.streaming.store import KeyedTable
 
@@ -47,7 +47,7 @@ def current_store(spark: SparkSession, path: str) -> KeyedTable:
 def event_time_window_stats(messages: DataFrame, now_epoch: int, size: str, slide: str,
                             watermark: str = "10 seconds") -> DataFrame:
     """Window stats over a message stream by the event's own time; events behind the watermark drop out."""
-    inputs = window_inputs(normalize_events(messages, now_epoch)).filter(F.col("event_epoch").isNotNull())
+    inputs = window_inputs(normalize_events(messages, now_epoch, WINDOW_COLUMNS)).filter(F.col("event_epoch").isNotNull())
     inputs = inputs.withColumn("_t", F.timestamp_seconds("event_epoch"))
     return window_stats(inputs.withWatermark("_t", watermark), "_t", size, slide)
 
@@ -84,7 +84,7 @@ def start_arrival_windows(messages: DataFrame, now_epoch: int, windows: KeyedTab
                           available_now: bool = True, processing_time: str | None = None) -> StreamingQuery:
     """Keep window stats by arrival (log_time) up to date; the batches' sums lie beside the checkpoint."""
     def merge(batch: DataFrame, batch_id: int) -> None:
-        inputs = window_inputs(normalize_events(batch, now_epoch))
+        inputs = window_inputs(normalize_events(batch, now_epoch, ("meal_id", "rating")))
         apply_window_batch(add_batch_sums(inputs, batch_id, f"{checkpoint}-sums", size, slide), batch_id, windows,
                            current)
 

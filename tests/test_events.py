@@ -134,8 +134,25 @@ def test_numbers_keep_their_spelling_and_value(spark):
     assert all(repr(r["x"]) == repr(r["y"]) and "E" not in (r["s"] or "") for r in back), back
 
 
-def test_messages_are_parsed_once(spark, small_root):
+def test_only_top_level_fields_are_read(spark):
+    """Made-up messages with fields of the same names inside nested objects and lists, and ends that are no JSON."""
+    values = ['{"rating": 4, "user_id": "U1", "meal_id": "M1", "order": {"rating": 1, "user_id": "X", "meal_id": 3}}',
+              '{"order": [{"rating": 1}], "user_id": "U2", "meal_id": "M1", "event_time": 1.7e9, "x": {"event_time": 5}}',
+              '{"rating": 4e0, "user_id": {"user_id": 1.50}, "meal_id": "\\"rating\\": 3"}',
+              '{"rating": 4} {"rating": 5}', '{"rating": 4}, 5', '{"rating": 04}', '{4: 1}', None]
+    got = ev.normalize_events(_messages(spark, values), 7).orderBy("log_offset").collect()
+    assert [(r["user_id"], r["meal_id"], r["rating"], r["review_time"]) for r in got[:3]] == [
+        ("U1", "M1", 4.0, 7), ("U2", "M1", 0.0, 1_700_000_000), ('{"user_id":1.50}', '"rating": 3', 4.0, 7)]
+    assert [r["parsed"] for r in got] == [True] * 3 + [False] * 5
+    # Made-up rating messages: numbers count by their text there.
+    rows = ev.typed_rating_messages(_messages(spark, values)).orderBy("log_offset").collect()
+    assert [r["rating"] for r in rows] == [4.0] + [None] * 7
+
+
+def test_messages_are_read_once(spark, small_root):
     from platewise.plans import events, serving
-    for job in (events.meal_window_stats_by_event_time, serving.hot_meals):
+    for job, reads in ((events.meal_window_stats_by_event_time, 5), (serving.hot_meals, 3)):
         plan = job(spark, small_root)._jdf.queryExecution().optimizedPlan().toString().lower()
         assert plan.count("parse_json") + plan.count("parsejson") == 1, plan
+        # Each field that windows use, and the end of the value.
+        assert plan.count("try_variant_get") + plan.count("variantget") == reads, plan
