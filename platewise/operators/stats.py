@@ -125,6 +125,28 @@ def most_frequent(raw: DataFrame, key: str, limit: int = 10, count_name: str = "
     return top_n(counts, order, limit).select("rank_no", key, count_name)
 
 
+def raw_data_report(raw: DataFrame, top: int = 10) -> DataFrame:
+    """The raw export at a glance: (section, position, label, rating, row_count), positions from 1.
+
+    Sections are the counts of ``raw_profile``, the rows per rating value (null first, NaN last), and
+    the users and meals with most rows.
+    """
+    names = ["rating_count", "user_count", "meal_count", "duplicate_pair_groups"]
+    counts = raw_profile(raw).select(F.posexplode(F.array(*[F.struct(F.lit(n).alias("label"), F.col(n).alias("row_count"))
+                                                            for n in names])))
+    # One row per distinct rating value, of which there are few.
+    values = rating_distribution(raw).withColumn("position", F.row_number().over(Window.orderBy("rating")))
+    parts = [counts.select(F.lit("counts"), F.col("pos") + 1, "col.label", F.lit(None).cast("double"), "col.row_count"),
+             values.select(F.lit("rating_distribution"), "position", F.lit(None).cast("string"), "rating", "rating_count")]
+    for section, key in (("top_users", "user_id"), ("top_meals", "meal_id")):
+        parts.append(most_frequent(raw, key, top).select(F.lit(section), "rank_no", key, F.lit(None).cast("double"),
+                                                         "row_count"))
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.union(part)
+    return out.toDF("section", "position", "label", "rating", "row_count")
+
+
 def table_counts(tables: dict[str, DataFrame]) -> DataFrame:
     """One row per named table with its row count, stacked with ``unionByName``."""
     parts = [df.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("table_name"), "row_count")

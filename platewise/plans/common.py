@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from platewise.operators.features import prepare_ratings, split_ratings
 from platewise.operators.ratings import clean_ratings
 from platewise.schemas import RATING_COLUMNS
-from platewise.session import kept_path, stable_path
+from platewise.session import kept_path, new_version
 from platewise.sources.tables import read_table
 
 
@@ -50,5 +50,8 @@ def serving_store(spark: SparkSession, root: str) -> str:
 
 
 def output_dir(spark: SparkSession, root: str, job: str) -> str:
-    """Stable output folder of ``job`` for the tables under ``root``."""
-    return stable_path(spark, f"out-{_digest(root)}/{job}")
+    """A new output folder of ``job`` for the tables under ``root``.
+
+    Each run has its own, so whoever reads the last run's output is not disturbed. Names sort by time.
+    """
+    return new_version(kept_path(spark, f"out-{_digest(root)}/{job}"))

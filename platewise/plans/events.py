@@ -11,7 +11,8 @@ from platewise.operators.stats import table_counts
 from platewise.operators.windows import window_stats
 from platewise.plans.common import load, output_dir, raw_ratings
 from platewise.schemas import RATING_COLUMNS, REVIEW_EVENT_COLUMNS
-from platewise.sources.files import register_table, write_csv, write_parquet
+from platewise.session import materialize
+from platewise.sources.files import query_table, register_table, write_csv, write_parquet
 
 # The clock of the sample deployment: 2024-01-31 00:00:00 UTC, just after the last event.
 NOW_EPOCH = 1706659200
@@ -187,6 +188,57 @@ r AS (SELECT *, row_number() OVER (PARTITION BY user_id, meal_id ORDER BY review
 SELECT user_id, meal_id, rating, review_time, review_date, review, review_length FROM r WHERE rn = 1
 """
 
+RATING_TOPIC_ETL_COUNTS_SQL = f"""
+WITH d AS ({RATING_MESSAGE_DECODE_SQL})
+SELECT (SELECT count(*) FROM d) AS raw_count,
+  (SELECT count(*) FROM d WHERE user_id IS NOT NULL AND meal_id IS NOT NULL AND rating BETWEEN 1 AND 5
+   AND NOT isnan(rating)) AS valid_count,
+  (SELECT count(*) FROM ({RATING_TOPIC_ETL_SQL})) AS clean_count
+"""
+
+_TOP_OF_CLEAN_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY rating_count DESC, round(value, 9) DESC, label) AS INT) AS position,
+  label, rating_count, value
+FROM (SELECT {0} AS label, count(*) AS rating_count, avg(rating) AS value FROM IDENTIFIER(:table) GROUP BY {0}
+      ORDER BY rating_count DESC, round(value, 9) DESC, label LIMIT 10)
+"""
+
+# The sections of the report on the registered clean ratings, asked of the catalog table in Spark SQL.
+CLEAN_RATING_REPORTS = {
+    "summary": """
+SELECT stack(6, 1, 'rating_count', CAST(ratings AS DOUBLE), 2, 'user_count', CAST(users AS DOUBLE),
+  3, 'meal_count', CAST(meals AS DOUBLE), 4, 'avg_rating', mean, 5, 'median_rating', median, 6, 'std_rating', deviation)
+  AS (position, label, value), CAST(NULL AS BIGINT) AS rating_count
+FROM (SELECT count(*) AS ratings, count(DISTINCT user_id) AS users, count(DISTINCT meal_id) AS meals, avg(rating) AS mean,
+  percentile_disc(0.5) WITHIN GROUP (ORDER BY rating) AS median, stddev_samp(rating) AS deviation FROM IDENTIFIER(:table))
+""",
+    "rating_distribution": """
+SELECT CAST(row_number() OVER (ORDER BY value) AS INT) AS position, CAST(NULL AS STRING) AS label, rating_count, value
+FROM (SELECT rating AS value, count(*) AS rating_count FROM IDENTIFIER(:table) GROUP BY rating)
+""",
+    "popular_meals": _TOP_OF_CLEAN_SQL.format("meal_id"),
+    "active_users": _TOP_OF_CLEAN_SQL.format("user_id"),
+}
+
+RATING_TOPIC_REPORT_SQL = f"""
+WITH c AS ({RATING_TOPIC_ETL_SQL}),
+s AS (SELECT count(*) AS n, count(DISTINCT user_id) AS u, count(DISTINCT meal_id) AS m, avg(rating) AS a,
+      quantile_disc(rating, 0.5) AS d, stddev_samp(rating) AS sd FROM c),
+pm AS (SELECT meal_id AS id, count(*) AS n, avg(rating) AS a FROM c GROUP BY 1),
+au AS (SELECT user_id AS id, count(*) AS n, avg(rating) AS a FROM c GROUP BY 1)
+SELECT 'summary' AS section, 1 AS position, 'rating_count' AS label, NULL::BIGINT AS rating_count, n::DOUBLE AS value FROM s
+UNION ALL SELECT 'summary', 2, 'user_count', NULL, u FROM s
+UNION ALL SELECT 'summary', 3, 'meal_count', NULL, m FROM s
+UNION ALL SELECT 'summary', 4, 'avg_rating', NULL, a FROM s
+UNION ALL SELECT 'summary', 5, 'median_rating', NULL, d FROM s
+UNION ALL SELECT 'summary', 6, 'std_rating', NULL, sd FROM s
+UNION ALL SELECT 'rating_distribution', row_number() OVER (ORDER BY rating), NULL, count(*), rating FROM c GROUP BY rating
+UNION ALL (SELECT 'popular_meals', row_number() OVER (ORDER BY n DESC, round(a, 9) DESC, id) AS r, id, n, a FROM pm
+           QUALIFY r <= 10)
+UNION ALL (SELECT 'active_users', row_number() OVER (ORDER BY n DESC, round(a, 9) DESC, id) AS r, id, n, a FROM au
+           QUALIFY r <= 10)
+"""
+
 
 def normalized_events(spark: SparkSession, root: str, columns: tuple[str, ...] | None = None) -> DataFrame:
     return ev.normalize_events(load(spark, root, "review_events"), NOW_EPOCH, columns)
@@ -247,26 +299,60 @@ def rating_message_decode(spark: SparkSession, root: str) -> DataFrame:
     return ev.typed_rating_messages(load(spark, root, "rating_messages"))
 
 
+CLEAN_TABLE = "clean_ratings"
+LAKE = "meal_lake"
+
+
 def ingest_ratings(messages: DataFrame, raw_path: str, clean_path: str, counts_path: str, table: str,
-                   database: str | None = "meal_lake") -> dict[str, DataFrame]:
+                   database: str | None = LAKE) -> dict[str, DataFrame]:
     """The rating ETL: decode, archive raw rows as CSV, keep the latest valid rating per pair,
     write it as Parquet and register it as an external table. Returns the clean rows and
-    the raw and clean row counts, which are also written as header CSV to ``counts_path``."""
+    the raw, valid and clean row counts, which are also written as header CSV to ``counts_path``."""
     spark = messages.sparkSession
     typed = ev.typed_rating_messages(messages).select(*RATING_COLUMNS)
     write_csv(typed, raw_path)
-    clean = latest_ratings(valid_ratings(typed))
-    write_parquet(clean, clean_path)
+    valid = valid_ratings(typed)
+    write_parquet(latest_ratings(valid), clean_path)
     register_table(spark, table, clean_path, database)
     stored = spark.read.parquet(clean_path)
-    counts = table_counts({"raw": typed, "clean": stored})
+    counts = materialize(table_counts({"raw": typed, "valid": valid, "clean": stored}))
     write_csv(counts.coalesce(1), counts_path)
     return {"clean": stored, "counts": counts}
 
 
+def _ingest_topic(spark: SparkSession, root: str, out: str | None = None) -> dict[str, DataFrame]:
+    folder = out or output_dir(spark, root, "rating_etl")
+    return ingest_ratings(load(spark, root, "rating_messages"), f"{folder}/raw_csv", f"{folder}/clean",
+                          f"{folder}/row_counts", CLEAN_TABLE)
+
+
 def rating_topic_etl(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Rating topic to the clean, registered rating table; returns the clean rows."""
-    folder = out or output_dir(spark, root, "rating_etl")
-    result = ingest_ratings(load(spark, root, "rating_messages"), f"{folder}/raw_csv", f"{folder}/clean",
-                            f"{folder}/row_counts", "clean_ratings")
-    return result["clean"]
+    return _ingest_topic(spark, root, out)["clean"]
+
+
+def rating_topic_etl_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Load the rating topic and return how many messages were read, were valid and were kept."""
+    counts = _ingest_topic(spark, root)["counts"]
+    return counts.agg(*[F.max(F.when(F.col("table_name") == name, F.col("row_count"))).alias(f"{name}_count")
+                        for name in ("raw", "valid", "clean")])
+
+
+def report_clean_ratings(spark: SparkSession, table: str, out: str) -> DataFrame:
+    """Summary, distribution and rankings of a registered clean rating table.
+
+    Returns (section, position, label, rating_count, value); each section is also written as a header CSV
+    under ``out``.
+    """
+    parts = []
+    for section, sql in CLEAN_RATING_REPORTS.items():
+        rows = materialize(query_table(spark, table, sql).select("position", "label", "rating_count", "value"))
+        write_csv(rows.coalesce(1), f"{out}/{section}")
+        parts.append(rows.select(F.lit(section).alias("section"), "*"))
+    return parts[0].union(parts[1]).union(parts[2]).union(parts[3])
+
+
+def rating_topic_report(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Load the rating topic, then report on the table that the load registers."""
+    rating_topic_etl(spark, root)
+    return report_clean_ratings(spark, f"{LAKE}.{CLEAN_TABLE}", out or output_dir(spark, root, "rating_topic_report"))

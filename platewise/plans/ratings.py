@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from platewise.operators import stats
+from platewise.operators import stats, trends
 from platewise.operators.features import id_mappings, split_ratings, training_triples
 from platewise.operators.numbering import top_n
 from platewise.operators.ratings import latest_ratings as latest_op
@@ -116,6 +116,49 @@ SELECT * FROM (
 TABLE_ROW_COUNTS_SQL = " UNION ALL ".join(
     f"SELECT '{t}' AS table_name, count(*) AS row_count FROM {t}" for t in SERVICE_TABLES)
 
+RAW_DATA_REPORT_SQL = f"""
+WITH p AS ({RAW_RATING_PROFILE_SQL}),
+d AS (SELECT rating, count(*) AS n FROM meal_ratings GROUP BY rating),
+u AS (SELECT user_id AS id, count(*) AS n FROM meal_ratings GROUP BY 1),
+m AS (SELECT meal_id AS id, count(*) AS n FROM meal_ratings GROUP BY 1)
+SELECT 'counts' AS section, 1 AS position, 'rating_count' AS label, NULL::DOUBLE AS rating, rating_count AS row_count FROM p
+UNION ALL SELECT 'counts', 2, 'user_count', NULL, user_count FROM p
+UNION ALL SELECT 'counts', 3, 'meal_count', NULL, meal_count FROM p
+UNION ALL SELECT 'counts', 4, 'duplicate_pair_groups', NULL, duplicate_pair_groups FROM p
+UNION ALL SELECT 'rating_distribution', row_number() OVER (ORDER BY rating NULLS FIRST), NULL, rating, n FROM d
+UNION ALL (SELECT 'top_users', row_number() OVER (ORDER BY n DESC, id NULLS LAST) AS r, id, NULL, n FROM u QUALIFY r <= 10)
+UNION ALL (SELECT 'top_meals', row_number() OVER (ORDER BY n DESC, id NULLS LAST) AS r, id, NULL, n FROM m QUALIFY r <= 10)
+"""
+
+# The date of a rating in SQL, null unless it is written in one of two ways and exists.
+_DATE_SQL = ("CASE WHEN regexp_full_match(review_date, '[0-9]{4}(-[0-9]{2}-[0-9]{2}|/[0-9]{2}/[0-9]{2})') "
+             "THEN try_strptime(replace(review_date, '/', '-'), '%Y-%m-%d') END")
+
+RATING_MONTHLY_TREND_SQL = _with_clean(f"""
+SELECT meal_id, strftime({_DATE_SQL}, '%Y-%m') AS month, count(*) AS rating_count, avg(rating) AS avg_rating
+FROM clean GROUP BY ALL
+""")
+
+USER_RETENTION_COHORTS_SQL = f"""
+WITH r AS (SELECT DISTINCT user_id, date_trunc('month', {_DATE_SQL}) AS month FROM ({VALID_RATINGS_SQL})
+           WHERE {_DATE_SQL} IS NOT NULL),
+f AS (SELECT user_id, min(month) AS cohort FROM r GROUP BY user_id),
+s AS (SELECT cohort, count(*) AS cohort_size FROM f GROUP BY cohort)
+SELECT strftime(cohort, '%Y-%m') AS cohort_month, date_diff('month', cohort, month)::INTEGER AS months_since,
+  any_value(cohort_size) AS cohort_size, count(*) AS active_users, count(*) / any_value(cohort_size) AS retention
+FROM r JOIN f USING (user_id) JOIN s USING (cohort) GROUP BY cohort, month
+"""
+
+REVIEW_TERM_RATINGS_SQL = _with_clean(r"""
+, h AS (SELECT user_id, meal_id, rating, unnest(regexp_extract_all(review, '\p{Han}+')) AS run FROM clean),
+t AS (
+  SELECT user_id, meal_id, rating, unnest(list_transform(range(1, length(run)), lambda i: substr(run, i, 2))) AS term FROM h
+  UNION ALL SELECT user_id, meal_id, rating, lower(unnest(regexp_extract_all(review, '[A-Za-z]+'))) FROM clean
+)
+SELECT term, count(*) AS review_count, avg(rating) AS avg_rating
+FROM (SELECT DISTINCT * FROM t) GROUP BY term
+""")
+
 
 def latest_ratings(spark: SparkSession, root: str) -> DataFrame:
     """One row per (user, meal) over all raw rows: the most recent rating."""
@@ -222,6 +265,26 @@ def most_active_users_raw(spark: SparkSession, root: str) -> DataFrame:
     return data_check_report(raw_ratings(spark, root))["top_users"]
 
 
+def raw_data_report(spark: SparkSession, root: str) -> DataFrame:
+    """Counts, rating distribution and most frequent users and meals of the raw export, in one table."""
+    return stats.raw_data_report(raw_ratings(spark, root))
+
+
+def rating_monthly_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Number and mean of clean ratings per meal and month."""
+    return trends.monthly_trend(clean(spark, root))
+
+
+def user_retention_cohorts(spark: SparkSession, root: str) -> DataFrame:
+    """The share of each month's new users who rate again in later months."""
+    return trends.retention_cohorts(valid_op(raw_ratings(spark, root)))
+
+
+def review_term_ratings(spark: SparkSession, root: str) -> DataFrame:
+    """Words of the clean ratings' reviews, with the number of reviews and their mean rating."""
+    return trends.term_ratings(clean(spark, root))
+
+
 def active_member_cohort(spark: SparkSession, root: str, size: int = 300) -> DataFrame:
     """The users with most raw rating rows (non-empty ids), the seeded member cohort."""
     raw = raw_ratings(spark, root).filter(F.col("user_id").isNotNull() & (F.col("user_id") != ""))

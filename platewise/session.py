@@ -64,12 +64,6 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{root}/platewise/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def stable_path(spark: SparkSession, name: str) -> str:
-    """A fixed folder path for outputs that later jobs of the same session reuse."""
-    root = checkpoint_root(spark).rstrip("/")
-    return f"{root}/platewise/{name}"
-
-
 def kept_path(spark: SparkSession, name: str) -> str:
     """A folder path that later sessions find again.
 
@@ -142,5 +136,5 @@ def local_path(path: str) -> str:
     return path[len("file:"):] if path.startswith("file:") else path
 
 
-__all__ = ["build_session", "checkpoint_root", "scratch_path", "stable_path", "kept_path", "new_version",
+__all__ = ["build_session", "checkpoint_root", "scratch_path", "kept_path", "new_version",
            "last_version", "materialize", "path_exists", "is_file", "list_folders", "remove_path", "local_path"]

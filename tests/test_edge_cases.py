@@ -141,7 +141,9 @@ def test_catalog_tables(spark, tmp_path):
     write_parquet(df, path)
     name = register_table(spark, "clean_ratings", path, "meal_lake_test")
     register_table(spark, "clean_ratings", path, "meal_lake_test")   # recreated, not duplicated
-    got = query_table(spark, name, "SELECT count(*) AS n, avg(rating) AS a FROM t").first()
+    sql = "SELECT count(*) AS n, avg(rating) AS a FROM IDENTIFIER(:table) WHERE user_id = :user"
+    got = query_table(spark, name, sql, user="U1").first()
+    assert query_table(spark, name, sql, user="' OR 1 = 1 --").first()["n"] == 0
     assert (got["n"], got["a"]) == (1, 4.0)
     assert not math.isnan(got["a"])
     assert spark.table(name).filter(F.col("user_id") == "U1").count() == 1

@@ -22,6 +22,8 @@ CASES = [
     ("review_replay_events", jobs.review_replay_events, jobs.REVIEW_REPLAY_EVENTS_SQL),
     ("rating_message_decode", jobs.rating_message_decode, jobs.RATING_MESSAGE_DECODE_SQL),
     ("rating_topic_etl", jobs.rating_topic_etl, jobs.RATING_TOPIC_ETL_SQL),
+    ("rating_topic_etl_counts", jobs.rating_topic_etl_counts, jobs.RATING_TOPIC_ETL_COUNTS_SQL),
+    ("rating_topic_report", jobs.rating_topic_report, jobs.RATING_TOPIC_REPORT_SQL),
 ]
 
 

@@ -23,6 +23,10 @@ CASES = [
     ("active_member_cohort", jobs.active_member_cohort, jobs.ACTIVE_MEMBER_COHORT_SQL),
     ("table_row_counts", jobs.table_row_counts, jobs.TABLE_ROW_COUNTS_SQL),
     ("most_active_users_raw", jobs.most_active_users_raw, jobs.MOST_ACTIVE_USERS_RAW_SQL),
+    ("raw_data_report", jobs.raw_data_report, jobs.RAW_DATA_REPORT_SQL),
+    ("rating_monthly_trend", jobs.rating_monthly_trend, jobs.RATING_MONTHLY_TREND_SQL),
+    ("user_retention_cohorts", jobs.user_retention_cohorts, jobs.USER_RETENTION_COHORTS_SQL),
+    ("review_term_ratings", jobs.review_term_ratings, jobs.REVIEW_TERM_RATINGS_SQL),
 ]
 
 
@@ -31,3 +35,20 @@ CASES = [
 def test_matches_sql(spark, small_root, odd_root, name, job, sql, which):
     root = small_root if which == "small" else odd_root
     assert_same(job(spark, root), duck(root), sql)
+
+
+def test_terms_of_a_review(spark):
+    """Made-up reviews: Han pairs overlap, other characters end a run, and a term counts once per review."""
+    from platewise.operators.trends import term_ratings
+    reviews = spark.createDataFrame([("汤很鲜, Too salty TOO", 2.0), ("汤、很鲜\n\U00020000\U00020001", 4.0), ("", 1.0), (None, 5.0)],
+                                    "review string, rating double")
+    got = {r["term"]: (r["review_count"], r["avg_rating"]) for r in term_ratings(reviews).collect()}
+    assert got == {"汤很": (1, 2.0), "很鲜": (2, 3.0), "too": (1, 2.0), "salty": (1, 2.0), "\U00020000\U00020001": (1, 4.0)}
+
+
+def test_dates_written_two_ways(spark):
+    """Made-up dates; only whole dates that exist are read."""
+    from platewise.functions.dates import parse_date
+    texts = ["2020-02-29", "2020/02/29", "2021-02-29", "2020-02/29", "2020-2-9", " 2020-02-29", "2020-02-29\n", "", None]
+    rows = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
+    assert [str(r[0]) for r in rows.orderBy("i").select(parse_date("t")).collect()] == ["2020-02-29"] * 2 + ["None"] * 7

@@ -43,7 +43,22 @@ def test_etl_reports_its_counts(spark, small_root, tmp_path):
     kept = events.rating_topic_etl(spark, small_root, str(tmp_path)).count()
     counts = spark.read.option("header", True).csv(str(tmp_path / "row_counts")).collect()
     messages = spark.read.parquet(f"{small_root}/rating_messages.parquet").count()
-    assert {tuple(map(str, r)) for r in counts} == {("raw", str(messages)), ("clean", str(kept))}
+    found = {r["table_name"]: int(r["row_count"]) for r in counts}
+    assert found["raw"] == messages and found["clean"] == kept and kept < found["valid"] < messages
+
+
+def test_results_outlive_the_next_run(spark, small_root):
+    """Every run writes anew; whoever holds the last run's rows reads on."""
+    for job in (events.rating_topic_etl, ratings.als_training_prep):
+        first = job(spark, small_root)
+        second = job(spark, small_root)
+        assert first.inputFiles() != second.inputFiles() and rows(first) == rows(second)
+
+
+def test_report_of_an_empty_table(spark, tmp_path):
+    spark.createDataFrame([], "user_id string, meal_id string, rating double").write.saveAsTable("no_ratings")
+    report = events.report_clean_ratings(spark, "no_ratings", str(tmp_path)).orderBy("position").collect()
+    assert [(r["section"], r["value"]) for r in report] == [("summary", 0.0)] * 3 + [("summary", None)] * 3
 
 
 def test_page_bundles(spark, small_root):
