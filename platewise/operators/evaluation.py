@@ -5,6 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from platewise.operators.features import frequency_index
+from platewise.session import materialize
+
 
 def _global_mean(train: DataFrame) -> Column:
     # A scalar subquery: computed once and substituted as a constant, kept lazy instead of
@@ -55,3 +58,47 @@ def evaluate(predictions: DataFrame, model_type: str, with_mae: bool = False,
     if with_mae:
         cols.append(F.avg(F.abs(err)).alias("mae"))
     return predictions.agg(*cols)
+
+
+def popular_lists(train: DataFrame, users: DataFrame, n: int = 10) -> DataFrame:
+    """(user_index, meal_index): for each user the ``n`` meals with most training rows that they have no row for.
+
+    Meals are ranked once, ties by meal_id. A user with t training rows finds their list among the
+    first n + t ranks, so no user is paired with the whole menu.
+    """
+    meals = materialize(frequency_index(train, "meal_id", "place").join(
+        train.select("meal_id", "meal_index").distinct(), "meal_id").select("meal_index", "place"))
+    rated = (train.join(users, "user_index").join(meals, "meal_index").groupBy("user_index")
+             .agg(F.collect_set("place").alias("rated")))
+    free = F.array_except(F.sequence(F.lit(0), F.size("rated") + n - 1), "rated")
+    return (rated.select("user_index", F.explode(F.slice(free, 1, n)).alias("place"))
+            .join(meals, "place").select("user_index", "meal_index"))
+
+
+def list_quality(lists: dict[str, DataFrame], train: DataFrame, test: DataFrame) -> DataFrame:
+    """How many held-out meals each model's lists find: one row per model, over the users with training and test rows.
+
+    ``lists`` has (user_index, meal_index) per model. A hit is a listed meal with a test row of the user.
+    Ratios over nothing are null.
+    """
+    users = test.select("user_index").distinct().join(train.select("user_index").distinct(), "user_index", "left_semi")
+    held = test.select("user_index", "meal_index").join(users, "user_index", "left_semi")
+    user_count, test_rows = (held.agg(a).scalar() for a in (F.countDistinct("user_index"), F.count(F.lit(1))))
+    menu = train.agg(F.countDistinct("meal_index")).scalar()
+    parts = []
+    for model, entries in lists.items():
+        found = (entries.select("user_index", "meal_index").join(users, "user_index", "left_semi")
+                 .join(held.withColumn("hit", F.lit(1)), ["user_index", "meal_index"], "left")
+                 .agg(F.count(F.lit(1)).alias("listed_count"), F.count("hit").alias("hit_count"),
+                      F.countDistinct(F.when(F.col("hit") == 1, F.col("user_index"))).alias("_users_hit"),
+                      F.countDistinct("meal_index").alias("_meals")))
+        parts.append(found.select(F.lit(model).alias("model"), "*"))
+    every = parts[0]
+    for part in parts[1:]:
+        every = every.unionByName(part)
+    return every.withColumns({"user_count": user_count, "test_rows": test_rows}).select(
+        "model", "user_count", "listed_count", "test_rows", "hit_count",
+        F.try_divide("hit_count", "listed_count").alias("precision"),
+        F.try_divide("hit_count", "test_rows").alias("recall"),
+        F.try_divide("_users_hit", "user_count").alias("hit_rate"),
+        F.try_divide(F.col("_meals"), menu).alias("meal_coverage"))

@@ -14,7 +14,7 @@ from platewise.operators.cosine import cosine_top_k
 from platewise.operators.features import split_ratings, training_triples
 from platewise.plans.common import load, output_dir, prepared
 from platewise.session import kept_path, last_version, materialize, new_version
-from platewise.sources.files import write_csv
+from platewise.sources.files import write_csv, write_parquet
 from platewise.sources.models import input_fingerprint, load_model, save_model
 from platewise.sources.releases import publish, published
 from platewise.sources.tables import table_path
@@ -161,6 +161,25 @@ SELECT 'itemcf' AS model_type, 30 AS top_similar_n, 2 AS min_common_users, count
   sqrt(avg((rating - predicted_score) ^ 2)) AS rmse, avg(abs(rating - predicted_score)) AS mae FROM j
 """
 
+RECOMMENDATION_LIST_QUALITY_SQL = _ITEMCF_SQL + """
+, us AS (SELECT DISTINCT user_id FROM te WHERE user_id IN (SELECT user_id FROM tr)),
+held AS (SELECT * FROM te WHERE user_id IN (SELECT user_id FROM us)),
+pop AS (SELECT meal_id, count(*) AS n FROM tr GROUP BY meal_id),
+lists AS (
+  SELECT 'itemcf' AS model, user_id, meal_id FROM recs WHERE user_id IN (SELECT user_id FROM us)
+  UNION ALL SELECT 'popular', user_id, meal_id FROM (
+    SELECT us.user_id, pop.meal_id, row_number() OVER (PARTITION BY us.user_id ORDER BY n DESC, pop.meal_id) AS r
+    FROM us, pop WHERE NOT EXISTS (SELECT 1 FROM tr WHERE tr.user_id = us.user_id AND tr.meal_id = pop.meal_id))
+  WHERE r <= 10
+)
+SELECT model, (SELECT count(*) FROM us) AS user_count, count(*) AS listed_count, (SELECT count(*) FROM held) AS test_rows,
+  count(h.meal_id) AS hit_count, count(h.meal_id) / count(*) AS precision,
+  count(h.meal_id) / (SELECT count(*) FROM held) AS recall,
+  count(DISTINCT h.user_id) / (SELECT count(*) FROM us) AS hit_rate,
+  count(DISTINCT l.meal_id) / (SELECT count(*) FROM pop) AS meal_coverage
+FROM lists l LEFT JOIN held h ON h.user_id = l.user_id AND h.meal_id = l.meal_id GROUP BY model
+"""
+
 FACTOR_COSINE_NEIGHBOURS_SQL = """
 WITH v AS (
   SELECT vec_id, CAST(embedding AS DOUBLE[]) AS e, len(embedding) AS n,
@@ -254,11 +273,15 @@ def itemcf_scores(spark: SparkSession, root: str) -> DataFrame:
     return _itemcf_scores(ModelInputs(spark, root)).select("user_id", "meal_id", "predicted_score", "evidence_count")
 
 
-def itemcf_user_recommendation_table(inputs: ModelInputs) -> DataFrame:
-    return cf.itemcf_recommendations(_itemcf_scores(inputs)).select(
+def named_recommendations(scores: DataFrame) -> DataFrame:
+    return cf.itemcf_recommendations(scores).select(
         "user_id", "rank_no", "meal_id", "predicted_score", "evidence_count", "user_index", "meal_index")
 
 
+def itemcf_user_recommendation_table(inputs: ModelInputs) -> DataFrame:
+    return named_recommendations(_itemcf_scores(inputs))
+
+
 def itemcf_user_recommendations(spark: SparkSession, root: str) -> DataFrame:
     """Item-based top 10 per user, saved for the policy jobs."""
     rows = itemcf_user_recommendation_table(ModelInputs(spark, root))
@@ -399,16 +422,57 @@ def saved_als_similarities(spark: SparkSession, root: str) -> DataFrame:
     return _saved_by_model(spark, root, "als_meal_similarities", lambda: als_meal_similarities(spark, root))
 
 
+ALS_MEAL_SIMILARITIES_EXACT_SQL = """
+WITH v AS (
+  SELECT meal_id, meal_index, CAST(features AS DOUBLE[]) AS e, len(features) AS n FROM item_factors
+  WHERE len(features) > 0 AND len(list_filter(features, lambda x: x IS NULL OR isnan(x) OR isinf(x))) = 0
+    AND len(list_filter(features, lambda x: x <> 0)) > 0
+), p AS (
+  SELECT a.meal_id, b.meal_id AS similar_meal_id, a.meal_index, b.meal_index AS similar_meal_index,
+    list_dot_product(a.e, b.e) / sqrt(list_dot_product(a.e, a.e)) / sqrt(list_dot_product(b.e, b.e)) AS similarity
+  FROM v a JOIN v b ON a.meal_id <> b.meal_id AND a.n = b.n
+)
+SELECT * FROM (
+  SELECT *, CAST(row_number() OVER (PARTITION BY meal_id ORDER BY round(similarity, 9) DESC, similar_meal_id) AS INTEGER)
+    AS rank_no FROM p) WHERE rank_no <= 10
+"""
+
+
+def als_meal_similarities_exact(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Ten nearest meals per meal of a saved factor model, written as Parquet; nothing is fitted."""
+    factors = load(spark, root, "item_factors")
+    top = cosine_top_k(factors, "meal_id", "features", k=10)
+    index = factors.select(F.col("meal_id").alias("key"), "meal_index")
+    named = top.join(index, "key").join(index.select(F.col("key").alias("other_key"),
+                                                     F.col("meal_index").alias("similar_meal_index")), "other_key")
+    folder = out or output_dir(spark, root, "als_meal_similarities")
+    write_parquet(named.select(F.col("key").alias("meal_id"), "rank_no", F.col("other_key").alias("similar_meal_id"),
+                               "similarity", "meal_index", "similar_meal_index"), folder)
+    return spark.read.parquet(folder)
+
+
+def recommendation_list_quality(spark: SparkSession, root: str) -> DataFrame:
+    """What the item-based lists find of the held-out meals, beside lists of the most rated meals."""
+    inputs = ModelInputs(spark, root)
+    users = inputs.test.select("user_index").distinct()
+    return ev.list_quality({"itemcf": materialize(itemcf_user_recommendation_table(inputs).select("user_index", "meal_index")),
+                            "popular": materialize(ev.popular_lists(inputs.train, users))}, inputs.train, inputs.test)
+
+
 def factor_cosine_neighbours(spark: SparkSession, root: str) -> DataFrame:
     """Ten nearest vectors per vector of the embeddings table, exact over all pairs."""
     top = cosine_top_k(load(spark, root, "embeddings"), "vec_id", "embedding", k=10)
     return top.select(F.col("key").alias("vec_id"), "rank_no", F.col("other_key").alias("other_id"), "similarity")
 
 
+def metrics_of(tuned: TunedModel, scores: DataFrame) -> DataFrame:
+    """Every model's metrics: the tuned candidates, the baselines and the item-based ``scores``."""
+    stacked = tuned.metrics.unionByName(cf.itemcf_metrics(tuned.inputs.test, scores), allowMissingColumns=True)
+    return stacked.select("model_type", "als_rank", "max_iter", "reg_param", "top_similar_n", "min_common_users",
+                          "test_rows", "prediction_rows", "prediction_coverage", "rmse", "mae")
+
+
 def model_metrics_table(spark: SparkSession, root: str) -> DataFrame:
     """ALS candidates, baselines and the item-based row in one table, by model_type."""
     tuned = TunedModel(spark, root)
-    stacked = tuned.metrics.unionByName(itemcf_metric_row(tuned.inputs), allowMissingColumns=True)
-    cols = ["model_type", "als_rank", "max_iter", "reg_param", "top_similar_n", "min_common_users", "test_rows",
-            "prediction_rows", "prediction_coverage", "rmse", "mae"]
-    return stacked.select(*cols).orderBy("model_type", "als_rank", "max_iter", "reg_param")
+    return metrics_of(tuned, _itemcf_scores(tuned.inputs)).orderBy("model_type", "als_rank", "max_iter", "reg_param")

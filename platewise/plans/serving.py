@@ -11,11 +11,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from platewise.functions.text import strip_or_empty
+from platewise.operators import als as als_op
 from platewise.operators import events as ev
+from platewise.operators import itemcf as cf
 from platewise.operators import policy
 from platewise.operators import serving as sv
 from platewise.operators import stats
 from platewise.operators import tables as tb
+from platewise.operators.products import number_items, top_products
 from platewise.operators.windows import latest_window_per_meal, window_stats
 from platewise.plans import events as events_sql
 from platewise.plans import models as mj
@@ -30,6 +33,8 @@ from platewise.streaming.consumer import ARRIVAL, HISTORY_VALUES, REVIEW_VALUES,
 from platewise.streaming.store import merge_keyed
 
 AS_OF = "2024-01-31"
+# Numbers per meal in the saved factor table.
+FACTORS = 10
 # Search strings of the sample report, as a user would type them.
 SAMPLE_QUERIES = ("M7", "鸡", "pad thai", "CAESAR", "%", "50%", "_", "  ")
 
@@ -328,6 +333,37 @@ def member_home_pages(spark: SparkSession, root: str) -> DataFrame:
         "realtime_top_meals")
 
 
+def fresh_user_recommendations(spark: SparkSession, root: str) -> DataFrame:
+    """Ten unreviewed meals per reviewer from the current review table and saved meal factors, without a fit."""
+    items = number_items(als_op.usable_factors(load(spark, root, "item_factors"), FACTORS), "meal_id", "features")
+    users = als_op.fold_in_users(migrated_reviews(spark, root).select("user_id", "meal_id", "rating"), items, FACTORS)
+    top = top_products(materialize(users), items, 10, "user_id", "meal_id")
+    return top.select("user_id", "rank_no", "meal_id", F.col("product").alias("predicted_rating"))
+
+
+def offline_results_refresh(spark: SparkSession, root: str) -> DataFrame:
+    """Compute every stored result that the pages read, replace all of them at once, and count their rows.
+
+    The factor model is tuned anew and kept; both of its lists come from it.
+    """
+    tuned = mj.TunedModel(spark, root, refit=True)
+    ratings = materialize(clean(spark, root).select(*MODEL_COLUMNS))
+    neighbours = materialize(cf.itemcf_similarities(tuned.inputs.train, tuned.inputs.meal_ids))
+    scores = materialize(cf.itemcf_scores(tuned.inputs.train, neighbours))
+    tables = {
+        "rating_summary": (stats.rating_summary(ratings), ["rating_count"]),
+        "rating_distribution": (stats.rating_distribution(ratings), ["rating"]),
+        "popular_meals": (stats.popular_meals(stats.meal_stats(ratings)), ["meal_id"]),
+        "active_users": (stats.user_profiles(stats.user_stats(ratings)), ["user_id"]),
+        "model_metrics": (mj.metrics_of(tuned, scores), ["model_type"]),
+        "als_user_recommendations": (mj.als_user_recommendation_table(tuned), ["user_id"]),
+        "als_meal_similarities": (mj.als_meal_similarity_table(tuned), ["meal_id"]),
+        "itemcf_user_recommendations": (mj.named_recommendations(scores), ["user_id"]),
+        "itemcf_meal_similarities": (neighbours, ["meal_id"]),
+    }
+    return stats.table_counts(publish(spark, mj.results_store(spark, root), tables))
+
+
 def similar_meals(spark: SparkSession, root: str) -> DataFrame:
     """ALS and item-based neighbour lists of every catalog meal."""
     return policy.similar_meals(load(spark, root, "meals"), mj.saved_als_similarities(spark, root),

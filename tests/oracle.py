@@ -8,7 +8,7 @@ import os
 import duckdb
 
 TABLES = ("meal_ratings", "rating_messages", "review_events", "members", "meals", "meal_reviews",
-          "order_history", "review_forms", "embeddings")
+          "order_history", "review_forms", "embeddings", "item_factors")
 
 
 def duck(root: str) -> duckdb.DuckDBPyConnection:
