@@ -12,7 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from platewise.functions.numbers import decimal_text, fullwidth_to_ascii, parse_double, parse_int, parse_long
-from platewise.functions.text import strip_or_empty, strip_text
+from platewise.functions.steps import computed
+from platewise.functions.text import strip_or_empty
 from platewise.operators.numbering import number_rows
 from platewise.schemas import RATING_COLUMNS
 
@@ -32,14 +33,6 @@ _UP_TO_NUMBER = rf'(?s)\G((?:[^"0-9-]++|"(?:[^"\\]++|\\.)*+")*+)({_NUMBER})'
 _END = "end"
 
 
-def _computed(df: DataFrame, columns: list[Column], keep: list[str]) -> DataFrame:
-    """The columns ``keep`` and new ``columns``, which later steps take as they are.
-
-    Filters and projections cannot pass a generator, so nothing in ``columns`` is computed twice.
-    """
-    return df.select(*keep, F.inline(F.array(F.struct(*columns))))
-
-
 def _top_fields(messages: DataFrame, fields: list[str], keep: list[str]) -> DataFrame:
     """Columns ``keep``, ``parsed`` (the value is one JSON object) and each field as text.
 
@@ -51,7 +44,7 @@ def _top_fields(messages: DataFrame, fields: list[str], keep: list[str]) -> Data
     # The parser stops after one value; a second element behind it shows that nothing else follows.
     value = F.try_parse_json(F.concat(F.lit("["), marked, F.lit(f',"{_END}"]')))
     whole = F.col("value").rlike(r"^\s*\{") & (F.try_variant_get("_v", "$[1]", "string") == _END)
-    return _computed(_computed(messages, [value.alias("_v")], sorted({"value", *keep})),
+    return computed(computed(messages, [value.alias("_v")], sorted({"value", *keep})),
                      [F.coalesce(whole, F.lit(False)).alias("parsed"),
                       *[F.try_variant_get("_v", f"$[0].{f}", "string").alias(f"_{f}") for f in fields]], keep)
 
@@ -77,7 +70,7 @@ def typed_rating_messages(messages: DataFrame) -> DataFrame:
     """Decoded rating messages with rating double, review_time bigint, review_length int."""
     typed = {"rating": parse_double, "review_time": parse_long, "review_length": parse_int}
     columns = [typed[c](c).alias(c) if c in typed else F.col(c) for c in RATING_COLUMNS]
-    return _computed(decode_rating_messages(messages), columns, ["log_partition", "log_offset"])
+    return computed(decode_rating_messages(messages), columns, ["log_partition", "log_offset"])
 
 
 def _normal_columns(now_epoch: int) -> dict[str, tuple[list[str], Column]]:
@@ -134,7 +127,7 @@ def normalize_events(messages: DataFrame, now_epoch: int, columns: tuple[str, ..
     wanted = {name: every[name] for name in columns or every}
     fields = sorted({field for reads, _ in wanted.values() for field in reads})
     keep = ["log_partition", "log_offset", "log_time", "value"]
-    return _computed(_top_fields(messages, fields, keep),
+    return computed(_top_fields(messages, fields, keep),
                      [F.when(F.col("parsed"), column).alias(name) for name, (_, column) in wanted.items()],
                      [*keep, "parsed"])
 
