@@ -1,8 +1,8 @@
 """Documents whose sets of word shingles are similar: an n-gram Jaccard join by MinHash.
 
-Signatures are kept as a forest: each tree sorts the documents by its own sequence of minimal
-hashes, and documents below a common prefix are candidates. The prefixes start long and are
-shortened until pairs at the threshold meet in some tree with the probability asked for. All
+Each of several trees has its own sequence of minimal hashes, and documents that share a prefix of it
+are candidates. The length of the prefix follows from the probability with which pairs at the threshold
+are to meet in some tree, so it is the same for all documents and known before any is read. All
 candidates are then compared on their full shingle sets.
 
 Candidates of all trees are first put together into families, so each document's shingles
@@ -34,6 +34,8 @@ LONGEST_PREFIX = 12
 RECALL = 0.999
 # Shingles that one task compares at a time.
 BLOCK_SHINGLES = 500_000
+# A shorter text counts as so many shingles: short texts have many more pairs for their size.
+LEAST_SHINGLES = 125
 # Entries of the table of common shingles that is filled at a time.
 TABLE_CELLS = 500_000
 
@@ -154,14 +156,32 @@ def similar_pairs(sets: list[np.ndarray], similarity: float) -> Iterator[tuple[n
         if len(counts):
             step = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
             others = holders[np.repeat(begins[shingle[mine]], counts) + step]
-            cells = np.repeat(owner[mine] - first, counts) * len(sets) + others
-            cell, both = np.unique(cells, return_counts=True)
+            cells = np.bincount(np.repeat(owner[mine] - first, counts) * len(sets) + others)
+            cell = np.flatnonzero(cells)
+            both = cells[cell]
             i, j = cell // len(sets) + first, cell % len(sets)
             close = (i < j) & (both >= similarity * (sizes[i] + sizes[j] - both) - 1e-9)
             yield i[close], j[close]
         first = end
 
 
+def _ends(nearest: np.ndarray) -> np.ndarray:
+    """Where each index arrives that follows ``nearest`` to its end."""
+    while (nearest != nearest[nearest]).any():
+        nearest = nearest[nearest]
+    return nearest
+
+
+def _connect(nearest: np.ndarray, i: np.ndarray, j: np.ndarray) -> None:
+    """Join the groups of ``i`` and ``j``; following ``nearest`` leads to the smallest index of a group."""
+    while len(i):
+        nearest[:] = _ends(nearest)
+        i, j = np.minimum(nearest[i], nearest[j]), np.maximum(nearest[i], nearest[j])
+        apart = i != j
+        i, j = i[apart], j[apart]
+        np.minimum.at(nearest, j, i)
+
+
 def compare(members: DataFrame, similarity: float = SIMILARITY, block: int = BLOCK_SHINGLES) -> DataFrame:
     """(doc_id, links, nearest) for the members (doc_id, family, words, text) of families.
 
@@ -170,7 +190,7 @@ def compare(members: DataFrame, similarity: float = SIMILARITY, block: int = BLO
     Small families share tasks. A family above ``block`` shingles is dealt into parts, and each
     task compares two of them. Repeated rows are compared once.
     """
-    weights = members.groupBy("family").agg(F.sum("words").alias("n"))
+    weights = members.groupBy("family").agg(F.sum(F.greatest("words", F.lit(LEAST_SHINGLES))).alias("n"))
     weights = stored(weights.withColumn("parts", F.ceil(F.col("n") / F.lit(block)).cast("int")), "families")
     bins = max(1, int((weights.agg(F.sum("n")).first()[0] or 0) // block) * 2)
     part = F.pmod(F.xxhash64("doc_id"), "parts").cast("int")
@@ -186,19 +206,13 @@ def compare(members: DataFrame, similarity: float = SIMILARITY, block: int = BLO
         rows = rows.sort_values("doc_id", kind="stable")
         ids, parts = rows["doc_id"].to_numpy(), rows["part"].to_numpy()
         links, nearest = np.zeros(len(ids), np.int64), np.arange(len(ids))
-        met = [(i[keep], j[keep]) for i, j in similar_pairs([np.frombuffer(x, "<u8") for x in rows["shingles"]], similarity)
-               if len(keep := np.flatnonzero(parts[i] != parts[j] if key[1] != key[2] else ids[i] != ids[j]))]
-        for i, j in met:
+        # Pairs are added up part by part and then forgotten; a family of templates has millions.
+        for i, j in similar_pairs([np.frombuffer(x, "<u8") for x in rows["shingles"]], similarity):
+            keep = parts[i] != parts[j] if key[1] != key[2] else ids[i] != ids[j]
+            i, j = i[keep], j[keep]
             links += np.bincount(i, minlength=len(ids)) + np.bincount(j, minlength=len(ids))
-        while True:
-            before = nearest.copy()
-            for i, j in met:
-                least = np.minimum(nearest[i], nearest[j])
-                np.minimum.at(nearest, i, least)
-                np.minimum.at(nearest, j, least)
-            nearest = nearest[nearest]
-            if (nearest == before).all():
-                break
+            _connect(nearest, i, j)
+        nearest = _ends(nearest)
         linked = links > 0
         return pd.DataFrame({"doc_id": ids[linked], "links": links[linked], "nearest": ids[nearest[linked]]})
 

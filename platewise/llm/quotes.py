@@ -17,15 +17,21 @@ from platewise.operators.numbering import number_rows
 # Passages are matched in chunks of so many rows.
 CHUNK_ROWS = 10_000
 _QUOTE = r"^((?:[ \t]*>)+)"
+# What mail programs write above a quote, over one or two lines: English, German, French, Spanish.
+_INTRODUCTION = (r"(?m)^((?:[ \t]*>)*+)[ \t]*+(?:On|Am|Le|El) [^\n]{1,200}?(?:\n\1[ \t]*+[^\n]{0,200}?)?"
+                 r"(?:wrote|schrieb[^\n:]{0,200}|a écrit|escribió) ?:[ \t\r]*+\n(?:\1[ \t\r]*+\n)?(?=\1[ \t]*+>)")
 
 
 def _leveled(text: Column) -> Column:
-    """The lines of a text as structs of quote level and text without the quote marks."""
+    """The lines of a text as structs of quote level and text without the quote marks.
+
+    A line that introduces a quote ("On Monday Ann wrote:") belongs to no one's words and is left out.
+    """
     def line(x: Column) -> Column:
         marks = F.regexp_extract(x, _QUOTE, 1)
         return F.struct(F.length(F.regexp_replace(marks, r"[^>]", "")).alias("level"),
                         F.regexp_replace(x, _QUOTE + " ?", "").alias("body"))
-    return F.transform(F.split(F.coalesce(text, F.lit("")), r"\r?\n"), line)
+    return F.transform(F.split(F.regexp_replace(F.coalesce(text, F.lit("")), _INTRODUCTION, ""), r"\r?\n"), line)
 
 
 def own_text(text: Column) -> Column:
@@ -86,8 +92,14 @@ def link_replies(messages: DataFrame) -> DataFrame:
 
     A quoted passage belongs to the latest earlier message that wrote it. Of several messages quoted,
     the one with the lowest quote level is answered, then the one with the longest passage, then the latest.
+    Where an id was used at several times, the first one counts for all of its rows, so links only ever
+    lead back in time.
     """
-    return (last_writers(stored(passages(messages), "passages"))
+    first = (messages.filter("message_id IS NOT NULL").groupBy(F.col("message_id").alias("of"))
+             .agg(F.min("sent").alias("first")))
+    found = passages(messages)
+    dated = found.join(first, found["message_id"] == first["of"]).withColumn("sent", F.col("first"))
+    return (last_writers(stored(dated.drop("of", "first"), "passages"))
             .filter(F.col("writer.message_id") != F.col("message_id"))
             .groupBy("message_id")
             .agg(F.max(F.struct(-F.col("level"), "size", "writer.sent", "writer.message_id"))["message_id"]

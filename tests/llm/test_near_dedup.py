@@ -2,6 +2,8 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
+
 from platewise.llm import near_dedup
 from platewise.llm.graph import components
 from platewise.llm.storage import stored
@@ -67,6 +69,30 @@ def test_large_family_is_compared_in_blocks(spark):
     assert found[1500] == found[10**6] and len(found[1500]) > 40
 
 
+def test_template_pages(spark):
+    """Made-up short pages that differ in one word: every pair is similar."""
+    rows = [(i, " ".join(f"w{n}" for n in range(30)) + f" page{i}", "", "", 0) for i in range(3000)]
+    members = frame(spark, rows).selectExpr("doc_id", "text", "0L AS family", "31L AS words")
+    links, nearest = {}, {}
+    for r in near_dedup.compare(members, 0.8, 100_000).collect():
+        links[r["doc_id"]] = links.get(r["doc_id"], 0) + r["links"]
+        nearest.setdefault(r["doc_id"], set()).add(r["nearest"])
+    assert set(links.values()) == {2999} and len(links) == 3000
+    assert all(min(x) <= i for i, x in nearest.items())
+
+
+def test_groups_join_in_any_order():
+    rng = np.random.default_rng(4)
+    nearest, edges = np.arange(200), rng.integers(0, 200, size=(12, 2, 15))
+    for i, j in edges:
+        near_dedup._connect(nearest, i, j)
+    want = list(range(200))
+    for _ in range(200):
+        for i, j in edges.transpose(0, 2, 1).reshape(-1, 2):
+            want[i] = want[j] = min(want[i], want[j])
+    assert near_dedup._ends(nearest).tolist() == want
+
+
 def test_prefix_shortens_until_recall():
     assert near_dedup.prefix_length(0.8, 24, 0.999) == 6
     assert near_dedup.prefix_length(0.8, 24, 0.5) > 6 > near_dedup.prefix_length(0.5, 24, 0.999)
