@@ -131,6 +131,11 @@ class Bucket:
             del self.live[digest]
             self.filter.discard(digest)
 
+    def rename(self, digest: bytes, owner: int) -> None:
+        """Give a live digest another owner."""
+        if digest in self.live:
+            self.live[digest][0] = owner
+
     def _resize(self) -> None:
         capacity = 2 * self.filter.rows * SLOTS
         while True:
@@ -170,25 +175,32 @@ def build_index(digests: DataFrame, buckets: int) -> DataFrame:
     return update_index(None, combined(digests, buckets))
 
 
-def update_index(index: DataFrame | None, added: DataFrame, removed: DataFrame | None = None) -> DataFrame:
-    """The index after insertions and deletions, both as rows of ``combined``.
+# What a change does to a digest, in the order in which changes apply.
+ADD, REMOVE, RENAME = 1, -1, -2
+
 
-    Buckets are worked on side by side, each in one task with its own changes. Insertions come
-    before deletions. After a deletion the owner stays, as a name for the digest, even if it
-    was the document deleted.
+def update_index(index: DataFrame | None, added: DataFrame, removed: DataFrame | None = None,
+                 renamed: DataFrame | None = None) -> DataFrame:
+    """The index after insertions, deletions and new owners, all as rows of ``combined``.
+
+    Buckets are worked on side by side, each in one task with its own changes. After a deletion the
+    owner stays as it was, even if it is the document deleted; ``delete_documents`` finds a live one.
     """
-    changes = added.withColumn("sign", F.lit(1))
-    if removed is not None:
-        changes = changes.unionByName(removed.withColumn("sign", F.lit(-1)))
+    changes = added.withColumn("sign", F.lit(ADD))
+    for rows, sign in ((removed, REMOVE), (renamed, RENAME)):
+        if rows is not None:
+            changes = changes.unionByName(rows.withColumn("sign", F.lit(sign)))
 
     def apply(number: int, state: pd.DataFrame | None, rows: pd.DataFrame) -> pd.DataFrame:
         bucket = Bucket(state.iloc[0]) if state is not None and len(state) else Bucket(expected=len(rows))
         rows = rows.sort_values(["sign", "owner"], ascending=[False, True], kind="stable")
         for digest, owner, n, sign in zip(rows["digest"], rows["owner"], rows["documents"], rows["sign"]):
-            if sign > 0:
+            if sign == ADD:
                 bucket.insert(bytes(digest), int(owner), int(n))
-            else:
+            elif sign == REMOVE:
                 bucket.remove(bytes(digest), int(n))
+            else:
+                bucket.rename(bytes(digest), int(owner))
         return bucket.state(number)
 
     if index is None:
@@ -208,6 +220,31 @@ def live_digests(index: DataFrame) -> DataFrame:
     return index.mapInPandas(rows, "digest string, owner long, group_size long")
 
 
+def deal_anew(index: DataFrame, buckets: int) -> DataFrame:
+    """The same index in another number of buckets, so that a growing one keeps fitting its tasks.
+
+    Filters are built from the stored digests; the documents are not read again.
+    """
+    rows = live_digests(index)
+    return update_index(None, rows.select(bucket_of(F.col("digest"), buckets).alias("bucket"),
+                                          F.unhex("digest").alias("digest"), "owner",
+                                          F.col("group_size").alias("documents")))
+
+
+def delete_documents(index: DataFrame, removed: DataFrame, live: DataFrame, buckets: int) -> DataFrame:
+    """The index without the documents ``removed``; every digest is owned by a document that is still there.
+
+    ``removed`` and ``live``, the documents that stay, have (doc_id, digest). Only digests that lost their
+    owner are looked up among the live documents. The index has to be stored, as it is read twice.
+    """
+    gone = removed.select(F.col("digest").alias("of"), F.coalesce("doc_id", F.lit(NO_ID)).alias("was")).distinct()
+    held = live_digests(index)
+    orphans = held.join(gone, (held["digest"] == gone["of"]) & (held["owner"] == gone["was"]), "left_semi")
+    heirs = combined(live.join(orphans.select("digest"), "digest", "left_semi"), buckets)
+    least = heirs.groupBy("bucket", "digest").agg(F.min("owner").alias("owner"), F.lit(0).cast("long").alias("documents"))
+    return update_index(index, heirs.limit(0), combined(removed, buckets), least)
+
+
 def with_first_id(digests: DataFrame) -> DataFrame:
     """Add ``first_id``, the smallest id with an equal digest, to (doc_id, digest).
 

@@ -6,6 +6,7 @@ import re
 
 from platewise.llm import exact_dedup as dedup
 from pyspark.sql import functions as F
+from platewise.llm.storage import stored
 from tests.llm.cases import COLUMNS, corpus, frame, saved
 
 
@@ -47,6 +48,24 @@ def test_index_takes_insertions_and_deletions(spark):
     assert got == {digest(f"text {i}"): (i, 3 if i < 20 else 2) for i in range(5, 40)}
 
 
+def test_deleted_owners_are_replaced_and_buckets_added(spark):
+    rows = [(i, f"text {i % 40}", "", "", 0) for i in range(100)]
+    of = lambda rs: frame(spark, rs).select("doc_id", dedup.normal_digest(F.col("text")).alias("digest"))
+    gone = rows[:10] + rows[40:45] + rows[90:95] + [rows[30], rows[70]]
+    left = [r for r in rows if r not in gone]
+    index = stored(dedup.build_index(of(rows), 3), "index")
+    index = stored(dedup.delete_documents(index, of(gone), of(left), 3), "index")
+    want = {}
+    for i, text, *_ in left:
+        owner, n = want.get(digest(text), (i, 0))
+        want[digest(text)] = (min(owner, i), n + 1)
+    for state in (index, dedup.deal_anew(index, 11)):
+        assert {r["digest"]: (r["owner"], r["group_size"]) for r in dedup.live_digests(state).collect()} == want
+    assert dedup.deal_anew(index, 11).count() > 3
+    again = dedup.update_index(stored(dedup.deal_anew(index, 11), "index"), dedup.combined(of([(0, "text 5", "", "", 0)]), 11))
+    assert {r["owner"] for r in dedup.live_digests(again).filter(F.col("digest") == digest("text 5")).collect()} == {0}
+
+
 def test_odd_rows(spark):
     assert dedup.find_copies(spark.createDataFrame([], COLUMNS)).count() == 0
     rows = [(None, "a  b", "", "", 0), (3, "a\tb", "", "", 0), (2, "a b", "", "", 0), (None, "alone", "", "", 0),
