@@ -160,17 +160,22 @@ def window_inputs(normalized: DataFrame) -> DataFrame:
 
 # --- producing -------------------------------------------------------------------------
 
-def backfill_events(ratings: DataFrame, now_epoch: int) -> DataFrame:
+REPLAY_ORDER = ("review_time", "user_id", "meal_id", "rating", "review_date", "review", "review_length")
+
+
+def backfill_events(ratings: DataFrame, now_epoch: int, order_by: tuple[str, ...] = REPLAY_ORDER,
+                    limit: int = 0) -> DataFrame:
     """Rating export rows as replayed review events.
 
-    Rows are numbered 1, 2, ... by review_time then every other column ascending (nulls
-    first) before any row is dropped, so dropped rows leave gaps. Text is stripped; missing
-    values take defaults from ``now_epoch``; rows with an empty id or a rating at most 0
-    are dropped (ratings above 5 and NaN pass).
+    Rows are numbered 1, 2, ... by the columns ``order_by`` and then all others, ascending (nulls
+    first), before any row is dropped, so dropped rows leave gaps. Of these, the first ``limit`` are
+    replayed, or all if it is 0. Text is stripped; missing values take defaults from ``now_epoch``;
+    rows with an empty id or a rating at most 0 are dropped (ratings above 5 and NaN pass).
     """
-    order = [F.col(c).asc_nulls_first() for c in ["review_time", "user_id", "meal_id", "rating", "review_date",
-                                                  "review", "review_length"]]
+    order = [F.col(c).asc_nulls_first() for c in dict.fromkeys([*order_by, *REPLAY_ORDER])]
     numbered = number_rows(ratings.select(*RATING_COLUMNS), order, "_seq", start=1, spread_ties=True)
+    if limit:
+        numbered = numbered.filter(F.col("_seq") <= limit)
     now_ts = F.timestamp_seconds(F.lit(now_epoch))
     review = strip_or_empty("review")
     length = F.col("review_length")

@@ -13,6 +13,7 @@ from platewise.plans.common import load, output_dir, raw_ratings
 from platewise.schemas import RATING_COLUMNS, REVIEW_EVENT_COLUMNS
 from platewise.session import materialize
 from platewise.sources.files import query_table, register_table, write_csv, write_parquet
+from platewise.sources.topics import publish_text
 
 # The clock of the sample deployment: 2024-01-31 00:00:00 UTC, just after the last event.
 NOW_EPOCH = 1706659200
@@ -282,7 +283,7 @@ def review_event_messages(spark: SparkSession, root: str, out: str | None = None
     """Replayed review events as JSON messages, also sent to a text topic folder."""
     messages = ev.event_messages(review_replay_events(spark, root), REVIEW_EVENT_COLUMNS)
     folder = out or output_dir(spark, root, "review_topic")
-    messages.select("value").write.mode("overwrite").text(folder)
+    publish_text(messages, folder)
     return messages
 
 
@@ -290,7 +291,7 @@ def rating_topic_messages(spark: SparkSession, root: str, out: str | None = None
     """Each rating export row as an all-text JSON message, also sent to a text topic folder."""
     messages = ev.rating_messages(raw_ratings(spark, root))
     folder = out or output_dir(spark, root, "rating_topic")
-    messages.write.mode("overwrite").text(folder)
+    publish_text(messages, folder)
     return messages
 
 

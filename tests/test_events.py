@@ -136,6 +136,15 @@ def test_numbers_keep_their_spelling_and_value(spark):
     assert all(repr(r["x"]) == repr(r["y"]) and "E" not in (r["s"] or "") for r in back), back
 
 
+def test_replay_in_another_order_and_in_part(spark, small_root):
+    raw = jobs.raw_ratings(spark, small_root)
+    whole = ev.backfill_events(raw, 0, ("rating", "meal_id")).count()
+    part = ev.backfill_events(raw, 0, ("rating", "meal_id"), limit=300).collect()
+    assert 0 < len(part) < 300 < whole  # ratings of 0 come first and are dropped after numbering
+    numbers = {int(r["event_id"].split("-")[1]): r["rating"] for r in part}
+    assert max(numbers) <= 300 and [numbers[n] for n in sorted(numbers)] == sorted(numbers.values())
+
+
 def test_only_top_level_fields_are_read(spark):
     """Made-up messages with fields of the same names inside nested objects and lists, and ends that are no JSON."""
     values = ['{"rating": 4, "user_id": "U1", "meal_id": "M1", "order": {"rating": 1, "user_id": "X", "meal_id": 3}}',
