@@ -58,10 +58,11 @@ def seeds_of(docs: DataFrame, window: int = WINDOW) -> DataFrame:
 
 
 def suffixes_of(docs: DataFrame, window: int = WINDOW) -> DataFrame:
-    """The suffixes of (doc_id, text, seeds) that may repeat: (upper, lower, doc_id, at, spread).
+    """The suffixes of (doc_id, text, seeds) that may repeat: (upper, lower, doc_id, at, again, spread).
 
     ``upper`` holds the tree's edges down to 25 words, ``lower`` the one down to the window's end;
-    ``at`` is the first word. Of equal suffixes in one batch only the smallest document's goes
+    ``at`` is the first word. Where a document repeats itself, its equal suffixes are one row, and
+    ``again`` lists the first words of the others. Of equal suffixes in one batch only the smallest document's goes
     into the tree. The others are repeats already and pass by it: for them ``upper`` and ``lower``
     are random, so that they spread, and ``spread`` is set.
     """
@@ -80,7 +81,7 @@ def suffixes_of(docs: DataFrame, window: int = WINDOW) -> DataFrame:
                 starts, rows = (x[np.isin(mine, keys)] for x in (starts, rows))
                 yield _combine(hashes, starts, rows, part.column("doc_id").to_numpy(), words, window)
 
-    return docs.mapInArrow(run, "upper long, lower long, doc_id long, at int, spread boolean")
+    return docs.mapInArrow(run, "upper long, lower long, doc_id long, at int, again array<int>, spread boolean")
 
 
 def _combine(hashes: np.ndarray, starts: np.ndarray, rows: np.ndarray, ids: np.ndarray, words: Words,
@@ -91,18 +92,28 @@ def _combine(hashes: np.ndarray, starts: np.ndarray, rows: np.ndarray, ids: np.n
     upper = (top & np.uint64(0xFFFFFFFF00000000)) | (middle >> np.uint64(32))
     docs = ids[rows]
     at = starts - np.searchsorted(words.rows, rows)
-    order = np.lexsort((docs, whole, upper))
+    order = np.lexsort((at, docs, whole, upper))
     upper, whole, docs, at = upper[order], whole[order], docs[order], at[order]
     node = np.ones(len(order), bool)
     node[1:] = (upper[1:] != upper[:-1]) | (whole[1:] != whole[:-1])
     smallest = docs[np.flatnonzero(node)][np.cumsum(node) - 1] if len(order) else docs
+    own = node.copy()
+    own[1:] |= docs[1:] != docs[:-1]
+    again = _further(at, own)
+    upper, whole, docs, at, smallest = (x[own] for x in (upper, whole, docs, at, smallest))
     later = docs > smallest
     salt = mix(docs.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) + at.astype(np.uint64))
     upper, whole = np.where(later, salt, upper), np.where(later, mix(salt), whole)
-    # A document's own repetitions of the passage add nothing to the tree.
     return pa.RecordBatch.from_arrays([pa.array(upper.view(np.int64)), pa.array(whole.view(np.int64)), pa.array(docs),
-                                       pa.array(at.astype(np.int32)), pa.array(later)],
-                                      ["upper", "lower", "doc_id", "at", "spread"])
+                                       pa.array(at.astype(np.int32)), again, pa.array(later)],
+                                      ["upper", "lower", "doc_id", "at", "again", "spread"])
+
+
+def _further(values: np.ndarray, first: np.ndarray) -> pa.Array:
+    """For each run of ``values`` that begins at a ``first``, the list of its other values; null if there are none."""
+    sizes = np.diff(np.append(np.flatnonzero(first), len(values))) - 1
+    offsets = np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32)
+    return pa.ListArray.from_arrays(pa.array(offsets), pa.array(values[~first].astype(np.int32)), mask=pa.array(sizes == 0))
 
 
 def repeated_windows(suffixes: DataFrame) -> DataFrame:
@@ -127,7 +138,11 @@ def repeated_windows(suffixes: DataFrame) -> DataFrame:
             first = firsts[np.cumsum(node) - 1]
             upper_before, lower_before, first_before = upper[-1], lower[-1], first[-1]
             found = spread | (docs > first)
-            yield pa.RecordBatch.from_arrays([pa.array(docs[found]), pa.array(at[found])], ["doc_id", "at"])
+            again = batch.column("again").filter(pa.array(found))
+            more = again.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.concatenate([docs[found], np.repeat(docs[found], more)])),
+                 pa.array(np.concatenate([at[found], again.flatten().to_numpy()]))], ["doc_id", "at"])
 
     return (suffixes.repartitionByRange("upper", "lower").sortWithinPartitions("upper", "lower", "doc_id")
             .mapInArrow(run, "doc_id long, at int"))
@@ -136,9 +151,11 @@ def repeated_windows(suffixes: DataFrame) -> DataFrame:
 def remove_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     """Take every passage of ``window`` words out of all documents but the first that has it.
 
-    ``docs`` has doc_id (a whole number) and text. Returns doc_id, n_words, n_removed and kept_text:
-    the words that stay, joined by single spaces. A word goes if a window that covers it also
-    starts in a document with a smaller id; windows are judged on the texts as given.
+    ``docs`` has doc_id (a whole number) and text. Returns doc_id, n_words, n_removed, repeats and
+    kept_text: the words that stay, joined by single spaces. A word goes if a window that covers it
+    also starts in a document with a smaller id; windows are judged on the texts as given. ``repeats``
+    lists the repeated passages as (first, end) in words, the end exclusive. Each is as long as can be:
+    all windows within it repeat, and one word more on either side would add one that does not.
 
     A null text is empty, a text shorter than the window stays whole. Rows without an id neither
     lose nor take words. Where an id stands on different texts, its rows stay whole; repeated
@@ -165,7 +182,8 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     marks = (found.join(known, "doc_id", "full")
              .select("doc_id", "found", F.coalesce(F.col("texts") == 1, F.lit(False)).alias("copied")))
     return texts.join(marks, "doc_id", "left").select("doc_id", "text", "found", "copied").mapInArrow(
-        _cut(window), "doc_id long, n_words long, n_removed long, kept_text string")
+        _cut(window), "doc_id long, n_words long, n_removed long, "
+        "repeats array<struct<first: int, end: int>>, kept_text string")
 
 
 def _cut(window: int):
@@ -183,11 +201,14 @@ def _keep_words(part: pa.RecordBatch, words: Words, window: int) -> pa.RecordBat
     starts_of = np.cumsum(counts) - counts
     found = part.column("found")
     rows = np.repeat(np.arange(len(part)), found.value_lengths().fill_null(0).to_numpy(zero_copy_only=False))
-    at = starts_of[rows] + found.flatten().to_numpy()
-    size = len(words.rows) + 1
-    cover = np.bincount(at, minlength=size) - np.bincount(at + window, minlength=size)
-    copied = part.column("copied").fill_null(False).to_numpy(zero_copy_only=False) & (counts >= window)
-    gone = (np.cumsum(cover[:-1]) > 0) | copied[words.rows]
+    copied = part.column("copied").fill_null(False).to_numpy(zero_copy_only=False)
+    hit = copied[words.rows] & (np.arange(len(words.rows)) + window <= words.row_ends())
+    hit[starts_of[rows] + found.flatten().to_numpy()] = True
+    hits = np.flatnonzero(hit)
+    cover = np.zeros(len(hit) + 1, np.int64)
+    cover[hits] += 1
+    cover[hits + window] -= 1
+    gone = np.cumsum(cover[:-1]) > 0
     removed = np.bincount(words.rows[gone], minlength=len(part))
 
     # Bytes to keep: those of words that stay, and one space after each but the text's last.
@@ -204,8 +225,22 @@ def _keep_words(part: pa.RecordBatch, words: Words, window: int) -> pa.RecordBat
     ends = np.concatenate([[0], np.cumsum(keep)])[words.offsets]
     kept = pa.LargeStringArray.from_buffers(len(part), pa.py_buffer(ends.astype(np.int64)), pa.py_buffer(data[keep]))
     return pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(counts.astype(np.int64)),
-                                       pa.array(removed.astype(np.int64)), kept.cast(pa.string())],
-                                      ["doc_id", "n_words", "n_removed", "kept_text"])
+                                       pa.array(removed.astype(np.int64)), _passages(hits, words.rows, starts_of, window),
+                                       kept.cast(pa.string())],
+                                      ["doc_id", "n_words", "n_removed", "repeats", "kept_text"])
+
+
+def _passages(hits: np.ndarray, row_of: np.ndarray, starts_of: np.ndarray, window: int) -> pa.Array:
+    """Join found windows that follow one another word by word into (first, end), a list per text."""
+    rows = row_of[hits]
+    edge = np.ones(len(hits) + 1, bool)
+    edge[1:-1] = (hits[1:] != hits[:-1] + 1) | (rows[1:] != rows[:-1])
+    first, last = edge[:-1], edge[1:]
+    begin = (hits - starts_of[rows])[first].astype(np.int32)
+    end = (hits - starts_of[rows])[last].astype(np.int32) + np.int32(window)
+    offsets = np.concatenate([[0], np.cumsum(np.bincount(rows[first], minlength=len(starts_of)))]).astype(np.int32)
+    return pa.ListArray.from_arrays(pa.array(offsets), pa.StructArray.from_arrays([pa.array(begin), pa.array(end)],
+                                                                                  ["first", "end"]))
 
 
 def document_repeats(spark: SparkSession, root: str) -> DataFrame:

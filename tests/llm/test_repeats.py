@@ -1,6 +1,9 @@
 from __future__ import annotations
 
 import hashlib
+import random
+
+from pyspark.sql import functions as F
 
 from platewise.llm import repeats
 from tests.llm.cases import COLUMNS, corpus, frame, saved, words
@@ -41,6 +44,38 @@ def test_short_window_and_repetition_within_a_document(spark):
     assert got == {1: "a b c d a b c d", 2: "x y", 3: "", 4: ""}
 
 
+def test_passages_are_as_long_as_can_be(spark):
+    """Against every window of every smaller document, also for texts that repeat themselves."""
+    rng, window = random.Random(4), 4
+    rows = [(i, " ".join(rng.choice("abc") for _ in range(rng.randrange(0, 40))), "", "", 0) for i in range(60)]
+    rows += [(100, "x y " * 300, "", "", 0), (101, "z " + "x y " * 200, "", "", 0), (102, "x y " * 300, "", "", 0)]
+    runs = lambda text: [tuple(text.split()[i:i + window]) for i in range(len(text.split()) - window + 1)]
+    seen, want = set(), {}
+    for key, text, *_ in rows:
+        hits = [run in seen for run in runs(text)] + [False]
+        want[key], begin = [], None
+        for i, hit in enumerate(hits):
+            if hit and begin is None:
+                begin = i
+            elif not hit and begin is not None:
+                want[key].append((begin, i - 1 + window))
+                begin = None
+        seen.update(runs(text))
+    got = {r["doc_id"]: [tuple(p) for p in r["repeats"]] for r in repeats.remove_repeats(frame(spark, rows), window).collect()}
+    assert got == want
+    assert got[101] == [(1, 401)] and got[102] == [(0, 600)]
+
+
+def test_a_text_that_repeats_itself_has_few_suffixes(spark):
+    """A phrase said over and over is no hot key: its suffixes are one row for each of its words."""
+    docs = spark.createDataFrame([(1, "x y z " * 5000)], "doc_id long, text string")
+    seeds = repeats.seeds_of(docs.selectExpr("doc_id", "0L AS text_key", "text")).groupBy("doc_id").agg(
+        F.collect_set("seed").alias("seeds"))
+    found = repeats.suffixes_of(docs.join(seeds, "doc_id")).collect()
+    assert len(found) == 3
+    assert sorted(at for r in found for at in [r["at"], *r["again"]]) == list(range(15000 - repeats.WINDOW + 1))
+
+
 def test_odd_rows(spark):
     assert repeats.remove_repeats(spark.createDataFrame([], COLUMNS)).count() == 0
     text = " ".join(map(str, range(60)))
