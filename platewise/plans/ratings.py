@@ -139,6 +139,30 @@ SELECT meal_id, strftime({_DATE_SQL}, '%Y-%m') AS month, count(*) AS rating_coun
 FROM clean GROUP BY ALL
 """)
 
+MEAL_RATING_SHIFTS_SQL = _with_clean(f"""
+, d AS (SELECT meal_id, rating, date_trunc('month', {_DATE_SQL}) AS month FROM clean WHERE {_DATE_SQL} IS NOT NULL),
+p AS (SELECT *, month > (SELECT max(month) FROM d) - INTERVAL 3 MONTH AS recent FROM d),
+s AS (SELECT meal_id, count(*) FILTER (WHERE recent) AS recent_count, avg(rating) FILTER (WHERE recent) AS recent_avg,
+  count(*) FILTER (WHERE NOT recent) AS earlier_count, avg(rating) FILTER (WHERE NOT recent) AS earlier_avg,
+  stddev_samp(rating) AS spread FROM p GROUP BY meal_id),
+z AS (SELECT *, recent_avg - earlier_avg AS change,
+  CASE WHEN spread > 1e-4 THEN (recent_avg - earlier_avg) / (spread * sqrt(1 / recent_count + 1 / earlier_count)) END
+    AS z_score FROM s WHERE recent_count > 0 AND earlier_count > 0)
+SELECT * EXCLUDE (spread), coalesce(abs(z_score) >= 3, false) AS shifted FROM z
+""")
+
+CATEGORY_PREFERENCES_SQL = """
+WITH o AS (SELECT user_id, category, rating FROM order_history JOIN meals USING (meal_id)
+           WHERE rating BETWEEN 1 AND 5 AND NOT isnan(rating) AND category IS NOT NULL
+             AND user_id IN (SELECT user_id FROM members)),
+u AS (SELECT user_id, count(*) AS orders, count(DISTINCT category) AS categories, avg(rating) AS own_avg
+      FROM o GROUP BY user_id)
+SELECT user_id, category, count(*) AS order_count, count(*) / any_value(orders) AS order_share, avg(rating) AS avg_rating,
+  avg(rating) - any_value(own_avg) AS above_own_avg
+FROM o JOIN u USING (user_id) GROUP BY user_id, category
+HAVING count(*) * any_value(categories) > any_value(orders) AND avg(rating) > any_value(own_avg)
+"""
+
 USER_RETENTION_COHORTS_SQL = f"""
 WITH r AS (SELECT DISTINCT user_id, date_trunc('month', {_DATE_SQL}) AS month FROM ({VALID_RATINGS_SQL})
            WHERE {_DATE_SQL} IS NOT NULL),
@@ -275,6 +299,16 @@ def rating_monthly_trend(spark: SparkSession, root: str) -> DataFrame:
     return trends.monthly_trend(clean(spark, root))
 
 
+def meal_rating_shifts(spark: SparkSession, root: str) -> DataFrame:
+    """Meals whose latest ratings differ from their earlier ones, to spot changed recipes or suppliers."""
+    return trends.rating_shifts(clean(spark, root))
+
+
+def category_preferences(spark: SparkSession, root: str) -> DataFrame:
+    """The menu categories that each member orders and rates above their own average, for menu planning."""
+    return trends.category_preferences(*(load(spark, root, name) for name in ("members", "order_history", "meals")))
+
+
 def user_retention_cohorts(spark: SparkSession, root: str) -> DataFrame:
     """The share of each month's new users who rate again in later months."""
     return trends.retention_cohorts(valid_op(raw_ratings(spark, root)))

@@ -26,6 +26,8 @@ CASES = [
     ("raw_data_report", jobs.raw_data_report, jobs.RAW_DATA_REPORT_SQL),
     ("rating_monthly_trend", jobs.rating_monthly_trend, jobs.RATING_MONTHLY_TREND_SQL),
     ("user_retention_cohorts", jobs.user_retention_cohorts, jobs.USER_RETENTION_COHORTS_SQL),
+    ("meal_rating_shifts", jobs.meal_rating_shifts, jobs.MEAL_RATING_SHIFTS_SQL),
+    ("category_preferences", jobs.category_preferences, jobs.CATEGORY_PREFERENCES_SQL),
     ("review_term_ratings", jobs.review_term_ratings, jobs.REVIEW_TERM_RATINGS_SQL),
 ]
 
@@ -40,12 +42,25 @@ def test_matches_sql(spark, small_root, odd_root, name, job, sql, which):
 def test_terms_of_a_review(spark):
     """Made-up reviews: Han pairs overlap, other characters end a run, and a term counts once per review."""
     from platewise.operators.trends import term_ratings
-    reviews = spark.createDataFrame([("汤很鲜, Too salty TOO", 2.0), ("汤、很鲜\n\U00020000\U00020001", 4.0), ("", 1.0), (None, 5.0)],
+    reviews = spark.createDataFrame([("汤很鲜, Too salty TOO", 2.0), ("汤、很鲜\n\U00020000\U00020001", 4.0), ("\u212a", 1.0), (None, 5.0)],
                                     "review string, rating double")
     got = {r["term"]: (r["review_count"], r["avg_rating"]) for r in term_ratings(reviews).collect()}
     assert got == {"汤很": (1, 2.0), "很鲜": (2, 3.0), "too": (1, 2.0), "salty": (1, 2.0), "\U00020000\U00020001": (1, 4.0)}
 
 
+def test_a_changed_recipe_shows(spark):
+    """Made-up ratings: one meal gets worse in the last month, one stays as it was, one is new."""
+    from platewise.operators.trends import rating_shifts
+    rows = [(meal, date, float(rating)) for meal, date, ratings in (
+        ("worse", "2020-01-05", [5, 4] * 10), ("worse", "2020/06/05", [1, 2] * 5), ("same", "2020-03-31", [5, 4] * 10),
+        ("same", "2020-04-01", [4, 5] * 5), ("equal", "2020-01-01", [3]), ("equal", "2020-05-01", [3]),
+        ("new", "2020-06-30", [1, 5]), ("undated", None, [1])) for rating in ratings]
+    got = {r["meal_id"]: r for r in rating_shifts(
+        spark.createDataFrame(rows, "meal_id string, review_date string, rating double")).collect()}
+    assert {meal: r["shifted"] for meal, r in got.items()} == {"worse": True, "same": False, "equal": False}
+    assert (got["worse"]["recent_count"], got["worse"]["change"], got["equal"]["z_score"]) == (10, -3.0, None)
+
+
 def test_dates_written_two_ways(spark):
     """Made-up dates; only whole dates that exist are read."""
     from platewise.functions.dates import parse_date
