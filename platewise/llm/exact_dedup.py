@@ -3,7 +3,7 @@
 The index is dealt into buckets by digest. A bucket keeps a cuckoo filter, two candidate slots
 rows of short fingerprints per digest, beside the full digests it stands for with their owner
 (the smallest document id) and the number of documents. A digest the filter does not know is
-new without a look at the stored digests; one it seems to know is verified against them.
+new without a look at the stored digests; one it seems to know is searched among them.
 Filters forget digests as easily as they learn them. A filter that overflows is rebuilt at
 twice its size from the stored digests.
 """
@@ -100,54 +100,85 @@ class CuckooFilter:
 
 
 class Bucket:
-    """The live digests of one bucket: the filter, and digest -> [owner, documents]."""
+    """The live digests of one bucket, each with its owner and number of documents.
+
+    Stored digests stay the sorted bytes they are on disk; only one that the filter seems to know is
+    searched among them. New ones are kept apart until the bucket is written.
+    """
 
     def __init__(self, state: pd.Series | None = None, expected: int = 0):
-        self.live: dict[bytes, list[int]] = {}
-        if state is None:
-            self.filter = CuckooFilter(expected)
-            return
-        for i, (owner, n) in enumerate(zip(state["owners"], state["counts"])):
-            self.live[bytes(state["digests"][32 * i:32 * i + 32])] = [int(owner), int(n)]
-        self.filter = CuckooFilter.load(state["slots"])
+        self.new: dict[bytes, list[int]] = {}
+        self.filter = CuckooFilter(expected) if state is None else CuckooFilter.load(state["slots"])
+        self.stored = np.frombuffer(b"" if state is None else state["digests"], "S32")
+        self.owners, self.counts = (np.array([] if state is None else state[c], np.int64) for c in ("owners", "counts"))
+
+    def _place(self, digest: bytes) -> int | None:
+        """Where a live digest is stored."""
+        i = int(np.searchsorted(self.stored, np.array(digest, "S32")))
+        # Compared as raw bytes: NumPy's strings drop zeros at their end.
+        return i if self.stored[i:i + 1].tobytes() == digest and self.counts[i] > 0 else None
 
     def insert(self, digest: bytes, owner: int, documents: int) -> None:
-        known = self.live.get(digest) if digest in self.filter else None
-        if known is not None:
-            known[0] = min(known[0], owner)
-            known[1] += documents
-            return
-        self.live[digest] = [owner, documents]
+        if digest in self.filter:
+            known = self.new.get(digest)
+            if known is not None:
+                known[:] = min(known[0], owner), known[1] + documents
+                return
+            i = self._place(digest)
+            if i is not None:
+                self.owners[i] = min(self.owners[i], owner)
+                self.counts[i] += documents
+                return
+        self.new[digest] = [owner, documents]
         if not self.filter.add(digest):
             self._resize()
 
     def remove(self, digest: bytes, documents: int) -> None:
         """Take away documents; a digest without any is forgotten. Unknown digests are left alone."""
-        known = self.live.get(digest) if digest in self.filter else None
-        if known is None:
+        if digest not in self.filter:
             return
-        known[1] -= documents
-        if known[1] <= 0:
-            del self.live[digest]
+        if digest in self.new:
+            self.new[digest][1] -= documents
+            left = self.new[digest][1]
+            if left <= 0:
+                del self.new[digest]
+        else:
+            i = self._place(digest)
+            if i is None:
+                return
+            self.counts[i] -= documents
+            left = self.counts[i]
+        if left <= 0:
             self.filter.discard(digest)
 
     def rename(self, digest: bytes, owner: int) -> None:
         """Give a live digest another owner."""
-        if digest in self.live:
-            self.live[digest][0] = owner
+        if digest in self.new:
+            self.new[digest][0] = owner
+        elif digest in self.filter and (i := self._place(digest)) is not None:
+            self.owners[i] = owner
+
+    def live(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Digests in order, owners and numbers of documents."""
+        keep = self.counts > 0
+        changed = np.array(list(self.new.values()), np.int64).reshape(-1, 2)
+        digests = np.concatenate([self.stored[keep], np.array(list(self.new), "S32")])
+        order = np.argsort(digests, kind="stable")
+        return (digests[order], np.concatenate([self.owners[keep], changed[:, 0]])[order],
+                np.concatenate([self.counts[keep], changed[:, 1]])[order])
 
     def _resize(self) -> None:
-        capacity = 2 * self.filter.rows * SLOTS
+        data, capacity = self.live()[0].tobytes(), 2 * self.filter.rows * SLOTS
         while True:
             self.filter = CuckooFilter(capacity)
-            if all(map(self.filter.add, self.live)):
+            if all(self.filter.add(data[i:i + 32]) for i in range(0, len(data), 32)):
                 return
             capacity *= 2
 
     def state(self, number: int) -> pd.DataFrame:
-        return pd.DataFrame({"bucket": [number], "digests": [b"".join(self.live)],
-                             "owners": [[x[0] for x in self.live.values()]],
-                             "counts": [[x[1] for x in self.live.values()]], "slots": [self.filter.dump()]})
+        digests, owners, counts = self.live()
+        return pd.DataFrame({"bucket": [number], "digests": [digests.tobytes()], "owners": [owners], "counts": [counts],
+                             "slots": [self.filter.dump()]})
 
 
 def normal_digest(text: Column) -> Column:

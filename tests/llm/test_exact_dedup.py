@@ -35,10 +35,42 @@ def test_filter_overflows_and_forgets():
     for key in keys[:1500]:
         bucket.remove(key, 1)
     bucket.remove(b"unknown".ljust(32), 1)
-    assert set(bucket.live) == set(keys[1500:]) and all(key in bucket.filter for key in keys[1500:])
+    assert bucket.live()[0].tobytes() == b"".join(sorted(keys[1500:])) and all(key in bucket.filter for key in keys[1500:])
     assert sum(key in bucket.filter for key in keys[:1500]) < 20
 
 
+def test_stored_digests_are_searched_only_after_a_hit(monkeypatch):
+    """Against a dictionary, over many changes to a stored bucket; some digests end in zeros."""
+    rng = random.Random(1)
+    keys = [rng.randbytes(30) + (b"\0\0" if i % 3 else b"\0\1") for i in range(4000)]
+    bucket, want = dedup.Bucket(expected=2000), {}
+    for i, key in enumerate(keys[:2000]):
+        bucket.insert(key, i + 10_000, 2)
+        want[key] = [i + 10_000, 2]
+    bucket = dedup.Bucket(bucket.state(0).iloc[0])
+    searched, place = [], dedup.Bucket._place
+    monkeypatch.setattr(dedup.Bucket, "_place", lambda self, key: searched.append(key) or place(self, key))
+    for i, key in enumerate(keys[2000:]):
+        bucket.insert(key, i, 1)
+        want[key] = [i, 1]
+    assert len(searched) < 20
+    for _ in range(6000):
+        key, n = rng.choice(keys), rng.randrange(1, 3)
+        if rng.random() < 0.5:
+            bucket.insert(key, n, n)
+            old = want.get(key, [n, 0])
+            want[key] = [min(old[0], n), old[1] + n]
+        elif want.get(key, [0, 0])[1] >= n:
+            bucket.remove(key, n)
+            want[key][1] -= n
+            if not want[key][1]:
+                del want[key]
+    bucket = dedup.Bucket(bucket.state(0).iloc[0])
+    digests, owners, counts = bucket.live()
+    data = digests.tobytes()
+    assert {data[32 * i:32 * i + 32]: [o, c] for i, (o, c) in enumerate(zip(owners, counts))} == want
+
+
 def test_index_takes_insertions_and_deletions(spark):
     rows = [(i, f"text {i % 40}", "", "", 0) for i in range(100)]
     of = lambda rs: dedup.combined(frame(spark, rs).select("doc_id", dedup.normal_digest(F.col("text")).alias("digest")), 4)
