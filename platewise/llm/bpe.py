@@ -32,7 +32,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 CACHE_WORDS = 150_000
 CACHE_PAIRS = 1_000_000
 # So many pieces of at most so many bytes are encoded side by side.
-SIDE_BY_SIDE = 50_000
+SIDE_BY_SIDE = 20_000
 SIDE_BY_SIDE_BYTES = 48
 _NEVER = 1 << 62
 
@@ -213,11 +213,17 @@ class ManyEncoder:
                 steps.append((list(following), len(entries)))
                 entries.extend(following.values())
                 inner += 1
-        # The entries after a node lie side by side: the first one, and 1 + the place of each byte.
+        # The entries after a node lie side by side: the first one with its byte, and 1 + the place of
+        # each byte. Most nodes have one entry only; they share the first, empty row of places.
         self.first = np.array([first for _, first in steps], np.int32)
-        self.place = np.zeros((inner, 256), np.uint16)
-        for row, (keys, _) in enumerate(steps):
-            self.place[row, keys] = np.arange(1, len(keys) + 1)
+        self.byte = np.array([keys[0] for keys, _ in steps], np.uint8)
+        forks = [row for row, (keys, _) in enumerate(steps) if len(keys) > 1]
+        self.fork = np.zeros(inner, np.int32)
+        self.fork[forks] = np.arange(1, len(forks) + 1)
+        self.place = np.zeros((len(forks) + 1, 256), np.uint16)
+        for at, row in enumerate(forks, 1):
+            keys = steps[row][0]
+            self.place[at, keys] = np.arange(1, len(keys) + 1)
         self.token_of, self.row_of = np.array(token_of, np.int32), np.array(row_of, np.int32)
         self.length = np.zeros(max(encoder.bytes_of) + 1, np.int32)
         for token, data in encoder.bytes_of.items():
@@ -253,7 +259,8 @@ class ManyEncoder:
             for end in range(start, width):
                 live = np.searchsorted(rows, longer[end])
                 rows = rows[:live]
-                place = self.place[state[:live], data[end, rows]]
+                state, byte = state[:live], data[end, rows]
+                place = np.where(self.byte[state] == byte, 1, self.place[self.fork[state], byte])
                 found = np.flatnonzero(place)
                 if not len(found):
                     break
