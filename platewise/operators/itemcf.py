@@ -27,6 +27,8 @@ SPLIT_ROWS = 5000
 TASK_PAIRS = 2_000_000
 # Training rows whose candidates one task scores, so that their sums fit into its memory.
 USER_ROWS = 20_000
+# Meals asked for that travel with each rating of a user; more take more room than the rating's neighbour list.
+MOST_ASKED = 100
 
 
 def co_ratings(train: DataFrame, split_rows: int = SPLIT_ROWS, task_pairs: int = TASK_PAIRS) -> DataFrame:
@@ -106,7 +108,13 @@ def itemcf_similarities(train: DataFrame, meal_ids: DataFrame, n: int = TOP_SIMI
                     F.col("i").alias("meal_index"), F.col("j").alias("similar_meal_index")))
 
 
-def itemcf_scores(train: DataFrame, neighbours: DataFrame, only: DataFrame | None = None) -> DataFrame:
+def _neighbour_lists(neighbours: DataFrame) -> DataFrame:
+    return neighbours.groupBy("meal_index").agg(
+        F.collect_list(F.struct("similar_meal_index", "similar_meal_id", "similarity")).alias("_near"))
+
+
+def itemcf_scores(train: DataFrame, neighbours: DataFrame, only: DataFrame | None = None,
+                  most_asked: int = MOST_ASKED) -> DataFrame:
     """Score every (user, meal) reachable from the neighbour lists of the user's rated meals.
 
     score(u, j) = sum r(u,i)·sim(i,j) / sum sim(i,j) over rated i with j on i's list;
@@ -118,36 +126,61 @@ def itemcf_scores(train: DataFrame, neighbours: DataFrame, only: DataFrame | Non
     A list travels whole with each rating to the rating's user. It is unfolded there, where all
     candidates of that user are, so they are never shuffled, and sums over them need no second exchange.
     """
-    lists = neighbours.groupBy("meal_index").agg(
-        F.collect_list(F.struct("similar_meal_index", "similar_meal_id", "similarity")).alias("_near"))
+    if only is not None:
+        return _asked_scores(train, neighbours, only, most_asked)
     pair = ["user_index", "user_id", "meal_index", "meal_id"]
     # Plain arrays take less room than an array of structs.
     near = [F.col("_near").getField(c).alias(c) for c in ("similar_meal_index", "similar_meal_id", "similarity")]
-    rows = train.join(lists, "meal_index", "left").select(
-        *pair, F.col("rating").cast("double").alias("r"), F.lit(False).alias("_asked"), *near)
-    if only is not None:
-        rows = rows.unionByName(only.select(*pair, F.lit(True).alias("_asked")), allowMissingColumns=True)
+    rows = train.join(_neighbour_lists(neighbours), "meal_index", "left").select(
+        *pair, F.col("rating").cast("double").alias("r"), *near)
     parts = max(1, math.ceil(train.count() / USER_ROWS))
     itself = F.array(F.struct(F.col("meal_index").alias("m"), F.col("meal_id").alias("id"),
                               F.lit(None).cast("double").alias("s")))
     others = F.zip_with(F.arrays_zip("similar_meal_index", "similar_meal_id"), "similarity", lambda x, s: F.struct(
         x["similar_meal_index"].alias("m"), x["similar_meal_id"].alias("id"), s.alias("s")))
     reached = (rows.repartition(parts, "user_index")
-               .select("user_index", "user_id", "r", "_asked",
+               .select("user_index", "user_id", "r",
                        F.explode(F.concat(itself, F.coalesce(others, F.array()))).alias("e"))
-               .select("user_index", "user_id", "r", "_asked", F.col("e.m").alias("meal_index"),
+               .select("user_index", "user_id", "r", F.col("e.m").alias("meal_index"),
                        F.col("e.id").alias("meal_id"), F.col("e.s").alias("s")))
-    own = F.col("s").isNull()
     sums = reached.groupBy(*pair).agg(
         F.sum(F.col("r") * F.col("s")).alias("_num"), F.sum("s").alias("_den"), F.count("s").alias("evidence_count"),
-        F.count(F.when(own & ~F.col("_asked"), 1)).alias("_rated"), F.count(F.when(own & F.col("_asked"), 1)).alias("_wanted"))
+        F.count(F.when(F.col("s").isNull(), 1)).alias("_rated"))
     kept = sums.filter((F.col("_den") > 0) & (F.col("_rated") == 0))
-    if only is not None:
-        kept = kept.filter(F.col("_wanted") > 0)
     return kept.select("user_id", "meal_id", (F.col("_num") / F.col("_den")).alias("predicted_score"),
                        "evidence_count", "user_index", "meal_index")
 
 
+def _asked_scores(train: DataFrame, neighbours: DataFrame, only: DataFrame, most_asked: int) -> DataFrame:
+    """``itemcf_scores`` of the pairs in ``only``.
+
+    The meals asked for travel with each rating of the user to the rated meal's list, and only entries that
+    are among them leave it. For users with more than ``most_asked`` such meals the lists travel instead.
+    """
+    pair = ["user_id", "meal_id", "user_index", "meal_index"]
+    marks = train.select("user_index", "meal_index", F.lit(False).alias("_asked")).unionByName(
+        only.select("user_index", "meal_index", F.lit(True).alias("_asked")))
+    of = {asked: F.collect_set(F.when(F.col("_asked") == asked, F.col("meal_index"))) for asked in (True, False)}
+    wanted = materialize(marks.groupBy("user_index").agg(F.array_except(of[True], of[False]).alias("_wanted"))
+                         .filter(F.size("_wanted") > 0))
+    few, many = wanted.filter(F.size("_wanted") <= most_asked), wanted.filter(F.size("_wanted") > most_asked)
+    found = F.filter("_near", lambda x: F.array_contains("_wanted", x["similar_meal_index"]))
+    sums = (train.select("user_index", "meal_index", F.col("rating").cast("double").alias("r")).join(few, "user_index")
+            .join(_neighbour_lists(neighbours), "meal_index")
+            .select("user_index", "r", F.explode(found).alias("e"))
+            .groupBy("user_index", F.col("e.similar_meal_index").alias("meal_index"))
+            .agg(F.sum(F.col("r") * F.col("e.similarity")).alias("_num"), F.sum("e.similarity").alias("_den"),
+                 F.count("e.similarity").alias("evidence_count")).filter("_den > 0"))
+    asked = only.select(*pair).distinct()
+    scores = asked.join(sums, ["user_index", "meal_index"]).select(
+        "user_id", "meal_id", (F.col("_num") / F.col("_den")).alias("predicted_score"), "evidence_count", "user_index",
+        "meal_index")
+    if many.isEmpty():
+        return scores
+    every = itemcf_scores(train.join(many, "user_index", "left_semi"), neighbours)
+    return scores.unionByName(every.join(asked, pair, "left_semi"))
+
+
 def itemcf_recommendations(scores: DataFrame, n: int = TOP_RECOMMEND) -> DataFrame:
     """Top ``n`` per user: score (9 decimals) desc, evidence_count desc, meal_id asc."""
     order = [F.round("predicted_score", RANK_DECIMALS).desc(), F.col("evidence_count").desc(),
