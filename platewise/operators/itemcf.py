@@ -123,32 +123,35 @@ def itemcf_scores(train: DataFrame, neighbours: DataFrame, only: DataFrame | Non
     ``neighbours`` has (meal_index, similar_meal_index, similar_meal_id, similarity). With ``only``, which has
     the ids and indices of pairs, the scores of other pairs are left out.
 
-    A list travels whole with each rating to the rating's user. It is unfolded there, where all
-    candidates of that user are, so they are never shuffled, and sums over them need no second exchange.
+    Users are dealt into parts. A list travels whole, once to each part that has rated its meal, and is
+    unfolded there, where all candidates of those users are. So they are never shuffled, and neither sums
+    over them nor ranking them by ``user_part`` and ``user_index`` needs a second exchange.
     """
     if only is not None:
         return _asked_scores(train, neighbours, only, most_asked)
-    pair = ["user_index", "user_id", "meal_index", "meal_id"]
+    parts = max(1, math.ceil(train.count() / USER_ROWS))
+    rated = train.groupBy(F.pmod(F.xxhash64("user_index"), F.lit(parts)).cast("int").alias("user_part"),
+                          "meal_index", "meal_id").agg(
+        F.collect_list(F.struct("user_index", "user_id", F.col("rating").cast("double").alias("r"))).alias("raters"))
     # Plain arrays take less room than an array of structs.
     near = [F.col("_near").getField(c).alias(c) for c in ("similar_meal_index", "similar_meal_id", "similarity")]
-    rows = train.join(_neighbour_lists(neighbours), "meal_index", "left").select(
-        *pair, F.col("rating").cast("double").alias("r"), *near)
-    parts = max(1, math.ceil(train.count() / USER_ROWS))
+    sent = rated.join(_neighbour_lists(neighbours), "meal_index", "left").select(
+        "user_part", "meal_index", "meal_id", "raters", *near).repartitionById(parts, "user_part")
     itself = F.array(F.struct(F.col("meal_index").alias("m"), F.col("meal_id").alias("id"),
                               F.lit(None).cast("double").alias("s")))
     others = F.zip_with(F.arrays_zip("similar_meal_index", "similar_meal_id"), "similarity", lambda x, s: F.struct(
         x["similar_meal_index"].alias("m"), x["similar_meal_id"].alias("id"), s.alias("s")))
-    reached = (rows.repartition(parts, "user_index")
-               .select("user_index", "user_id", "r",
-                       F.explode(F.concat(itself, F.coalesce(others, F.array()))).alias("e"))
-               .select("user_index", "user_id", "r", F.col("e.m").alias("meal_index"),
-                       F.col("e.id").alias("meal_id"), F.col("e.s").alias("s")))
-    sums = reached.groupBy(*pair).agg(
+    reached = (sent.select("user_part", "raters", F.concat(itself, F.coalesce(others, F.array())).alias("entries"))
+               .select("user_part", "entries", F.explode("raters").alias("u"))
+               .select("user_part", "u", F.explode("entries").alias("e"))
+               .select("user_part", "u.*", F.col("e.m").alias("meal_index"), F.col("e.id").alias("meal_id"),
+                       F.col("e.s").alias("s")))
+    sums = reached.groupBy("user_part", "user_index", "user_id", "meal_index", "meal_id").agg(
         F.sum(F.col("r") * F.col("s")).alias("_num"), F.sum("s").alias("_den"), F.count("s").alias("evidence_count"),
         F.count(F.when(F.col("s").isNull(), 1)).alias("_rated"))
-    kept = sums.filter((F.col("_den") > 0) & (F.col("_rated") == 0))
-    return kept.select("user_id", "meal_id", (F.col("_num") / F.col("_den")).alias("predicted_score"),
-                       "evidence_count", "user_index", "meal_index")
+    return sums.filter((F.col("_den") > 0) & (F.col("_rated") == 0)).select(
+        "user_id", "meal_id", (F.col("_num") / F.col("_den")).alias("predicted_score"), "evidence_count", "user_index",
+        "meal_index", "user_part")
 
 
 def _asked_scores(train: DataFrame, neighbours: DataFrame, only: DataFrame, most_asked: int) -> DataFrame:
@@ -178,14 +181,14 @@ def _asked_scores(train: DataFrame, neighbours: DataFrame, only: DataFrame, most
     if many.isEmpty():
         return scores
     every = itemcf_scores(train.join(many, "user_index", "left_semi"), neighbours)
-    return scores.unionByName(every.join(asked, pair, "left_semi"))
+    return scores.unionByName(every.drop("user_part").join(asked, pair, "left_semi"))
 
 
 def itemcf_recommendations(scores: DataFrame, n: int = TOP_RECOMMEND) -> DataFrame:
     """Top ``n`` per user: score (9 decimals) desc, evidence_count desc, meal_id asc."""
     order = [F.round("predicted_score", RANK_DECIMALS).desc(), F.col("evidence_count").desc(),
              F.col("meal_id").asc()]
-    return top_n_per_group(scores, ["user_index"], order, n)
+    return top_n_per_group(scores, ["user_part", "user_index"], order, n)
 
 
 def itemcf_metrics(test: DataFrame, scores: DataFrame, top_similar_n: int = TOP_SIMILAR,
