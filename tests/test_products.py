@@ -57,6 +57,15 @@ def test_candidates_are_those_of_the_model(spark, small_root):
     assert both.filter(F.abs(F.col("rating") - F.col("predicted_rating")) > 1e-5).count() == 0
 
 
+def test_lists_of_some_users_at_a_time(spark, small_root):
+    tuned = models.TunedModel(spark, small_root)
+    inputs = tuned.inputs
+    rated = inputs.prepared.select("user_index", "meal_index")
+    every, some = (sorted(als.als_top_meals(tuned.model, rated, inputs.user_ids, inputs.meal_ids, users_at_once=most).collect())
+                   for most in (10 ** 9, 40))
+    assert every and some == every
+
+
 def test_nonnegative_solutions_meet_their_conditions():
     rng = np.random.default_rng(3)
     half = rng.normal(size=(500, 4, 6))
