@@ -6,6 +6,7 @@ import pytest
 
 from platewise.plans import models, serving
 from platewise.session import scratch_path
+from platewise.sources import releases
 from platewise.sources.releases import contents, publish, published, rows_of_keys
 from tests.oracle import assert_same, duck
 
@@ -127,3 +128,12 @@ def test_stored_list_lookup(spark, small_root, monkeypatch):
         want += [(kind, r[f"{kind}_id"], model, r["rank_no"], r[entry], r[score]) for r in table
                  if r[f"{kind}_id"] in wanted[kind] and r["rank_no"] <= 10]
     assert got == sorted(want, key=repr) and {r[:3:2] for r in got} == set(saved)
+
+
+def test_each_published_table_is_cleaned_up_after(spark, tmp_path, monkeypatch):
+    """What is left of making one table does not lie on disk beside the next."""
+    freed = []
+    monkeypatch.setattr(releases, "free_unused", freed.append)
+    rows = spark.range(3)
+    releases.publish(spark, str(tmp_path), {"one": (rows, ["id"]), "two": (rows, ["id"])}, buckets=1)
+    assert len(freed) == 2
